@@ -167,7 +167,7 @@ FROM news_articles GROUP BY 1, 2, 3
 TITLE_REPEATS_ACROSS_HOSTS_SQL = f"""
 WITH t AS (
   SELECT CAST(pub_date AS DATE) AS day, id, {_HOST_SQL} AS host,
-         regexp_replace(regexp_replace(lower(title), '\\s+', ' ', 'g'), '^ | $', '', 'g') AS norm
+         regexp_replace(regexp_replace(lower(title), '[\\s\\pZ\\x{{85}}\\x{{0b}}]+', ' ', 'g'), '^ | $', '', 'g') AS norm
   FROM news_articles WHERE title IS NOT NULL AND pub_date IS NOT NULL)
 SELECT day, norm, count(DISTINCT host) AS n_hosts, count(*) AS n_articles, min(id) AS min_id
 FROM t GROUP BY day, norm HAVING count(DISTINCT host) >= 2

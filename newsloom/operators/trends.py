@@ -114,7 +114,7 @@ WHERE rank <= 10
 TREND_DAILY_COUNTS_SQL = """
 WITH t AS (
   SELECT run_id, regexp_replace(
-      regexp_replace(lower(trend_text), '^\\s+|\\s+$', '', 'g'), '^#', '') AS term
+      regexp_replace(lower(trend_text), '^[\\s\\pZ\\x{85}\\x{0b}]+|[\\s\\pZ\\x{85}\\x{0b}]+$', '', 'g'), '^#', '') AS term
   FROM trend_terms)
 SELECT CAST(r.start_datetime AS DATE) AS day, t.term, count(*) AS n,
        count(DISTINCT t.run_id) AS n_runs

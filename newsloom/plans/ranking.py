@@ -33,3 +33,24 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
     return ranked.withColumn(
         rank_col, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("int")
     ).drop("_pid", "_mid", "_offset", "_first")
+
+
+def dense_row_ids(df: DataFrame, start: int, id_col: str = "new_id") -> DataFrame:
+    """Number rows ``start + 1, start + 2, ...`` in partition order, without a shuffle.
+
+    Rows keep their scan partitions; each partition's count gives its offset.
+    The numbered rows are checkpointed so a retried task cannot renumber them.
+    """
+    tagged = (df.withColumn("_pid", F.spark_partition_id())
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"),
+                                        F.min("_mid").alias("_first"))
+    offsets = counts.withColumn(
+        "_offset",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0)))
+    numbered = tagged.join(F.broadcast(offsets.select("_pid", "_offset", "_first")), "_pid")
+    return numbered.withColumn(
+        id_col, F.lit(start) + F.col("_offset") + F.col("_mid") - F.col("_first") + 1
+    ).drop("_pid", "_mid", "_offset", "_first")
