@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import norm_title
+from newsloom.session import checkpoint_root
 from newsloom.sources import tables
 
 WORD = r"[\p{L}\p{N}]+"
@@ -56,17 +57,24 @@ def jaccard(a: Column, b: Column) -> Column:
     return inter / (F.size(a) + F.size(b) - inter)
 
 
-def near_duplicate_pairs(sets: DataFrame, threshold: float = THRESHOLD, bands: int = BANDS,
-                         rows: int = ROWS) -> DataFrame:
-    """``id_a < id_b, sim`` for every pair with exact shingle Jaccard at least ``threshold``."""
+def _collapse_identical(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``members(id, rep)`` and ``reps(id, sh)``: one representative per identical shingle set.
+
+    The representative is the smallest id of the set; a set copied many times
+    is banded and verified once.
+    """
     keyed = sets.withColumn("_key", F.struct(F.size("sh").alias("n"),
                                              F.xxhash64(F.array_sort("sh")).alias("h")))
-    # Identical shingle sets: one representative (the smallest id) per set.
     groups = keyed.groupBy("_key").agg(F.min("id").alias("rep"))
-    members = keyed.select("id", "_key").join(groups.select("_key", "rep"), "_key")
+    members = keyed.select("id", "_key").join(groups, "_key").select("id", "rep")
     reps = keyed.join(groups.select(F.col("rep").alias("id")), "id", "left_semi") \
         .select("id", "sh")
+    return members, reps
 
+
+def verified_rep_pairs(reps: DataFrame, threshold: float = THRESHOLD, bands: int = BANDS,
+                       rows: int = ROWS) -> DataFrame:
+    """``ra < rb, sim``: LSH candidates among representatives, kept when exact Jaccard passes."""
     sig = reps.select("id", _minhash(F.col("sh"), bands * rows).alias("mh"))
     band_keys = sig.select("id", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
@@ -77,9 +85,21 @@ def near_duplicate_pairs(sets: DataFrame, threshold: float = THRESHOLD, bands: i
             .select(F.col("a.id").alias("ra"), F.col("b.id").alias("rb")).distinct())
     sa = reps.select(F.col("id").alias("ra"), F.col("sh").alias("sa"))
     sb = reps.select(F.col("id").alias("rb"), F.col("sh").alias("sb"))
-    verified = (cand.join(sa, "ra").join(sb, "rb")
-                .select("ra", "rb", jaccard(F.col("sa"), F.col("sb")).alias("sim"))
-                .filter(F.col("sim") >= threshold))
+    return (cand.join(sa, "ra").join(sb, "rb")
+            .select("ra", "rb", jaccard(F.col("sa"), F.col("sb")).alias("sim"))
+            .filter(F.col("sim") >= threshold))
+
+
+def near_duplicate_pairs(sets: DataFrame, threshold: float = THRESHOLD, bands: int = BANDS,
+                         rows: int = ROWS) -> DataFrame:
+    """``id_a < id_b, sim`` for every pair with exact shingle Jaccard at least ``threshold``.
+
+    The result lists every pair, so copies of one text yield all their pairs
+    with ``sim = 1``; that part of the output is quadratic in the number of
+    copies by definition. Clustering does not need it (see ``story_clusters``).
+    """
+    members, reps = _collapse_identical(sets)
+    verified = verified_rep_pairs(reps, threshold, bands, rows)
     # Expand representatives back to every member of their identical-set group.
     ma = members.select(F.col("rep").alias("ra"), F.col("id").alias("ia"))
     mb = members.select(F.col("rep").alias("rb"), F.col("id").alias("ib"))
@@ -87,7 +107,7 @@ def near_duplicate_pairs(sets: DataFrame, threshold: float = THRESHOLD, bands: i
               .select(F.least("ia", "ib").alias("id_a"), F.greatest("ia", "ib").alias("id_b"),
                       "sim"))
     x, y = members.alias("x"), members.alias("y")
-    within = (x.join(y, (F.col("x._key") == F.col("y._key")) & (F.col("x.id") < F.col("y.id")))
+    within = (x.join(y, (F.col("x.rep") == F.col("y.rep")) & (F.col("x.id") < F.col("y.id")))
               .select(F.col("x.id").alias("id_a"), F.col("y.id").alias("id_b"),
                       F.lit(1.0).alias("sim")))
     return across.unionByName(within)
@@ -95,6 +115,7 @@ def near_duplicate_pairs(sets: DataFrame, threshold: float = THRESHOLD, bands: i
 
 def near_duplicate_articles_job(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of stored articles whose texts are nearly the same."""
+    checkpoint_root(spark)
     sets = shingle_sets(tables.articles(spark, root)).checkpoint(eager=True)
     return near_duplicate_pairs(sets)
 
@@ -132,17 +153,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def story_clusters(articles: DataFrame, pairs: DataFrame) -> DataFrame:
+def similarity_edges(sets: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """``src, dst`` edges whose components equal those of all near-duplicate pairs.
+
+    Copies of one text are linked to their representative (a star, linear in
+    the number of copies) instead of pairwise; representatives are linked by
+    verified LSH pairs.
+    """
+    members, reps = _collapse_identical(sets)
+    star = (members.filter(F.col("id") != F.col("rep"))
+            .select(F.col("rep").alias("src"), F.col("id").alias("dst")))
+    rep_pairs = verified_rep_pairs(reps, threshold).select(F.col("ra").alias("src"),
+                                                           F.col("rb").alias("dst"))
+    return star.unionByName(rep_pairs)
+
+
+def story_clusters(articles: DataFrame, edges: DataFrame) -> DataFrame:
     """Articles in components of two or more, with the component's smallest id and size."""
-    edges = (pairs.select(F.col("id_a").alias("src"), F.col("id_b").alias("dst"))
-             .unionByName(title_edges(articles)))
-    comps = connected_components(edges)
+    comps = connected_components(edges.select("src", "dst").unionByName(title_edges(articles)))
     sizes = comps.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
     return comps.join(sizes, "cluster").filter(F.col("size") >= 2).select("id", "cluster", "size")
 
 
 def story_clusters_job(spark: SparkSession, root: str) -> DataFrame:
+    """Connected components of near-duplicate texts and same-day equal titles."""
+    checkpoint_root(spark)
     arts = tables.articles(spark, root)
     sets = shingle_sets(arts).checkpoint(eager=True)
-    pairs = near_duplicate_pairs(sets).checkpoint(eager=True)
-    return story_clusters(arts, pairs)
+    edges = similarity_edges(sets).checkpoint(eager=True)
+    return story_clusters(arts, edges)
