@@ -45,3 +45,29 @@ def dutch_datetime(ts: Column) -> Column:
     return F.concat(weekday, F.lit(" "), F.date_format(ts, "dd"), F.lit(" "), month,
                     F.lit(", "), F.date_format(ts, "yyyy"), F.lit(" "),
                     F.date_format(ts, "HH:mm"))
+
+
+_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def ntz_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a wall-clock time, read without any zone."""
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return (F.unix_date(F.to_date(ts)).cast("long") * F.lit(86_400_000_000)
+            + F.hour(ts).cast("long") * F.lit(3_600_000_000)
+            + F.minute(ts).cast("long") * F.lit(60_000_000)
+            + (seconds * F.lit(1_000_000)).cast("long"))
+
+
+def ntz_to_event_time(ts: Column) -> Column:
+    """A ``TIMESTAMP`` carrying the same clock reading in UTC.
+
+    Watermarks need ``TIMESTAMP``; going through microseconds keeps the
+    conversion exact in every session time zone, daylight-saving gaps included.
+    """
+    return F.timestamp_micros(ntz_micros(ts))
+
+
+def event_time_to_ntz(ts: Column) -> Column:
+    """Inverse of ``ntz_to_event_time``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.expr(_EPOCH_NTZ))

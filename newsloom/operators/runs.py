@@ -25,14 +25,22 @@ def elapsed_us(start: str, end: str):
     return F.expr(f"timestampdiff(MICROSECOND, {start}, {end})")
 
 
-def fold_run_ledger(events: DataFrame) -> DataFrame:
-    """One row per run id; the highest ``seq`` sets the current values (last write wins)."""
+def ledger_aggregates(events: DataFrame, distinct_events: bool = True) -> DataFrame:
+    """Per run id: the last and first event, whether it was opened, and the event count.
+
+    ``distinct_events=False`` counts rows; use it only on events already
+    deduplicated on ``(id, seq)`` (the streaming ledger does that in its state).
+    """
     last = F.max(F.struct("seq", "event_time", "status", "type", "action", "ai_provider"))
     first = F.min(F.struct("seq", "event_time"))
-    agg = events.groupBy("id").agg(
+    n = F.countDistinct("seq") if distinct_events else F.count(F.lit(1))
+    return events.groupBy("id").agg(
         last.alias("_last"), first.alias("_first"),
-        F.max(F.col("seq") == 1).alias("opened"),
-        F.countDistinct("seq").cast("int").alias("n_events"))
+        F.max(F.col("seq") == 1).alias("opened"), n.cast("int").alias("n_events"))
+
+
+def ledger_rows(agg: DataFrame) -> DataFrame:
+    """The current run row from ``ledger_aggregates``: the highest ``seq`` sets the values."""
     return agg.select(
         "id", F.coalesce("opened", F.lit(False)).alias("opened"),
         F.col("_first.event_time").alias("start_datetime"),
@@ -42,6 +50,11 @@ def fold_run_ledger(events: DataFrame) -> DataFrame:
         F.col("_last.ai_provider").alias("ai_provider"), "n_events")
 
 
+def fold_run_ledger(events: DataFrame) -> DataFrame:
+    """One row per run id; the highest ``seq`` sets the current values (last write wins)."""
+    return ledger_rows(ledger_aggregates(events))
+
+
 def fold_run_ledger_job(spark: SparkSession, root: str) -> DataFrame:
     """Fold the run event log and write the folded runs as a new snapshot."""
     folded = fold_run_ledger(tables.read_table(spark, root, "run_events"))

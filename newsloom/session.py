@@ -4,7 +4,8 @@ Every job in this package is a DataFrame plan; the session settings below are
 the ones the plans rely on at scale: adaptive execution re-plans shuffles at
 run time, coalesces small partitions and splits skewed join partitions (the
 archive-import run and the busiest listing URL each hold about a tenth of
-their tables).
+their tables). Streaming state lives in RocksDB, off the JVM heap, so state
+that grows with URL history does not pressure executor memory.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
