@@ -77,3 +77,13 @@ def hourly_channel_counts_stream(spark: SparkSession, articles_path: str, out_di
 def hourly_channel_counts_stream_job(spark: SparkSession, root: str) -> DataFrame:
     return hourly_channel_counts_stream(spark, table_path(root, "news_articles"),
                                         scratch_path(spark, "hourly-channel-counts"))
+
+
+# Reference SQL of the final result when every row arrives in publication order.
+HOURLY_CHANNEL_COUNTS_SQL = """
+SELECT date_trunc('hour', pub_date) AS hour, supply_channel, count(*) AS n,
+       count(*) FILTER (WHERE status IS NULL) AS n_unused
+FROM news_articles
+WHERE pub_date IS NOT NULL
+GROUP BY 1, 2
+"""

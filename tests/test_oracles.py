@@ -4,6 +4,7 @@ import pytest
 
 from newsloom.operators import (analytics, changes, channels, digest, pools, quality, runs,
                                 sampling, trends)
+from newsloom.streaming import hourly_counts, run_ledger, trend_counts
 from tests.oracle import assert_same
 
 CASES = [
@@ -49,6 +50,9 @@ CASES = [
     (digest.title_digests_job, digest.TITLE_DIGESTS_SQL),
     (changes.mark_consumed_job, changes.MARK_CONSUMED_SQL),
     (changes.article_texts_job, changes.ARTICLE_TEXTS_SQL),
+    (hourly_counts.hourly_channel_counts_stream_job, hourly_counts.HOURLY_CHANNEL_COUNTS_SQL),
+    (run_ledger.run_ledger_stream_job, runs.FOLD_RUN_LEDGER_SQL),
+    (trend_counts.trend_counts_stream_job, trends.TREND_DAILY_COUNTS_SQL),
 ]
 
 
