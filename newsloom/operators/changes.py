@@ -8,17 +8,16 @@ the state the publishing job resumes from.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from newsloom.operators.digest import drop_blocked_urls
 from newsloom.plans.joins import lookup_join
 from newsloom.plans.ranking import dense_row_ids
-from newsloom.session import local_path, scratch_path
+from newsloom.session import scratch_path
 from newsloom.sources import tables
-from newsloom.sources.store import snapshot
+from newsloom.sources.store import child_names, committed, snapshot
 
 CONSUMED = "V"
 
@@ -122,10 +121,6 @@ ARTICLE_STORE_COLUMNS = ["new_id", "run_id", "supply_channel", "title", "url", "
                          "status", "text", "topic", "summary"]
 
 
-def _committed(path: str) -> bool:
-    return os.path.exists(os.path.join(local_path(path), "_SUCCESS"))
-
-
 def append_articles(spark: SparkSession, new: DataFrame, history: DataFrame,
                     store: str, batch_key: str) -> DataFrame:
     """Append ``new`` rows to the article store under ``store/batch=<batch_key>``.
@@ -136,24 +131,26 @@ def append_articles(spark: SparkSession, new: DataFrame, history: DataFrame,
     already committed is not written again, so a replay adds nothing.
     """
     batch_path = f"{store.rstrip('/')}/batch={batch_key}"
-    if not _committed(batch_path):
+    numbered_schema = T.StructType(
+        list(new.schema.fields) + [T.StructField("new_id", T.LongType()),
+                                   T.StructField("status", T.StringType()),
+                                   T.StructField("pub_day", T.DateType())])
+    if not committed(spark, batch_path):
         top = history.agg(F.max("id")).first()[0] or 0
-        if _committed_any(store):
-            earlier = spark.read.parquet(store).agg(F.max("new_id")).first()[0] or 0
-            top = max(top, earlier)
+        earlier = [f"{store.rstrip('/')}/{d}" for d in child_names(spark, store)
+                   if d.startswith("batch=") and committed(spark, f"{store.rstrip('/')}/{d}")]
+        if earlier:
+            with_batch = T.StructType(list(numbered_schema.fields)
+                                      + [T.StructField("batch", T.StringType())])
+            top = max(top, spark.read.schema(with_batch).option("basePath", store)
+                      .parquet(*earlier).agg(F.max("new_id")).first()[0] or 0)
         numbered = dense_row_ids(new, top, "new_id").withColumn(
             "status", F.lit(None).cast("string"))
+        # Append, not overwrite: a crashed attempt left no committed files, and
+        # nothing already in the folder is ever removed.
         (numbered.withColumn("pub_day", F.to_date("pub_date"))
-         .write.mode("errorifexists").partitionBy("pub_day").parquet(batch_path))
-    return spark.read.parquet(batch_path)
-
-
-def _committed_any(store: str) -> bool:
-    root = local_path(store)
-    if not os.path.isdir(root):
-        return False
-    return any(_committed(os.path.join(store, d)) for d in os.listdir(root)
-               if d.startswith("batch="))
+         .write.mode("append").partitionBy("pub_day").parquet(batch_path))
+    return spark.read.schema(numbered_schema).parquet(batch_path)
 
 
 MARK_CONSUMED_SQL = """

@@ -8,10 +8,10 @@ for, and stop. Started again with the same checkpoint they resume from the
 last committed batch.
 
 Sinks written from ``foreachBatch`` put each micro-batch under
-``<table>/batch_id=<n>`` and overwrite that folder, so a batch replayed after
-a failure replaces its own earlier, possibly partial, output instead of
-adding to it. Readers fold the batch folders (``latest_per_key`` or an
-associative aggregate).
+``<table>/batch_id=<n>``, written once: a batch replayed after a failure finds
+its folder committed and skips the write, or, if the first attempt never
+committed, writes it now. Nothing is deleted. Readers fold the batch folders
+(``latest_per_key`` or an associative aggregate).
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from newsloom.sources.store import committed, path_exists
 from newsloom.sources.tables import SCHEMAS
 
 BATCH_COL = "batch_id"
@@ -52,16 +53,11 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str) -> None:
         raise RuntimeError(f"stream {name} failed: {query.exception()}")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``path/batch_id=<n>``, replacing a replayed batch."""
-    df.write.mode("overwrite").parquet(f"{path}/{BATCH_COL}={batch_id}")
+    """Write one micro-batch's rows to ``path/batch_id=<n>`` unless already committed."""
+    target = f"{path}/{BATCH_COL}={batch_id}"
+    if not committed(df.sparkSession, target):
+        df.write.mode("append").parquet(target)
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

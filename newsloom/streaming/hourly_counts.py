@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from newsloom.functions.times import event_time_to_ntz, ntz_to_event_time
 from newsloom.session import scratch_path
 from newsloom.sources.tables import table_path
-from newsloom.streaming.common import path_exists, run_available, table_stream
+from newsloom.sources.store import path_exists
+from newsloom.streaming.common import run_available, table_stream
 
 LATENESS = "24 hours"
 OPEN_STATE_SCHEMA = ("struct<w:struct<start:timestamp,end:timestamp>,"
