@@ -26,7 +26,7 @@ from newsloom.functions.text import ustrip
 from newsloom.functions.times import dutch_datetime
 from newsloom.plans.joins import lookup_join
 from newsloom.sources import tables
-from newsloom.sources.store import snapshot, write_snapshot
+from newsloom.sources.store import snapshot, write_once
 from newsloom.session import scratch_path
 
 DEFAULT_SEED = 42
@@ -204,8 +204,9 @@ def generate_with_failover(assembled: DataFrame, providers: DataFrame, digests:
         attempt = (trials.filter(F.col("trial") == trial)
                    .join(pending, "digest_id", "left_semi"))
         if attempts_path:
-            write_snapshot(attempt, f"{attempts_path}/round={trial}")
-            attempt = spark.read.parquet(f"{attempts_path}/round={trial}")
+            write_once(attempt, f"{attempts_path}/round={trial}")
+            attempt = spark.read.schema(attempt.schema).parquet(
+                f"{attempts_path}/round={trial}")
         won = attempt.filter("success").select("digest_id", "provider", "content",
                                                "image_prompt")
         decided = won if decided is None else decided.unionByName(won)
@@ -331,8 +332,8 @@ POST_SCHEMA = ("digest_id string, author string, title string, content string, "
 
 
 def write_outbox(spark: SparkSession, posts: DataFrame, path: str) -> DataFrame:
-    """Write posts as JSON lines to ``path`` and read them back."""
-    posts.write.mode("errorifexists").json(path)
+    """Write posts as JSON lines to ``path`` (once) and read them back."""
+    write_once(posts, path, "json")
     return spark.read.schema(POST_SCHEMA).json(path)
 
 

@@ -54,3 +54,15 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 def committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+    """Write ``df`` to ``path`` unless a committed write is already there.
+
+    A job that fails after this write and runs again finds the committed
+    folder and keeps it; a write that never committed left no data files, so
+    writing again (in append mode) cannot double rows or remove anything.
+    """
+    if not committed(df.sparkSession, path):
+        df.write.mode("append").format(fmt).save(path)
+    return path
