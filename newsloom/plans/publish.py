@@ -6,7 +6,7 @@ Digests of one day and category are made in rounds, in id order, and each
 round's selection comes from the pool left by the rounds before it
 (consumed articles leave the pools that only take unused ones).
 
-One round, for all days and categories at once:
+Steps, each a DataFrame plan over all days and categories at once:
 
 1. select: quota draw plus backfill from the category pool, seeded per digest;
 2. drop picks with blocked URLs, group the rest by label, build the prompts;
@@ -17,8 +17,12 @@ One round, for all days and categories at once:
 5. log the picks of posted digests as consumed. A digest that failed
    consumes nothing, so its articles stay available.
 
-Every step is a DataFrame plan over all digests of the round; the number of
-rounds is the largest number of digests of one day and category.
+Only step 1 has to run in rounds, and only for categories whose pool leaves
+out consumed articles: round ``r`` selects from the pool minus what rounds
+before it consumed, and whether a round's digest consumes its picks is
+decided right away (some provider completes it). Steps 2-5 then run once
+over every round's selection. The number of rounds is the largest number of
+digests of one day and category.
 """
 
 from __future__ import annotations
@@ -66,12 +70,33 @@ def digest_schedule(replies: DataFrame) -> DataFrame:
     return sched.withColumn("round", F.row_number().over(w).cast("int"))
 
 
-def round_selection(articles: DataFrame, runs: DataFrame, consumed: DataFrame,
-                    digests: DataFrame, seed: int) -> DataFrame:
-    """Selections of one round's digests (``digest_id, day, category``)."""
+def scheduled_pools(articles: DataFrame, runs: DataFrame, schedule: DataFrame,
+                    categories: tuple[str, ...]) -> DataFrame:
+    """Pool rows (``category`` plus pool columns) of the scheduled days of ``categories``."""
     parts = []
-    for category, rule in sampling.DIGEST_RULES.items():
-        pool = pools.article_pool(articles, runs, rule.pool)
+    for category in categories:
+        rule = sampling.DIGEST_RULES[category]
+        days = schedule.filter(F.col("category") == category).select("day").distinct()
+        parts.append(pools.article_pool(articles, runs, rule.pool)
+                     .join(days, "day", "left_semi")
+                     .select(F.lit(category).alias("category"), *pools.POOL_COLUMNS))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def round_selection(articles: DataFrame, pool_rows: DataFrame, consumed: DataFrame,
+                    digests: DataFrame, seed: int, categories: tuple[str, ...]) -> DataFrame:
+    """Selections of the given digests (``digest_id, day, category``), one per digest.
+
+    ``pool_rows`` are the categories' pools (``scheduled_pools``); consumed
+    ids leave the pools of categories that only take unused articles.
+    """
+    parts = []
+    for category in categories:
+        rule = sampling.DIGEST_RULES[category]
+        pool = pool_rows.filter(F.col("category") == category).drop("category")
         if rule.pool.unused_only:
             pool = pool.join(consumed, "id", "left_anti")
         mine = digests.filter(F.col("category") == category).select("digest_id", "day")
@@ -83,6 +108,44 @@ def round_selection(articles: DataFrame, runs: DataFrame, consumed: DataFrame,
     return out.select(*SELECTION_SCHEMA.fieldNames())
 
 
+def reply_coverage(replies: DataFrame, providers: DataFrame) -> DataFrame:
+    """Per digest and known provider: ``n_ok`` (sections 1..n_ok all good) and ``has_image``."""
+    good = F.when(digest.good_reply(), F.col("section"))
+    per = (replies.join(providers.select("provider"), "provider", "left_semi")
+           .groupBy("digest_id", "provider").agg(F.collect_set(good).alias("_s")))
+    body = F.array_sort(F.filter("_s", lambda x: x >= 1))
+    prefix = F.aggregate(body, F.lit(0), lambda acc, x: F.when(x == acc + 1, acc + 1)
+                         .otherwise(acc))
+    return per.select("digest_id", "provider", prefix.alias("n_ok"),
+                      F.array_contains("_s", 0).alias("has_image"))
+
+
+def sequential_categories() -> tuple[tuple[str, ...], tuple[str, ...]]:
+    """Categories whose rounds depend on consumption, and those that can go in one pass.
+
+    A category that takes consumed articles too is independent of the rounds
+    before it, provided no consuming category's pool shares a channel with it.
+    """
+    consuming = {c for c, r in sampling.DIGEST_RULES.items() if r.pool.unused_only}
+    taken = {ch for c in consuming for ch in sampling.DIGEST_RULES[c].pool.channels}
+    free = tuple(c for c, r in sampling.DIGEST_RULES.items()
+                 if c not in consuming and not taken & set(r.pool.channels))
+    return tuple(c for c in sampling.DIGEST_RULES if c not in free), free
+
+
+def successful_digests(selection: DataFrame, coverage: DataFrame) -> DataFrame:
+    """``digest_id`` of every digest some known provider completes (text and image prompt).
+
+    Failover only orders the providers; whether a digest is posted depends on
+    whether any provider has good replies for all its sections and the image
+    prompt, which ``coverage`` (``reply_coverage``) answers with one join.
+    """
+    groups = digest.group_by_label(digest.drop_blocked_urls(selection))
+    counts = digest.section_counts(groups)
+    return (counts.join(coverage.filter("has_image"), "digest_id")
+            .filter(F.col("n_ok") >= F.col("n")).select("digest_id").distinct())
+
+
 def consumption_log(spark: SparkSession, path: str, exclude: str | None = None) -> DataFrame:
     """Ids consumed so far, from every committed log batch under ``path`` but ``exclude``."""
     names = [d for d in child_names(spark, path)
@@ -121,40 +184,47 @@ def publish_round(spark: SparkSession, selection: DataFrame, replies: DataFrame,
 
 
 def publish_digests(spark: SparkSession, articles: DataFrame, runs: DataFrame,
-                    replies: DataFrame, providers: DataFrame, images: DataFrame,
-                    uploads: DataFrame, out_dir: str, seed: int = sampling.DEFAULT_SEED,
+                    replies: DataFrame, providers: DataFrame, images: DataFrame | None,
+                    uploads: DataFrame | None, out_dir: str,
+                    seed: int = sampling.DEFAULT_SEED,
                     schedule: DataFrame | None = None) -> Published:
-    """Make every scheduled digest, round by round; see the module docstring."""
+    """Make every scheduled digest; see the module docstring.
+
+    Only the selections of consuming categories run in rounds, each round
+    followed by the success test and its consumption entry. Generation,
+    titles, media and posts then run once over every selection.
+    """
     sched = snapshot(spark, schedule if schedule is not None else digest_schedule(replies),
                      "digest-schedule")
-    n_rounds = sched.agg(F.max("round")).first()[0] or 0
-    results = []
+    ordered, free = sequential_categories()
+    pool_rows = snapshot(spark, scheduled_pools(articles, runs, sched, ordered + free),
+                         "digest-pools")
+    sel_paths = []
+    if free:
+        path = f"{out_dir}/selection/one-pass"
+        write_once(round_selection(articles, pool_rows, consumption_log(
+            spark, f"{out_dir}/consumed"), sched.filter(F.col("category").isin(*free)), seed,
+            free), path)
+        sel_paths.append(path)
+    seq = sched.filter(F.col("category").isin(*ordered))
+    n_rounds = seq.agg(F.max("round")).first()[0] or 0
+    coverage = snapshot(spark, reply_coverage(replies, providers), "reply-coverage") \
+        if n_rounds else None
     for r in range(1, n_rounds + 1):
         key = f"round-{r}"
-        if committed(spark, f"{out_dir}/consumed/{key}"):
-            posted = spark.read.schema(digest.POST_SCHEMA).json(f"{out_dir}/outbox/{key}")
-            sel = spark.read.schema(SELECTION_SCHEMA).parquet(f"{out_dir}/selection/{key}")
-            results.append(Published(posted, sel, spark.createDataFrame(
-                [], "digest_id string, event_time timestamp_ntz, status string, "
-                    "type string, ai_provider string")))
-            continue
-        consumed = consumption_log(spark, f"{out_dir}/consumed")
-        due = sched.filter(F.col("round") == r)
-        sel_path = f"{out_dir}/selection/{key}"
-        write_once(round_selection(articles, runs, consumed, due, seed), sel_path)
-        selection = spark.read.schema(SELECTION_SCHEMA).parquet(sel_path)
-        results.append(publish_round(spark, selection, replies, providers, images, uploads,
-                                     out_dir, key, seed))
-    empty_posts = spark.createDataFrame([], digest.POST_SCHEMA)
-    posts = empty_posts
-    selections = spark.createDataFrame([], SELECTION_SCHEMA)
-    closures = spark.createDataFrame([], "digest_id string, event_time timestamp_ntz, "
-                                         "status string, type string, ai_provider string")
-    for res in results:
-        posts = posts.unionByName(res.posts)
-        selections = selections.unionByName(res.selections)
-        closures = closures.unionByName(res.closures)
-    return Published(posts, selections, closures)
+        path = f"{out_dir}/selection/{key}"
+        consumed = consumption_log(spark, f"{out_dir}/consumed", exclude=key)
+        write_once(round_selection(articles, pool_rows, consumed,
+                                   seq.filter(F.col("round") == r), seed, ordered), path)
+        sel_paths.append(path)
+        selection = spark.read.schema(SELECTION_SCHEMA).parquet(path)
+        used = consumed_ids(selection.join(successful_digests(selection, coverage),
+                                           "digest_id", "left_semi"))
+        write_once(used, f"{out_dir}/consumed/{key}")
+    selections = spark.read.schema(SELECTION_SCHEMA).parquet(*sel_paths) if sel_paths \
+        else spark.createDataFrame([], SELECTION_SCHEMA)
+    return publish_round(spark, selections, replies, providers, images, uploads, out_dir,
+                         "all", seed)
 
 
 def mark_consumed_articles(spark: SparkSession, articles: DataFrame, out_dir: str

@@ -60,7 +60,10 @@ def publish_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir:
     due = open_digests.join(nxt, ["day", "category", "round"], "left_semi")
     consumed = publish.consumption_log(spark, f"{out_dir}/consumed", exclude=key)
     sel_path = f"{out_dir}/selection/{key}"
-    write_once(publish.round_selection(articles, runs, consumed, due, seed), sel_path)
+    cats = tuple(publish.sampling.DIGEST_RULES)
+    pool_rows = publish.scheduled_pools(articles, runs, due, cats)
+    write_once(publish.round_selection(articles, pool_rows, consumed, due, seed, cats),
+               sel_path)
     selection = spark.read.schema(publish.SELECTION_SCHEMA).parquet(sel_path)
     publish.publish_round(spark, selection, replies, providers, images, uploads, out_dir,
                           key, seed)
