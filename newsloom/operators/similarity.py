@@ -4,7 +4,8 @@ Texts become sets of 5-word shingles (hashed to 64 bits). Articles with the
 same shingle set are collapsed first, so a story copied verbatim a thousand
 times is banded once. Candidate pairs come from MinHash locality-sensitive
 hashing: ``bands`` bands of ``rows`` MinHash values each; two texts become
-candidates when one band matches. Every candidate's Jaccard similarity is
+candidates when one band matches. The signature is the one vectorised step
+(an Arrow-batched pandas UDF over numpy); everything else is built-in. Every candidate's Jaccard similarity is
 then computed exactly from the shingle sets, so no reported pair is below
 the threshold and every reported similarity is exact.
 
@@ -21,8 +22,13 @@ short however many rounds the graph needs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from newsloom.functions.text import norm_title
 from newsloom.session import checkpoint_root
@@ -47,9 +53,37 @@ def shingle_sets(articles: DataFrame, min_words: int = MIN_WORDS,
     return docs.select("id", F.array_distinct(shingles).alias("sh"))
 
 
-def _minhash(sh: Column, n: int) -> Column:
-    return F.transform(F.sequence(F.lit(0), F.lit(n - 1)),
-                       lambda s: F.array_min(F.transform(sh, lambda h: F.xxhash64(h, s))))
+# Per-hash-function seeds of the MinHash signature: the odd multiples of the
+# 64-bit golden ratio constant, a fixed and reproducible choice.
+_GOLDEN = 0x9E3779B97F4A7C15
+
+
+def _mix64(x: np.ndarray) -> np.ndarray:
+    """The splitmix64 finaliser, elementwise on unsigned 64-bit integers (wrapping)."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def minhash_signature(n: int) -> Callable[[Column], Column]:
+    """A vectorised UDF: the ``n`` MinHash values of each array of 64-bit shingle hashes.
+
+    Hash function ``i`` is ``mix(h + seed_i)``; each row is one numpy
+    ``(n, k)`` matrix minimum, so a task hashes its whole Arrow batch without
+    a Python step per shingle.
+    """
+    seeds = (np.arange(1, 2 * n, 2, dtype=np.uint64) * np.uint64(_GOLDEN))[:, None]
+
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def signature(col: pd.Series) -> pd.Series:
+        out = []
+        with np.errstate(over="ignore"):
+            for arr in col:
+                h = np.asarray(arr, dtype=np.int64).view(np.uint64)[None, :]
+                out.append(_mix64(h + seeds).min(axis=1).view(np.int64))
+        return pd.Series(out)
+
+    return signature
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -75,7 +109,7 @@ def _collapse_identical(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
 def verified_rep_pairs(reps: DataFrame, threshold: float = THRESHOLD, bands: int = BANDS,
                        rows: int = ROWS) -> DataFrame:
     """``ra < rb, sim``: LSH candidates among representatives, kept when exact Jaccard passes."""
-    sig = reps.select("id", _minhash(F.col("sh"), bands * rows).alias("mh"))
+    sig = reps.select("id", minhash_signature(bands * rows)(F.col("sh")).alias("mh"))
     band_keys = sig.select("id", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.xxhash64(F.slice("mh", b * rows + 1, rows)))).alias("band", "bkey"))
