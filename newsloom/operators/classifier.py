@@ -34,8 +34,8 @@ from newsloom.sources import tables
 
 MAX_CHANNEL_CHARS = 15
 HOLDOUT_MODULUS = 5
-NUM_FEATURES = 1 << 17
-MAX_ITER = 40
+NUM_FEATURES = 1 << 15
+MAX_ITER = 25
 REG_PARAM = 0.01
 
 
