@@ -95,14 +95,14 @@ def delete_runs(runs: DataFrame, articles: DataFrame, trends: DataFrame,
     status = req.join(blocked, "run_id", "left").select(
         "run_id", F.col("_blocked").isNull().alias("deleted"))
     doomed = status.filter("deleted").select("run_id")
-    counts = (articles.join(doomed, "run_id", "left_semi").groupBy("run_id")
+    counts = (lookup_join(articles, doomed, "run_id", "left_semi").groupBy("run_id")
               .agg(F.count(F.lit(1)).alias("_n")))
     report = status.join(counts, "run_id", "left").select(
         "run_id", "deleted",
         F.when(F.col("deleted"), F.coalesce("_n", F.lit(0))).otherwise(F.lit(0))
         .cast("long").alias("n_articles"))
     kept_runs = runs.join(doomed.withColumnRenamed("run_id", "id"), "id", "left_anti")
-    kept_articles = articles.join(doomed, "run_id", "left_anti")
+    kept_articles = lookup_join(articles, doomed, "run_id", "left_anti")
     return report, kept_runs, kept_articles
 
 

@@ -30,6 +30,7 @@ from newsloom.functions.text import collapse_ws, contains_any, url_path, ustrip
 from newsloom.functions.times import iso_to_local
 from newsloom.operators.channels import omroep_channel
 from newsloom.operators.elements import page_elements
+from newsloom.plans.joins import lookup_join
 from newsloom.sources import tables
 from newsloom.sources.store import snapshot
 
@@ -501,7 +502,7 @@ def boilerplate_lines(article_elements: DataFrame, pages: DataFrame,
     per_line = lines.groupBy("source", "line").agg(F.count(F.lit(1)).alias("n_pages"))
     totals = (ok_pages(pages, "article").groupBy("source")
               .agg(F.count(F.lit(1)).alias("_total")))
-    return (per_line.join(F.broadcast(totals), "source")
+    return (lookup_join(per_line, totals, "source")
             .withColumn("share", F.col("n_pages") / F.col("_total"))
             .filter((F.col("share") >= min_share) & (F.col("n_pages") >= min_pages))
             .select("source", "line", "n_pages", "share"))

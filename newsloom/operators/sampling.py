@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.hashing import order_key
 from newsloom.operators import pools
 from newsloom.plans.joins import lookup_join
+from newsloom.session import checkpoint_root
 from newsloom.sources import tables
 
 DEFAULT_SEED = 42
@@ -96,12 +97,15 @@ def select_digest(pool: DataFrame, articles: DataFrame, rule: DigestRule,
     w = Window.partitionBy(*by).orderBy(order_key(seed, "slot", *by, "origin", "id"),
                                         "origin", "id")
     slots = union.withColumn("slot", F.row_number().over(w)).select(*by, "slot", "id")
-    # The selection holds at most `size` rows per group, a bound that does not
-    # grow with the article table, so it is the broadcast side of the join that
-    # fetches label, url and text; the article table is streamed, not shuffled.
+    # The selection holds at most `size` rows per group. It is checkpointed (so
+    # its size check does not recompute the draws) and, when the check passes,
+    # broadcast to fetch label, url and text: the article table with its texts
+    # is then streamed, not shuffled.
+    checkpoint_root(pool.sparkSession)
+    slots = slots.checkpoint(eager=True)
     texts = articles.select("id", F.col("title").alias("label"), "url",
                             F.col("text").alias("summary"))
-    return (texts.join(F.broadcast(slots), "id")
+    return (lookup_join(texts, slots, "id")
             .select(*by, "slot", "id", "label", "url", "summary"))
 
 

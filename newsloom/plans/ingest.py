@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.text import url_path
 from newsloom.functions.times import iso_to_local
 from newsloom.operators import changes, channels, extract, quality
+from newsloom.plans.joins import lookup_join
 from newsloom.session import scratch_path
 from newsloom.sources import tables
 from newsloom.sources.store import snapshot
@@ -57,7 +58,10 @@ def candidate_pages(pages: DataFrame, links: DataFrame, stored_urls: DataFrame)
     or invalid does not store the URL, so a later fetch of it is tried too.
     """
     new_urls = extract.unseen_links(extract.dedup_links(links), stored_urls).select("url")
-    return extract.ok_pages(pages, "article").join(new_urls, "url", "left_semi")
+    # Match on narrow rows first, so only page ids (not page bodies) meet the URL set.
+    wanted = (extract.ok_pages(pages, "article").select("page_id", "url")
+              .join(new_urls, "url", "left_semi").select("page_id"))
+    return lookup_join(extract.ok_pages(pages, "article"), wanted, "page_id", "left_semi")
 
 
 def page_times(els: DataFrame, pages: DataFrame) -> DataFrame:
