@@ -251,6 +251,34 @@ def generate_fixed_order_job(spark: SparkSession, root: str) -> DataFrame:
                                   fixed_order=FIXED_PROVIDER_ORDER)
 
 
+def failover_depth(assembled: DataFrame, providers: DataFrame, digests: DataFrame,
+                   seed: int = DEFAULT_SEED,
+                   fixed_order: tuple[str, ...] | None = None) -> DataFrame:
+    """Per digest day and category: how many digests failover decided at each trial.
+
+    ``trial`` is the position, in the digest's trial order, of the first
+    provider that completes it (1 = first choice); NULL counts digests no
+    provider completed. The first successful trial is the failover's choice,
+    so this needs one ranking and one aggregate, not the round loop.
+    """
+    outcome = assembled.select(
+        "digest_id", "provider",
+        (F.col("complete") & F.col("image_prompt").isNotNull()).alias("success"))
+    trials = provider_ranks(outcome, providers, seed, fixed_order)
+    first = trials.filter("success").groupBy("digest_id").agg(F.min("trial").alias("trial"))
+    per = digests.select("digest_id").distinct().join(first, "digest_id", "left")
+    day = F.try_to_date(F.split_part(F.col("digest_id"), F.lit("-"), F.lit(1)), "yyyyMMdd")
+    return (per.groupBy(day.alias("day"), digest_category(F.col("digest_id")).alias("category"),
+                        "trial")
+            .agg(F.count(F.lit(1)).alias("n_digests")))
+
+
+def failover_depth_job(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """How deep into the provider order each day's digests had to go."""
+    return failover_depth(_assembled(spark, root), tables.read_table(spark, root, "ai_providers"),
+                          _digests_with_sections(spark, root), seed)
+
+
 def digest_category(digest_id: Column) -> Column:
     """Second ``-`` field of the digest id with its first letter upper-cased."""
     field = F.split_part(digest_id, F.lit("-"), F.lit(2))
@@ -541,3 +569,21 @@ SELECT digest_id, category,
          AS title
 FROM j
 """
+
+FAILOVER_DEPTH_SQL = f"""
+WITH a AS ({ASSEMBLE_DIGESTS_SQL}),
+r AS (SELECT a.*, row_number() OVER (
+        PARTITION BY a.digest_id
+        ORDER BY p.tier, md5(concat_ws(':', '{DEFAULT_SEED}', 'provider', a.digest_id,
+                                       a.provider))) AS trial
+      FROM a JOIN ai_providers p ON a.provider = p.provider),
+best AS (SELECT digest_id, min(trial) AS trial FROM r
+         WHERE complete AND image_prompt IS NOT NULL GROUP BY 1),
+d AS (SELECT DISTINCT digest_id FROM ({GROUP_BY_LABEL_SQL}))
+SELECT CAST(try_strptime(split_part(d.digest_id, '-', 1), '%Y%m%d') AS DATE) AS day,
+       upper(substr(split_part(d.digest_id, '-', 2), 1, 1))
+         || substr(split_part(d.digest_id, '-', 2), 2) AS category,
+       best.trial, count(*) AS n_digests
+FROM d LEFT JOIN best ON d.digest_id = best.digest_id
+GROUP BY 1, 2, 3
+"""

@@ -245,6 +245,38 @@ def listing_new_link_rate_job(spark: SparkSession, root: str) -> DataFrame:
                                  tables.articles(spark, root))
 
 
+def link_fetch_latency(links: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per source: how long new links wait for their first successful article fetch.
+
+    A link is first seen at the earliest fetch of a listing page showing it
+    (its source is that listing's source). Its latency runs to the first
+    successful fetch of the same URL as an article page at or after that
+    moment; links never fetched after first seen count as unfetched. All
+    steps are aggregates and one equi-join on the URL.
+    """
+    listing = pages.select("page_id", "source", F.col("fetched_at").alias("_seen_at"))
+    first_seen = (links.select("page_id", "url").join(listing, "page_id")
+                  .groupBy("url").agg(F.min(F.struct("_seen_at", "source")).alias("_f"))
+                  .select("url", F.col("_f._seen_at").alias("seen_at"),
+                          F.col("_f.source").alias("source")))
+    fetches = ok_pages(pages, "article").select("url", F.col("fetched_at").alias("_at"))
+    after = (first_seen.join(fetches, "url").filter(F.col("_at") >= F.col("seen_at"))
+             .groupBy("url").agg(F.min("_at").alias("fetched_at")))
+    waited = first_seen.join(after, "url", "left").withColumn(
+        "_lat", F.expr("timestampdiff(MICROSECOND, seen_at, fetched_at)") / F.lit(1e6))
+    return waited.groupBy("source").agg(
+        F.count(F.lit(1)).alias("n_links"),
+        F.count("fetched_at").alias("n_fetched"),
+        F.count(F.when(F.col("fetched_at").isNull(), 1)).alias("n_unfetched"),
+        F.avg("_lat").alias("mean_latency_s"), F.max("_lat").alias("max_latency_s"))
+
+
+def link_fetch_latency_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch latency of article links per source, from the crawl archive."""
+    pages = tables.pages(spark, root)
+    return link_fetch_latency(discover_links_job(spark, root), pages)
+
+
 # -- titles ------------------------------------------------------------------
 
 def extract_titles(article_elements: DataFrame, pages: DataFrame) -> DataFrame:

@@ -48,6 +48,7 @@ CASES = [
     (digest.generate_with_failover_job, digest.GENERATE_WITH_FAILOVER_SQL),
     (digest.generate_fixed_order_job, digest.GENERATE_FIXED_ORDER_SQL),
     (digest.title_digests_job, digest.TITLE_DIGESTS_SQL),
+    (digest.failover_depth_job, digest.FAILOVER_DEPTH_SQL),
     (changes.mark_consumed_job, changes.MARK_CONSUMED_SQL),
     (changes.article_texts_job, changes.ARTICLE_TEXTS_SQL),
     (hourly_counts.hourly_channel_counts_stream_job, hourly_counts.HOURLY_CHANNEL_COUNTS_SQL),
