@@ -56,7 +56,8 @@ def committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+def write_once(df: DataFrame, path: str, fmt: str = "parquet",
+               partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` to ``path`` unless a committed write is already there.
 
     A job that fails after this write and runs again finds the committed
@@ -64,5 +65,8 @@ def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     writing again (in append mode) cannot double rows or remove anything.
     """
     if not committed(df.sparkSession, path):
-        df.write.mode("append").format(fmt).save(path)
+        writer = df.write.mode("append").format(fmt)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(path)
     return path

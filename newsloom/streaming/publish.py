@@ -1,7 +1,8 @@
 """Digest publishing driven by articles arriving as a stream.
 
-Each micro-batch ``n`` appends its articles to the arrived-article table and
-then, for every publication day its articles touch and every category,
+Each micro-batch ``n`` appends its articles to the arrived-article table
+(partitioned by publication day, so a batch reads back only the days it
+touches) and then, for every publication day its articles touch and every category,
 publishes the next digest of that day and category that is still due (the
 lowest scheduled digest id not yet published). Pools are drawn from the
 articles arrived so far, minus the consumption log; the consumption log and
@@ -14,9 +15,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from newsloom.operators import digest
 from newsloom.plans import publish
+from newsloom.plans.joins import lookup_join
 from newsloom.session import scratch_path
 from newsloom.sources import tables
 from newsloom.sources.store import child_names, committed, write_once
@@ -30,11 +33,27 @@ def _committed_parts(spark: SparkSession, path: str, exclude: str | None = None)
             if d != exclude and committed(spark, f"{path}/{d}")]
 
 
-def arrived_articles(spark: SparkSession, out_dir: str) -> DataFrame:
-    parts = _committed_parts(spark, f"{out_dir}/arrived")
-    if not parts:
+ARRIVED_SCHEMA = T.StructType(list(ARTICLE_SCHEMA.fields)
+                              + [T.StructField("batch", T.LongType()),
+                                 T.StructField("pub_day", T.DateType())])
+
+
+def arrived_articles(spark: SparkSession, out_dir: str, days: DataFrame) -> DataFrame:
+    """Arrived articles of committed batches and of the publication days in ``days``.
+
+    The table is partitioned by batch and day; ``days`` is a handful of dates,
+    broadcast after a size check, and the join on the partition column lets
+    Spark prune the day folders it does not need.
+    """
+    root = f"{out_dir}/arrived"
+    done = [int(d.split("=", 1)[1]) for d in child_names(spark, root)
+            if d.startswith("batch=") and committed(spark, f"{root}/{d}")]
+    if not done:
         return spark.createDataFrame([], ARTICLE_SCHEMA)
-    return spark.read.schema(ARTICLE_SCHEMA).parquet(*parts)
+    rows = spark.read.schema(ARRIVED_SCHEMA).parquet(root).filter(F.col("batch").isin(done))
+    return (lookup_join(rows, days.withColumnRenamed("day", "pub_day"), "pub_day",
+                        "left_semi")
+            .select(*ARTICLE_SCHEMA.fieldNames()))
 
 
 def published_ids(spark: SparkSession, out_dir: str, exclude: str | None = None) -> DataFrame:
@@ -49,25 +68,30 @@ def publish_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir:
                   images: DataFrame | None, uploads: DataFrame | None, schedule: DataFrame,
                   seed: int) -> None:
     key = f"batch-{batch_id}"
-    write_once(batch, f"{out_dir}/arrived/{key}")
-    articles = arrived_articles(spark, out_dir)
+    write_once(batch.withColumn("pub_day", F.to_date("pub_date")),
+               f"{out_dir}/arrived/batch={batch_id}", partition_by=("pub_day",))
     days = (batch.filter(F.col("pub_date").isNotNull())
             .select(F.to_date("pub_date").alias("day")).distinct())
-    open_digests = (schedule.join(days, "day", "left_semi")
-                    .join(published_ids(spark, out_dir, exclude=key), "digest_id",
-                          "left_anti"))
-    nxt = open_digests.groupBy("day", "category").agg(F.min("round").alias("round"))
-    due = open_digests.join(nxt, ["day", "category", "round"], "left_semi")
-    consumed = publish.consumption_log(spark, f"{out_dir}/consumed", exclude=key)
-    sel_path = f"{out_dir}/selection/{key}"
-    cats = tuple(publish.sampling.DIGEST_RULES)
-    pool_rows = publish.scheduled_pools(articles, runs, due, cats)
-    write_once(publish.round_selection(articles, pool_rows, consumed, due, seed, cats),
-               sel_path)
-    selection = spark.read.schema(publish.SELECTION_SCHEMA).parquet(sel_path)
-    publish.publish_round(spark, selection, replies, providers, images, uploads, out_dir,
-                          key, seed)
-    write_once(due.select("digest_id"), f"{out_dir}/published/{key}")
+    # The pools and the text lookup all read these rows; narrow them once.
+    articles = arrived_articles(spark, out_dir, days).persist()
+    try:
+        open_digests = (schedule.join(days, "day", "left_semi")
+                        .join(published_ids(spark, out_dir, exclude=key), "digest_id",
+                              "left_anti"))
+        nxt = open_digests.groupBy("day", "category").agg(F.min("round").alias("round"))
+        due = open_digests.join(nxt, ["day", "category", "round"], "left_semi")
+        consumed = publish.consumption_log(spark, f"{out_dir}/consumed", exclude=key)
+        sel_path = f"{out_dir}/selection/{key}"
+        cats = tuple(publish.sampling.DIGEST_RULES)
+        pool_rows = publish.scheduled_pools(articles, runs, due, cats)
+        write_once(publish.round_selection(articles, pool_rows, consumed, due, seed, cats),
+                   sel_path)
+        selection = spark.read.schema(publish.SELECTION_SCHEMA).parquet(sel_path)
+        publish.publish_round(spark, selection, replies, providers, images, uploads,
+                              out_dir, key, seed)
+        write_once(due.select("digest_id"), f"{out_dir}/published/{key}")
+    finally:
+        articles.unpersist()
 
 
 def read_posts(spark: SparkSession, out_dir: str) -> DataFrame:
