@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsloom.functions.text import norm_title
+from newsloom.plans.joins import pairs_across_groups, pairs_within_groups
 from newsloom.session import checkpoint_root
 from newsloom.sources import tables
 
@@ -134,15 +135,18 @@ def near_duplicate_pairs(sets: DataFrame, threshold: float = THRESHOLD, bands: i
     """
     members, reps = _collapse_identical(sets)
     verified = verified_rep_pairs(reps, threshold, bands, rows)
-    # Expand representatives back to every member of their identical-set group.
-    ma = members.select(F.col("rep").alias("ra"), F.col("id").alias("ia"))
-    mb = members.select(F.col("rep").alias("rb"), F.col("id").alias("ib"))
-    across = (verified.join(ma, "ra").join(mb, "rb")
-              .select(F.least("ia", "ib").alias("id_a"), F.greatest("ia", "ib").alias("id_b"),
+    # Expand representatives back to every member of their identical-set
+    # group; both expansions are salted so a much-copied text is spread over
+    # many tasks.
+    across = (pairs_across_groups(verified.select(F.col("ra").alias("ga"),
+                                                  F.col("rb").alias("gb"), "sim"),
+                                  members, "rep", "id")
+              .join(verified.select(F.col("ra").alias("ga"), F.col("rb").alias("gb"), "sim"),
+                    ["ga", "gb"])
+              .select(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"),
                       "sim"))
-    x, y = members.alias("x"), members.alias("y")
-    within = (x.join(y, (F.col("x.rep") == F.col("y.rep")) & (F.col("x.id") < F.col("y.id")))
-              .select(F.col("x.id").alias("id_a"), F.col("y.id").alias("id_b"),
+    within = (pairs_within_groups(members, "rep", "id")
+              .select(F.col("a").alias("id_a"), F.col("b").alias("id_b"),
                       F.lit(1.0).alias("sim")))
     return across.unionByName(within)
 

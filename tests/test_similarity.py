@@ -9,6 +9,7 @@ import pytest
 import regex
 
 from newsloom.operators import similarity
+from newsloom.plans.joins import pairs_across_groups, pairs_within_groups
 
 WORD = regex.compile(r"[\p{L}\p{N}]+")
 
@@ -117,3 +118,18 @@ def test_identical_copies_link_through_representative(spark):
     assert pairs == {(1, 2): 1.0, (1, 3): 1.0, (2, 3): 1.0}
     edges = {(r.src, r.dst) for r in similarity.similarity_edges(sets).collect()}
     assert edges == {(1, 2), (1, 3)}
+
+
+def test_salted_pairs_equal_all_pairs(spark):
+    # Made-up group sizes for the test: one group much larger than the chunk.
+    rows = [(1, i) for i in range(60)] + [(2, 100 + i) for i in range(7)] + [(3, 200)]
+    members = spark.createDataFrame(rows, "g long, id long")
+    got = sorted((r.g, r.a, r.b) for r in pairs_within_groups(members, "g", "id", 8).collect())
+    exp = sorted((g, a, b) for g in (1, 2, 3)
+                 for a, b in itertools.combinations(sorted(i for gg, i in rows if gg == g), 2))
+    assert got == exp
+    edges = spark.createDataFrame([(1, 2), (2, 3)], "ga long, gb long")
+    got = sorted(tuple(r) for r in pairs_across_groups(edges, members, "g", "id", 8).collect())
+    exp = sorted((ga, gb, a, b) for ga, gb in ((1, 2), (2, 3))
+                 for a in (i for g, i in rows if g == ga) for b in (i for g, i in rows if g == gb))
+    assert got == exp
