@@ -114,10 +114,11 @@ def verified_rep_pairs(reps: DataFrame, threshold: float = THRESHOLD, bands: int
     band_keys = sig.select("id", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.xxhash64(F.slice("mh", b * rows + 1, rows)))).alias("band", "bkey"))
-    a, b = band_keys.alias("a"), band_keys.alias("b")
-    cand = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bkey") == F.col("b.bkey"))
-                   & (F.col("a.id") < F.col("b.id")))
-            .select(F.col("a.id").alias("ra"), F.col("b.id").alias("rb")).distinct())
+    # Texts sharing a band value are candidates; the pairs of a large bucket
+    # (a story rewritten many times) are spread over tasks by salting.
+    buckets = band_keys.select(F.xxhash64("band", "bkey").alias("_bucket"), "id")
+    cand = (pairs_within_groups(buckets, "_bucket", "id")
+            .select(F.col("a").alias("ra"), F.col("b").alias("rb")).distinct())
     sa = reps.select(F.col("id").alias("ra"), F.col("sh").alias("sa"))
     sb = reps.select(F.col("id").alias("rb"), F.col("sh").alias("sb"))
     return (cand.join(sa, "ra").join(sb, "rb")
