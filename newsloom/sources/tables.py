@@ -54,6 +54,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def read_path(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read table ``name`` from ``path`` in any file format Spark reads (Parquet, JSON, ...).
+
+    The fixed schema is applied, so a JSON crawl archive is read without
+    inference and gets the same columns and types as the Parquet one.
+    """
+    if name not in SCHEMAS:
+        raise ValueError(f"unknown table {name!r}")
+    return spark.read.schema(SCHEMAS[name]).format(fmt).load(path)
+
+
 def articles(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "news_articles")
 
