@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from newsloom.functions.text import norm_title
+from newsloom.functions.text import host_of, norm_title
 from newsloom.plans.joins import pairs_across_groups, pairs_within_groups
 from newsloom.session import checkpoint_root
 from newsloom.sources import tables
@@ -221,3 +221,19 @@ def story_clusters_job(spark: SparkSession, root: str) -> DataFrame:
     sets = shingle_sets(arts).checkpoint(eager=True)
     edges = similarity_edges(sets).checkpoint(eager=True)
     return story_clusters(arts, edges)
+
+
+def cluster_spread(clusters: DataFrame, articles: DataFrame) -> DataFrame:
+    """Per story cluster: size, distinct hosts and channels, first and last publication."""
+    rows = clusters.select("id", "cluster").join(
+        articles.select("id", host_of(F.col("url")).alias("host"), "supply_channel",
+                        "pub_date"), "id")
+    return rows.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("size"), F.countDistinct("host").alias("n_hosts"),
+        F.countDistinct("supply_channel").alias("n_channels"),
+        F.min("pub_date").alias("first_pub"), F.max("pub_date").alias("last_pub"))
+
+
+def story_cluster_spread_job(spark: SparkSession, root: str) -> DataFrame:
+    """How widely each story cluster spreads over hosts, channels and time."""
+    return cluster_spread(story_clusters_job(spark, root), tables.articles(spark, root))

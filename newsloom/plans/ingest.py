@@ -215,6 +215,22 @@ def ingest_articles_job(spark: SparkSession, root: str) -> DataFrame:
     return out.appended.select(F.col("new_id").alias("id"), *ARTICLE_COLUMNS, "status")
 
 
+def rejects_by_reason(rejects: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per source, fetch day and reason: how many candidate pages ingestion rejected."""
+    meta = pages.select("page_id", "source", F.to_date("fetched_at").alias("day"))
+    return (lookup_join(rejects.select("page_id", F.explode("reasons").alias("reason")),
+                        meta, "page_id")
+            .groupBy("source", "day", "reason").agg(F.count(F.lit(1)).alias("n_pages")))
+
+
+def ingest_rejects_by_reason_job(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the crawl archive and count its rejected candidate pages by reason."""
+    pages = tables.pages(spark, root)
+    out = ingest_articles(spark, pages, tables.articles(spark, root),
+                          tables.runs(spark, root), scratch_path(spark, "article-store"))
+    return rejects_by_reason(out.rejects, pages)
+
+
 def stored_with_store(stored: Callable[[], DataFrame], store_rows: DataFrame) -> DataFrame:
     """The stored article table plus rows appended by this job, as ``id, url``."""
     return stored().select("id", "url").unionByName(

@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 
 from newsloom.operators import digest, pools, sampling
 from newsloom.operators.changes import consumed_ids
+from newsloom.plans.joins import lookup_join
 from newsloom.session import scratch_path
 from newsloom.sources import tables
 from newsloom.sources.store import child_names, committed, snapshot, write_once
@@ -231,7 +232,7 @@ def mark_consumed_articles(spark: SparkSession, articles: DataFrame, out_dir: st
                            ) -> DataFrame:
     """The article table with status ``V`` on every id in the consumption log."""
     logged = consumption_log(spark, f"{out_dir}/consumed").withColumn("_hit", F.lit(True))
-    marked = articles.join(logged, "id", "left")
+    marked = lookup_join(articles, logged, "id", "left")
     return marked.withColumn("status", F.when(F.col("_hit"), F.lit("V"))
                              .otherwise(F.col("status"))).drop("_hit")
 
@@ -249,3 +250,37 @@ def publish_digests_job(spark: SparkSession, root: str) -> DataFrame:
     snapshot(spark, mark_consumed_articles(spark, tables.articles(spark, root), out_dir),
              "articles-after-publish")
     return res.posts
+
+
+def digest_reach(pool_rows: DataFrame, selections: DataFrame, posts: DataFrame,
+                 schedule: DataFrame) -> DataFrame:
+    """Per day and category: pool articles, how many entered a posted digest, how many not.
+
+    ``pool_rows`` come from ``scheduled_pools``; an article counts as reached
+    when it was picked (blocked URLs excluded) for a posted digest of the
+    same day and category.
+    """
+    posted = posts.select("digest_id").distinct().join(
+        schedule.select("digest_id", "day", "category"), "digest_id")
+    reached = (digest.drop_blocked_urls(selections).select("digest_id", "id")
+               .join(posted, "digest_id").select("day", "category", "id").distinct()
+               .withColumn("_reached", F.lit(True)))
+    pool = pool_rows.select("day", "category", "id").distinct()
+    return (pool.join(reached, ["day", "category", "id"], "left")
+            .groupBy("day", "category")
+            .agg(F.count(F.lit(1)).alias("n_pool"),
+                 F.count("_reached").alias("n_reached"),
+                 F.count(F.when(F.col("_reached").isNull(), 1)).alias("n_unused")))
+
+
+def digest_reach_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish every answered digest, then report how much of each pool reached a post."""
+    out_dir = scratch_path(spark, "publish-reach")
+    replies = tables.read_table(spark, root, "model_replies")
+    res = publish_digests(spark, tables.articles(spark, root), tables.runs(spark, root),
+                          replies, tables.read_table(spark, root, "ai_providers"),
+                          None, None, out_dir)
+    sched = digest_schedule(replies)
+    pools_all = scheduled_pools(tables.articles(spark, root), tables.runs(spark, root), sched,
+                                tuple(sampling.DIGEST_RULES))
+    return digest_reach(pools_all, res.selections, res.posts, sched)

@@ -42,3 +42,75 @@ def test_failover_depth_agrees_with_failover_choice(spark, sf001):
     failed = sum(r.n_digests for r in depth if r.trial is None)
     assert decided == sum(1 for r in chosen if r.ok)
     assert failed == sum(1 for r in chosen if not r.ok)
+
+
+def test_rejects_by_reason_counts_every_reason(spark, sf001):
+    import tempfile
+
+    from newsloom.plans import ingest
+
+    pages = tables.pages(spark, sf001)
+    out = ingest.ingest_articles(spark, pages, tables.articles(spark, sf001),
+                                 tables.runs(spark, sf001),
+                                 tempfile.mkdtemp(prefix="store-") + "/a")
+    meta = {r.page_id: (r.source, r.fetched_at.date()) for r in pages.collect()}
+    expected = defaultdict(int)
+    for r in out.rejects.select("page_id", "reasons").collect():
+        for reason in r.reasons:
+            expected[(*meta[r.page_id], reason)] += 1
+    got = {(r.source, r.day, r.reason): r.n_pages
+           for r in ingest.rejects_by_reason(out.rejects, pages).collect()}
+    assert got == dict(expected)
+
+
+def test_digest_reach_matches_brute_force(spark, sf001):
+    import tempfile
+
+    from newsloom.plans import publish
+
+    arts, runs = tables.articles(spark, sf001), tables.runs(spark, sf001)
+    replies = tables.read_table(spark, sf001, "model_replies")
+    res = publish.publish_digests(spark, arts, runs, replies,
+                                  tables.read_table(spark, sf001, "ai_providers"), None, None,
+                                  tempfile.mkdtemp(prefix="reach-"))
+    sched = publish.digest_schedule(replies)
+    pools = publish.scheduled_pools(arts, runs, sched, ("Nieuws", "Sport", "Entertainment"))
+    got = {(r.day, r.category): (r.n_pool, r.n_reached, r.n_unused)
+           for r in publish.digest_reach(pools, res.selections, res.posts, sched).collect()}
+    where = {r.digest_id: (r.day, r.category) for r in sched.collect()}
+    posted = {p.digest_id for p in res.posts.collect()}
+    reached = {(*where[r.digest_id], r.id) for r in res.selections.collect()
+               if r.digest_id in posted and (r.url is None or "112-nieuws" not in r.url)}
+    pool = defaultdict(set)
+    for r in pools.collect():
+        pool[(r.day, r.category)].add(r.id)
+    exp = {k: (len(v), len({i for i in v if (*k, i) in reached}),
+               len({i for i in v if (*k, i) not in reached})) for k, v in pool.items()}
+    assert got == exp
+
+
+def test_cluster_spread_matches_brute_force(spark, sf001):
+    from newsloom.functions.text import host_of
+    from newsloom.operators import similarity
+
+    clusters = similarity.story_clusters_job(spark, sf001)
+    from pyspark.sql import functions as F
+
+    arts = tables.articles(spark, sf001).select(
+        "id", host_of(F.col("url")).alias("host"), "supply_channel", "pub_date")
+    info = {r.id: r for r in arts.collect()}
+    members = defaultdict(list)
+    for r in clusters.collect():
+        members[r.cluster].append(info[r.id])
+    got = {r.cluster: r for r in similarity.cluster_spread(
+        clusters, tables.articles(spark, sf001)).collect()}
+    assert set(got) == set(members)
+    for c, rows in members.items():
+        g = got[c]
+        dates = [x.pub_date for x in rows if x.pub_date is not None]
+        assert g.size == len(rows)
+        assert g.n_hosts == len({x.host for x in rows if x.host is not None})
+        assert g.n_channels == len({x.supply_channel for x in rows
+                                    if x.supply_channel is not None})
+        assert g.first_pub == (min(dates) if dates else None)
+        assert g.last_pub == (max(dates) if dates else None)
