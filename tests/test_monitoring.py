@@ -1,8 +1,13 @@
 """Monitoring queries without reference SQL, against brute-force computations."""
 
+import tempfile
 from collections import defaultdict
 
-from newsloom.operators import digest, extract
+from pyspark.sql import functions as F
+
+from newsloom.functions.text import host_of
+from newsloom.operators import digest, extract, similarity
+from newsloom.plans import ingest, publish
 from newsloom.sources import tables
 
 
@@ -45,10 +50,6 @@ def test_failover_depth_agrees_with_failover_choice(spark, sf001):
 
 
 def test_rejects_by_reason_counts_every_reason(spark, sf001):
-    import tempfile
-
-    from newsloom.plans import ingest
-
     pages = tables.pages(spark, sf001)
     out = ingest.ingest_articles(spark, pages, tables.articles(spark, sf001),
                                  tables.runs(spark, sf001),
@@ -64,10 +65,6 @@ def test_rejects_by_reason_counts_every_reason(spark, sf001):
 
 
 def test_digest_reach_matches_brute_force(spark, sf001):
-    import tempfile
-
-    from newsloom.plans import publish
-
     arts, runs = tables.articles(spark, sf001), tables.runs(spark, sf001)
     replies = tables.read_table(spark, sf001, "model_replies")
     res = publish.publish_digests(spark, arts, runs, replies,
@@ -90,12 +87,7 @@ def test_digest_reach_matches_brute_force(spark, sf001):
 
 
 def test_cluster_spread_matches_brute_force(spark, sf001):
-    from newsloom.functions.text import host_of
-    from newsloom.operators import similarity
-
     clusters = similarity.story_clusters_job(spark, sf001)
-    from pyspark.sql import functions as F
-
     arts = tables.articles(spark, sf001).select(
         "id", host_of(F.col("url")).alias("host"), "supply_channel", "pub_date")
     info = {r.id: r for r in arts.collect()}
