@@ -87,21 +87,28 @@ def backfill(pool: DataFrame, drawn: DataFrame, size: int = 6, seed: int = DEFAU
             .select(*by, "pick", "id"))
 
 
-def select_digest(pool: DataFrame, articles: DataFrame, rule: DigestRule,
-                  seed: int = DEFAULT_SEED, by: tuple[str, ...] = ("day",)) -> DataFrame:
-    """Quota draw plus backfill, shuffled into slots 1..k, with label, url and text."""
+def draw_slots(pool: DataFrame, rule: DigestRule, seed: int = DEFAULT_SEED,
+               by: tuple[str, ...] = ("day",)) -> DataFrame:
+    """Quota draw plus backfill, shuffled into slots 1..k: ``*by, slot, id``."""
     drawn = quota_sample(pool, rule.sources, rule.quota, seed, by)
     extra = backfill(pool, drawn, rule.size, seed, by)
     union = (drawn.select(*by, "id", F.lit("quota").alias("origin"))
              .unionByName(extra.select(*by, "id", F.lit("backfill").alias("origin"))))
     w = Window.partitionBy(*by).orderBy(order_key(seed, "slot", *by, "origin", "id"),
                                         "origin", "id")
-    slots = union.withColumn("slot", F.row_number().over(w)).select(*by, "slot", "id")
-    # The selection holds at most `size` rows per group. It is checkpointed (so
-    # its size check does not recompute the draws) and, when the check passes,
-    # broadcast to fetch label, url and text: the article table with its texts
-    # is then streamed, not shuffled.
-    checkpoint_root(pool.sparkSession)
+    return union.withColumn("slot", F.row_number().over(w)).select(*by, "slot", "id")
+
+
+def attach_texts(slots: DataFrame, articles: DataFrame,
+                 by: tuple[str, ...] = ("day",)) -> DataFrame:
+    """Slots with the article's label (title), url and text (as ``summary``).
+
+    A selection holds at most six rows per group. It is checkpointed (so its
+    size check does not recompute the draws) and, when the check passes,
+    broadcast: the article table with its texts is then streamed, not
+    shuffled.
+    """
+    checkpoint_root(slots.sparkSession)
     slots = slots.checkpoint(eager=True)
     texts = articles.select("id", F.col("title").alias("label"), "url",
                             F.col("text").alias("summary"))
@@ -109,6 +116,12 @@ def select_digest(pool: DataFrame, articles: DataFrame, rule: DigestRule,
             .select(*by, "slot", "id", "label", "url", "summary"))
 
 
+def select_digest(pool: DataFrame, articles: DataFrame, rule: DigestRule,
+                  seed: int = DEFAULT_SEED, by: tuple[str, ...] = ("day",)) -> DataFrame:
+    """Quota draw plus backfill, shuffled into slots 1..k, with label, url and text."""
+    return attach_texts(draw_slots(pool, rule, seed, by), articles, by)
+
+
 def select_digest_for(articles: DataFrame, runs: DataFrame, rule: DigestRule,
                       seed: int = DEFAULT_SEED) -> DataFrame:
     pool = pools.article_pool(articles, runs, rule.pool)

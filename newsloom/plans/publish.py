@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from newsloom.functions.text import ustrip
 from newsloom.operators import digest, pools, sampling
 from newsloom.operators.changes import consumed_ids
 from newsloom.plans.joins import lookup_join
@@ -73,23 +74,36 @@ def digest_schedule(replies: DataFrame) -> DataFrame:
 
 def scheduled_pools(articles: DataFrame, runs: DataFrame, schedule: DataFrame,
                     categories: tuple[str, ...]) -> DataFrame:
-    """Pool rows (``category`` plus pool columns) of the scheduled days of ``categories``."""
+    """Pool rows of the scheduled days of ``categories``.
+
+    Columns: ``category``, the pool columns and ``has_text`` (non-blank text),
+    which is all a selection round needs; texts are attached once at the end.
+    """
     parts = []
     for category in categories:
         rule = sampling.DIGEST_RULES[category]
         days = schedule.filter(F.col("category") == category).select("day").distinct()
-        parts.append(pools.article_pool(articles, runs, rule.pool)
+        with_flag = articles.withColumn(
+            "has_text", ustrip(F.coalesce(F.col("text"), F.lit(""))) != "")
+        parts.append(pools.article_pool(with_flag, runs, rule.pool, keep=("has_text",))
                      .join(days, "day", "left_semi")
-                     .select(F.lit(category).alias("category"), *pools.POOL_COLUMNS))
+                     .select(F.lit(category).alias("category"), *pools.POOL_COLUMNS,
+                             "has_text"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def round_selection(articles: DataFrame, pool_rows: DataFrame, consumed: DataFrame,
-                    digests: DataFrame, seed: int, categories: tuple[str, ...]) -> DataFrame:
-    """Selections of the given digests (``digest_id, day, category``), one per digest.
+SLOT_SCHEMA = T.StructType([
+    T.StructField("digest_id", T.StringType()), T.StructField("slot", T.IntegerType()),
+    T.StructField("id", T.LongType()), T.StructField("label", T.StringType()),
+    T.StructField("url", T.StringType()), T.StructField("has_text", T.BooleanType())])
+
+
+def round_slots(pool_rows: DataFrame, consumed: DataFrame, digests: DataFrame, seed: int,
+                categories: tuple[str, ...]) -> DataFrame:
+    """Narrow selections of the given digests: ``digest_id, slot, id, label, url, has_text``.
 
     ``pool_rows`` are the categories' pools (``scheduled_pools``); consumed
     ids leave the pools of categories that only take unused articles.
@@ -102,11 +116,27 @@ def round_selection(articles: DataFrame, pool_rows: DataFrame, consumed: DataFra
             pool = pool.join(consumed, "id", "left_anti")
         mine = digests.filter(F.col("category") == category).select("digest_id", "day")
         keyed = pool.join(mine, "day")
-        parts.append(sampling.select_digest(keyed, articles, rule, seed, by=("digest_id",)))
+        slots = sampling.draw_slots(keyed, rule, seed, by=("digest_id",))
+        info = keyed.select("digest_id", "id", F.col("title").alias("label"), "url",
+                            "has_text")
+        parts.append(slots.join(info, ["digest_id", "id"]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select(*SELECTION_SCHEMA.fieldNames())
+    return out.select(*SLOT_SCHEMA.fieldNames())
+
+
+def with_texts(slots: DataFrame, articles: DataFrame) -> DataFrame:
+    """Full selections (``SELECTION_SCHEMA``): narrow slots plus each article's text."""
+    texts = articles.select("id", F.col("text").alias("summary"))
+    return (lookup_join(texts, slots.select("digest_id", "slot", "id", "label", "url"), "id")
+            .select(*SELECTION_SCHEMA.fieldNames()))
+
+
+def round_selection(articles: DataFrame, pool_rows: DataFrame, consumed: DataFrame,
+                    digests: DataFrame, seed: int, categories: tuple[str, ...]) -> DataFrame:
+    """Full selections (with texts) of the given digests."""
+    return with_texts(round_slots(pool_rows, consumed, digests, seed, categories), articles)
 
 
 def reply_coverage(replies: DataFrame, providers: DataFrame) -> DataFrame:
@@ -134,15 +164,20 @@ def sequential_categories() -> tuple[tuple[str, ...], tuple[str, ...]]:
     return tuple(c for c in sampling.DIGEST_RULES if c not in free), free
 
 
-def successful_digests(selection: DataFrame, coverage: DataFrame) -> DataFrame:
+def successful_digests(slots: DataFrame, coverage: DataFrame) -> DataFrame:
     """``digest_id`` of every digest some known provider completes (text and image prompt).
 
     Failover only orders the providers; whether a digest is posted depends on
     whether any provider has good replies for all its sections and the image
-    prompt, which ``coverage`` (``reply_coverage``) answers with one join.
+    prompt, which ``coverage`` (``reply_coverage``) answers with one join. The
+    section count is the number of distinct stripped labels among picks that
+    survive the blocked-URL rule and have a label, a URL and text.
     """
-    groups = digest.group_by_label(digest.drop_blocked_urls(selection))
-    counts = digest.section_counts(groups)
+    label = ustrip(F.col("label"))
+    kept = (digest.drop_blocked_urls(slots)
+            .filter((label != "") & (ustrip(F.coalesce("url", F.lit(""))) != "")
+                    & F.col("has_text")))
+    counts = kept.groupBy("digest_id").agg(F.countDistinct(label).alias("n"))
     return (counts.join(coverage.filter("has_image"), "digest_id")
             .filter(F.col("n_ok") >= F.col("n")).select("digest_id").distinct())
 
@@ -200,30 +235,31 @@ def publish_digests(spark: SparkSession, articles: DataFrame, runs: DataFrame,
     ordered, free = sequential_categories()
     pool_rows = snapshot(spark, scheduled_pools(articles, runs, sched, ordered + free),
                          "digest-pools")
-    sel_paths = []
+    slot_paths = []
     if free:
-        path = f"{out_dir}/selection/one-pass"
-        write_once(round_selection(articles, pool_rows, consumption_log(
-            spark, f"{out_dir}/consumed"), sched.filter(F.col("category").isin(*free)), seed,
-            free), path)
-        sel_paths.append(path)
+        path = f"{out_dir}/slots/one-pass"
+        write_once(round_slots(pool_rows, consumption_log(spark, f"{out_dir}/consumed"),
+                               sched.filter(F.col("category").isin(*free)), seed, free), path)
+        slot_paths.append(path)
     seq = sched.filter(F.col("category").isin(*ordered))
     n_rounds = seq.agg(F.max("round")).first()[0] or 0
     coverage = snapshot(spark, reply_coverage(replies, providers), "reply-coverage") \
         if n_rounds else None
     for r in range(1, n_rounds + 1):
         key = f"round-{r}"
-        path = f"{out_dir}/selection/{key}"
+        path = f"{out_dir}/slots/{key}"
         consumed = consumption_log(spark, f"{out_dir}/consumed", exclude=key)
-        write_once(round_selection(articles, pool_rows, consumed,
-                                   seq.filter(F.col("round") == r), seed, ordered), path)
-        sel_paths.append(path)
-        selection = spark.read.schema(SELECTION_SCHEMA).parquet(path)
-        used = consumed_ids(selection.join(successful_digests(selection, coverage),
-                                           "digest_id", "left_semi"))
+        write_once(round_slots(pool_rows, consumed, seq.filter(F.col("round") == r), seed,
+                               ordered), path)
+        slot_paths.append(path)
+        slots = spark.read.schema(SLOT_SCHEMA).parquet(path)
+        used = consumed_ids(slots.join(successful_digests(slots, coverage),
+                                       "digest_id", "left_semi"))
         write_once(used, f"{out_dir}/consumed/{key}")
-    selections = spark.read.schema(SELECTION_SCHEMA).parquet(*sel_paths) if sel_paths \
-        else spark.createDataFrame([], SELECTION_SCHEMA)
+    all_slots = spark.read.schema(SLOT_SCHEMA).parquet(*slot_paths) if slot_paths \
+        else spark.createDataFrame([], SLOT_SCHEMA)
+    write_once(with_texts(all_slots, articles), f"{out_dir}/selection")
+    selections = spark.read.schema(SELECTION_SCHEMA).parquet(f"{out_dir}/selection")
     return publish_round(spark, selections, replies, providers, images, uploads, out_dir,
                          "all", seed)
 
