@@ -22,7 +22,7 @@ from newsloom.plans import publish
 from newsloom.plans.joins import lookup_join
 from newsloom.session import scratch_path
 from newsloom.sources import tables
-from newsloom.sources.store import child_names, committed, write_once
+from newsloom.sources.store import child_names, committed, snapshot, write_once
 from newsloom.streaming.common import batch_writer, run_available, table_stream
 
 ARTICLE_SCHEMA = tables.SCHEMAS["news_articles"]
@@ -79,13 +79,17 @@ def publish_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir:
                         .join(published_ids(spark, out_dir, exclude=key), "digest_id",
                               "left_anti"))
         nxt = open_digests.groupBy("day", "category").agg(F.min("round").alias("round"))
-        due = open_digests.join(nxt, ["day", "category", "round"], "left_semi")
+        due = snapshot(spark, open_digests.join(nxt, ["day", "category", "round"],
+                                                "left_semi"), f"due-{key}")
         consumed = publish.consumption_log(spark, f"{out_dir}/consumed", exclude=key)
-        sel_path = f"{out_dir}/selection/{key}"
         cats = tuple(publish.sampling.DIGEST_RULES)
-        pool_rows = publish.scheduled_pools(articles, runs, due, cats)
-        write_once(publish.round_selection(articles, pool_rows, consumed, due, seed, cats),
-                   sel_path)
+        pool_rows = snapshot(spark, publish.scheduled_pools(articles, runs, due, cats),
+                             f"pools-{key}")
+        slots_path = f"{out_dir}/slots/{key}"
+        write_once(publish.round_slots(pool_rows, consumed, due, seed, cats), slots_path)
+        slots = spark.read.schema(publish.SLOT_SCHEMA).parquet(slots_path)
+        sel_path = f"{out_dir}/selection/{key}"
+        write_once(publish.with_texts(slots, articles), sel_path)
         selection = spark.read.schema(publish.SELECTION_SCHEMA).parquet(sel_path)
         publish.publish_round(spark, selection, replies, providers, images, uploads,
                               out_dir, key, seed)
