@@ -92,6 +92,61 @@ def trending_articles_job(spark: SparkSession, root: str) -> DataFrame:
     return trending_articles(tables.trends(spark, root), tables.articles(spark, root))
 
 
+WORD = r"[\p{L}\p{N}]+"
+MAX_TERM_WORDS = 12
+
+
+def day_terms(trends: DataFrame, runs: DataFrame) -> DataFrame:
+    """``day, term, phrase, n_words``: each day's normalised terms as word phrases."""
+    run_days = runs.select(F.col("id").alias("run_id"),
+                           F.to_date("start_datetime").alias("day"))
+    terms = (lookup_join(trends.select("run_id", normalise_term(F.col("trend_text"))
+                                       .alias("term")), run_days, "run_id")
+             .select("day", "term").distinct()
+             .withColumn("_w", F.regexp_extract_all(F.lower("term"), F.lit(WORD), F.lit(0))))
+    return (terms.filter((F.size("_w") > 0) & (F.size("_w") <= MAX_TERM_WORDS))
+            .select("day", "term", F.array_join("_w", " ").alias("phrase"),
+                    F.size("_w").alias("n_words")))
+
+
+def trend_article_matches(terms: DataFrame, articles: DataFrame,
+                          lengths: list[int]) -> DataFrame:
+    """Per day and term: how many articles of that publication day mention the term.
+
+    A term is mentioned when its words occur consecutively among the words
+    of the article's title and text (lower-cased runs of letters or digits).
+    Each article becomes its distinct word n-grams for the term lengths in
+    ``lengths``; they meet the day's terms in an equi-join on (day, phrase),
+    with the term table broadcast after its size is checked. Work is linear
+    in the text; no article is compared with every term.
+    """
+    words = F.regexp_extract_all(
+        F.lower(F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("text", F.lit("")))),
+        F.lit(WORD), F.lit(0))
+    docs = (articles.filter(F.col("pub_date").isNotNull())
+            .select("id", F.to_date("pub_date").alias("day"), words.alias("_w")))
+    def ngrams(n: int) -> Column:
+        # Texts shorter than n words have none (sequence would count down).
+        grams = F.transform(F.sequence(F.lit(1), F.size("_w") - (n - 1)),
+                            lambda i: F.array_join(F.slice("_w", i, n), " "))
+        return F.when(F.size("_w") >= n, grams).otherwise(F.array().cast("array<string>"))
+
+    grams = [ngrams(n) for n in lengths]
+    phrases = docs.select("id", "day", F.explode(F.array_distinct(
+        F.filter(F.flatten(F.array(*grams)), lambda x: x != ""))).alias("phrase")) \
+        if grams else docs.select("id", "day", F.lit(None).cast("string").alias("phrase"))
+    hits = lookup_join(phrases, terms.select("day", "phrase", "term"), ["day", "phrase"])
+    return (hits.groupBy("day", "term")
+            .agg(F.countDistinct("id").alias("n_articles")))
+
+
+def trend_article_matches_job(spark: SparkSession, root: str) -> DataFrame:
+    """How many articles of each day mention each of that day's trend terms."""
+    terms = day_terms(tables.trends(spark, root), tables.runs(spark, root)).persist()
+    lengths = sorted(r.n_words for r in terms.select("n_words").distinct().collect())
+    return trend_article_matches(terms, tables.articles(spark, root), lengths)
+
+
 def apply_trend_changes(trends: DataFrame, inserts: DataFrame, updates: DataFrame) -> DataFrame:
     """Overwrite ``trend_text`` of existing ids from ``updates`` and add ``inserts``.
 

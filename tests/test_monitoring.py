@@ -3,10 +3,12 @@
 import tempfile
 from collections import defaultdict
 
+import regex
+
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import host_of
-from newsloom.operators import digest, extract, similarity
+from newsloom.operators import digest, extract, similarity, trends
 from newsloom.plans import ingest, publish
 from newsloom.sources import tables
 
@@ -106,3 +108,21 @@ def test_cluster_spread_matches_brute_force(spark, sf001):
                                     if x.supply_channel is not None})
         assert g.first_pub == (min(dates) if dates else None)
         assert g.last_pub == (max(dates) if dates else None)
+
+
+def test_trend_article_matches_brute_force(spark, sf001):
+    word = regex.compile(r"[\p{L}\p{N}]+")
+    terms = trends.day_terms(tables.trends(spark, sf001), tables.runs(spark, sf001)).collect()
+    by_day = defaultdict(list)
+    for a in tables.articles(spark, sf001).collect():
+        if a.pub_date is not None:
+            text = " ".join(x for x in (a.title, a.text) if x is not None)
+            by_day[a.pub_date.date()].append(" " + " ".join(word.findall(text.lower())) + " ")
+    expected = {}
+    for t in terms:
+        n = sum(1 for doc in by_day.get(t.day, []) if f" {t.phrase} " in doc)
+        if n:
+            expected[(t.day, t.term)] = n
+    got = {(r.day, r.term): r.n_articles
+           for r in trends.trend_article_matches_job(spark, sf001).collect()}
+    assert got == expected
