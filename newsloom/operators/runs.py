@@ -148,6 +148,47 @@ FROM crawl_runs
 WHERE end_datetime IS NULL AND start_datetime <= TIMESTAMP '2024-04-01 00:00:00' - INTERVAL 1 HOUR
 """
 
+def run_article_yield(runs: DataFrame, pages: DataFrame, articles: DataFrame) -> DataFrame:
+    """Per collect action and start day: runs, article fetches, good fetches, stored rows.
+
+    Fetches and stored articles are counted per run first (partial counts
+    combine map-side, so the archive-import run costs one row per task),
+    then joined to the run table and summed per action and day.
+    """
+    fetches = (pages.filter(F.col("kind") == "article").groupBy("run_id")
+               .agg(F.count(F.lit(1)).alias("_f"),
+                    F.count(F.when((F.col("http_status") == 200) & F.col("html").isNotNull(),
+                                   1)).alias("_ok")))
+    stored = articles.groupBy("run_id").agg(F.count(F.lit(1)).alias("_s"))
+    collect = runs.filter(F.col("type") == "C").select(
+        F.col("id").alias("run_id"), "action", F.to_date("start_datetime").alias("day"))
+    j = collect.join(fetches, "run_id", "left").join(stored, "run_id", "left")
+    return j.groupBy("action", "day").agg(
+        F.count(F.lit(1)).alias("n_runs"),
+        F.coalesce(F.sum("_f"), F.lit(0)).alias("n_fetches"),
+        F.coalesce(F.sum("_ok"), F.lit(0)).alias("n_ok_fetches"),
+        F.coalesce(F.sum("_s"), F.lit(0)).alias("n_stored"))
+
+
+def run_article_yield_job(spark: SparkSession, root: str) -> DataFrame:
+    """How many articles each collect action stores for the pages it fetches."""
+    return run_article_yield(tables.runs(spark, root), tables.pages(spark, root),
+                             tables.articles(spark, root))
+
+
+RUN_ARTICLE_YIELD_SQL = """
+WITH r AS (SELECT id, action, CAST(start_datetime AS DATE) AS day FROM crawl_runs
+           WHERE type = 'C'),
+f AS (SELECT run_id, count(*) AS n_fetch,
+             count(*) FILTER (WHERE http_status = 200 AND html IS NOT NULL) AS n_ok
+      FROM crawl_pages WHERE kind = 'article' GROUP BY 1),
+a AS (SELECT run_id, count(*) AS n_stored FROM news_articles GROUP BY 1)
+SELECT r.action, r.day, count(*) AS n_runs, coalesce(sum(f.n_fetch), 0) AS n_fetches,
+       coalesce(sum(f.n_ok), 0) AS n_ok_fetches, coalesce(sum(a.n_stored), 0) AS n_stored
+FROM r LEFT JOIN f ON f.run_id = r.id LEFT JOIN a ON a.run_id = r.id
+GROUP BY 1, 2
+"""
+
 FOLD_RUN_LEDGER_SQL = """
 WITH e AS (SELECT DISTINCT * FROM run_events),
 last AS (SELECT DISTINCT ON (id) id, seq, event_time, status, type, action, ai_provider

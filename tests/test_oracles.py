@@ -23,6 +23,7 @@ CASES = [
     (runs.run_failure_rates_job, runs.RUN_FAILURE_RATES_SQL),
     (runs.stale_open_runs_job, runs.STALE_OPEN_RUNS_SQL),
     (runs.fold_run_ledger_job, runs.FOLD_RUN_LEDGER_SQL),
+    (runs.run_article_yield_job, runs.RUN_ARTICLE_YIELD_SQL),
     (trends.first_trends_job, trends.FIRST_TRENDS_SQL),
     (trends.trend_daily_counts_job, trends.TREND_DAILY_COUNTS_SQL),
     (trends.top_trends_job, trends.TOP_TRENDS_SQL),
