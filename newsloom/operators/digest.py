@@ -188,30 +188,29 @@ def generate_with_failover(assembled: DataFrame, providers: DataFrame, digests:
                            attempts_path: str | None = None) -> DataFrame:
     """The first provider in each digest's trial order whose reply is complete.
 
-    Each round tries the next provider for every digest still pending; the
-    round's attempts are written to ``attempts_path`` (when given) before the
-    next round reads them, so a re-run task never repeats a decided attempt.
+    Stored replies have no side effects, so all trials are decided at once:
+    the winning trial is the smallest successful one, and the attempts made
+    are every trial up to it (all of them when none succeeds). The attempts
+    are written to ``attempts_path`` (when given) and the choice is read
+    from what was written. ``operators.generation`` runs the trials one by
+    one for a live model.
     """
     outcome = assembled.select(
         "digest_id", "provider", "content", "image_prompt",
         (F.col("complete") & F.col("image_prompt").isNotNull()).alias("success"))
     trials = provider_ranks(outcome, providers, seed, fixed_order)
-    n_providers = providers.count()
-    spark = digests.sparkSession
-    pending = digests.select("digest_id")
-    decided = None
-    for trial in range(1, n_providers + 1):
-        attempt = (trials.filter(F.col("trial") == trial)
-                   .join(pending, "digest_id", "left_semi"))
-        if attempts_path:
-            write_once(attempt, f"{attempts_path}/round={trial}")
-            attempt = spark.read.schema(attempt.schema).parquet(
-                f"{attempts_path}/round={trial}")
-        won = attempt.filter("success").select("digest_id", "provider", "content",
-                                               "image_prompt")
-        decided = won if decided is None else decided.unionByName(won)
-        pending = pending.join(won.select("digest_id"), "digest_id", "left_anti")
-    result = digests.select("digest_id").join(decided, "digest_id", "left")
+    wins = trials.filter("success").groupBy("digest_id").agg(F.min("trial").alias("_win"))
+    attempts = (trials.join(digests.select("digest_id"), "digest_id", "left_semi")
+                .join(wins, "digest_id", "left")
+                .filter(F.col("_win").isNull() | (F.col("trial") <= F.col("_win")))
+                .drop("_win"))
+    if attempts_path:
+        spark = digests.sparkSession
+        write_once(attempts, attempts_path)
+        attempts = spark.read.schema(attempts.schema).parquet(attempts_path)
+    won = (attempts.filter("success")
+           .select("digest_id", "provider", "content", "image_prompt"))
+    result = digests.select("digest_id").join(won, "digest_id", "left")
     return result.select("digest_id", F.col("provider").isNotNull().alias("ok"), "provider",
                          "content", "image_prompt")
 
