@@ -40,10 +40,15 @@ def test_appended_rows_are_new_fresh_and_valid(spark, sf001, batch_run):
     assert all(r.status is None and r.title is not None and r.text is not None for r in rows)
     new_links = {r.url for r in extract.unseen_links_job(spark, sf001).collect()}
     assert set(urls) <= new_links
-    pages = {r.page_id: r.fetched_at for r in tables.pages(spark, sf001).collect()}
-    fresh_pub = [r for r in rows if r.pub_date.date() == pages[r.page_id].date()]
-    # Every page is fresh by its day, except regional pages kept for a same-day change.
-    assert len(fresh_pub) >= 0.9 * len(rows)
+    pages = {r.page_id: r for r in tables.pages(spark, sf001).collect()}
+    kept = {r.page_id: r.kept_time for r in extract.keep_fresh_job(spark, sf001).collect()}
+    for r in rows:
+        page = pages[r.page_id]
+        if page.source == "regio":
+            # Published or modified on the fetch day; stored time is the later one.
+            assert r.pub_date == kept[r.page_id]
+        else:
+            assert r.pub_date.date() == page.fetched_at.date()
 
 
 def test_valid_plus_rejects_cover_every_candidate(spark, sf001, batch_run):
@@ -99,3 +104,18 @@ def test_stream_over_split_pages_with_restart_equals_batch(spark, sf001, batch_r
     assert _rows(got.select(*COLS)) == _rows(out.appended.select(*COLS))
     # Running again over the same files changes nothing.
     assert _rows(run().select("id", *COLS)) == _rows(got.select("id", *COLS))
+
+
+def test_odd_tables_keep_ingestion_invariants(spark, data_dir):
+    odd = f"{data_dir}/odd"
+    store = tempfile.mkdtemp(prefix="store-odd-") + "/articles"
+    out = ingest.ingest_articles(spark, tables.pages(spark, odd), tables.articles(spark, odd),
+                                 tables.runs(spark, odd), store)
+    rows = out.appended.collect()
+    urls = [r.url for r in rows]
+    ids = [r.new_id for r in rows]
+    assert len(set(urls)) == len(urls) and len(set(ids)) == len(ids)
+    top = tables.articles(spark, odd).agg(F.max("id")).first()[0] or 0
+    assert all(i > top for i in ids)
+    stored = {r.url for r in tables.articles(spark, odd).select("url").collect()}
+    assert not set(urls) & stored

@@ -107,3 +107,16 @@ def test_stream_with_restart_publishes_each_digest_once(spark, sf001):
     posted_picks = {r.id for r in digest.drop_blocked_urls(
         spark.read.schema(publish.SELECTION_SCHEMA).parquet(f"{work}/out/selection/*")).collect() if r.digest_id in set(ids)}
     assert logged == posted_picks
+
+
+def test_odd_tables_publish_each_digest_once(spark, data_dir):
+    odd = f"{data_dir}/odd"
+    out = tempfile.mkdtemp(prefix="publish-odd-")
+    res = publish.publish_digests(spark, *_inputs(spark, odd), out)
+    ids = [p.digest_id for p in res.posts.collect()]
+    assert len(ids) == len(set(ids))
+    posted = set(ids)
+    expected = {r.id for r in digest.drop_blocked_urls(res.selections).collect()
+                if r.digest_id in posted}
+    logged = {r.id for r in publish.consumption_log(spark, f"{out}/consumed").collect()}
+    assert logged == expected
