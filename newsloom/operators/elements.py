@@ -179,26 +179,36 @@ _NODE_FIELDS = [
 def _flatten_batches(batches: Iterator[pa.RecordBatch], text_tags: frozenset[str],
                      keep: tuple[str, ...], max_rows: int = 50_000
                      ) -> Iterator[pa.RecordBatch]:
+    """Node rows of each input batch, emitted every ``max_rows`` rows.
+
+    Rows are flushed as soon as ``max_rows`` have accumulated, so a task holds
+    at most about that many node rows (plus one page's) in Python at a time,
+    however many or however large the pages of its input batch are.
+    """
+    names = ["page_id"] + [n for n, _ in _NODE_FIELDS] + list(keep)
     for batch in batches:
         urls = batch.column("url").to_pylist()
         htmls = batch.column("html").to_pylist()
         src: list[int] = []
         cols: list[list] = [[] for _ in _NODE_FIELDS]
+
+        def flush() -> pa.RecordBatch:
+            take = pa.array(src, type=pa.int64())
+            arrays = [batch.column("page_id").take(take)]
+            arrays += [pa.array(c, type=t) for c, (_, t) in zip(cols, _NODE_FIELDS)]
+            arrays += [batch.column(k).take(take) for k in keep]
+            return pa.RecordBatch.from_arrays(arrays, names=names)
+
         for i, (url, html) in enumerate(zip(urls, htmls)):
             for r in flatten_html(html, url, text_tags):
                 src.append(i)
                 for j in range(9):
                     cols[j].append(r[j])
-        if not src:
-            continue
-        take = pa.array(src, type=pa.int64())
-        arrays = [batch.column("page_id").take(take)]
-        arrays += [pa.array(c, type=t) for c, (_, t) in zip(cols, _NODE_FIELDS)]
-        arrays += [batch.column(k).take(take) for k in keep]
-        names = ["page_id"] + [n for n, _ in _NODE_FIELDS] + list(keep)
-        out = pa.RecordBatch.from_arrays(arrays, names=names)
-        for off in range(0, out.num_rows, max_rows):
-            yield out.slice(off, max_rows)
+            if len(src) >= max_rows:
+                yield flush()
+                src, cols = [], [[] for _ in _NODE_FIELDS]
+        if src:
+            yield flush()
 
 
 def page_elements(pages: DataFrame, text_tags: frozenset[str] = DEFAULT_TEXT_TAGS,

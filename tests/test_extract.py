@@ -226,3 +226,21 @@ def test_rejected_fetches_have_reasons(spark):
     got = sorted((r.page_id, r.accepted, r.reason)
                  for r in extract.read_crawl_pages(df).collect())
     assert got == [(1, False, "status_404"), (2, False, "no_html"), (3, True, None)]
+
+
+def test_flattening_in_small_flushes_gives_the_same_rows():
+    import pyarrow as pa
+
+    from newsloom.operators.elements import _flatten_batches
+
+    # Made-up pages for the test.
+    pages = pa.RecordBatch.from_pydict({
+        "page_id": pa.array([1, 2, 3], pa.int64()),
+        "url": ["https://a.example/x", "https://a.example/y", None],
+        "html": ["<p>een <b>twee</b></p><a href='/z'>drie</a>", None,
+                 "<div><p>vier<p>vijf</div>"]})
+    tags = frozenset(("p", "a", "div", "b"))
+    whole = pa.Table.from_batches(list(_flatten_batches(iter([pages]), tags, ())))
+    small = pa.Table.from_batches(list(_flatten_batches(iter([pages]), tags, (), max_rows=2)))
+    assert small.num_rows == whole.num_rows > 0
+    assert small.to_pylist() == whole.to_pylist()
