@@ -2,11 +2,12 @@
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from newsloom.operators import extract
-from newsloom.operators.elements import flatten_html
+from newsloom.operators.elements import _flatten_batches, flatten_html
 
 FETCH = dt.datetime(2024, 1, 15, 12, 0, 0)
 PAGE_SCHEMA = ("page_id bigint, url string, html string, source string, kind string, "
@@ -229,10 +230,6 @@ def test_rejected_fetches_have_reasons(spark):
 
 
 def test_flattening_in_small_flushes_gives_the_same_rows():
-    import pyarrow as pa
-
-    from newsloom.operators.elements import _flatten_batches
-
     # Made-up pages for the test.
     pages = pa.RecordBatch.from_pydict({
         "page_id": pa.array([1, 2, 3], pa.int64()),
