@@ -67,8 +67,10 @@ def trend_summaries(trends: DataFrame, articles: DataFrame, runs: DataFrame,
     a = (articles.filter(F.col("summary").isNotNull())
          .select(F.col("run_id").alias("trend_id"), F.col("id").alias("article_id"),
                  "summary"))
-    return (t.select(F.col("id").alias("trend_id"), "run_id", "trend_text")
-            .join(a, "trend_id")
+    # The (usually small) trend side is broadcast after a size check, so the
+    # article side, whose run ids are skewed, is streamed rather than shuffled.
+    return (lookup_join(a, t.select(F.col("id").alias("trend_id"), "run_id", "trend_text"),
+                        "trend_id")
             .select("trend_id", "run_id", "trend_text", "article_id", "summary"))
 
 
@@ -83,8 +85,9 @@ def trending_articles(trends: DataFrame, articles: DataFrame,
     t = trends.select(F.col("id").alias("trend_id"), "run_id", "trend_text")
     a = (articles.filter(F.col("text").isNotNull())
          .select(F.col("id").alias("article_id"), "run_id", "text"))
-    joined = t.join(a, "run_id").select("trend_id", "article_id", "run_id", "trend_text",
-                                        "text")
+    # Trends are broadcast after a size check; articles of a busy run stay put.
+    joined = lookup_join(a, t, "run_id").select("trend_id", "article_id", "run_id",
+                                                "trend_text", "text")
     return joined.filter(predicate) if predicate is not None else joined
 
 
