@@ -1,4 +1,7 @@
-"""Table changes: marking, updates, deletions and appends."""
+"""Table changes: marking, updates, deletions and appends.
+
+The small rows built here are made up for the tests.
+"""
 
 import datetime as dt
 

@@ -1,4 +1,7 @@
-"""Digest grouping, assembly, failover, titles and record files on small rows."""
+"""Digest grouping, assembly, failover, titles and record files on small rows.
+
+The rows built here, including the broken service replies, are made up for the tests.
+"""
 
 import datetime as dt
 

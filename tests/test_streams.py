@@ -1,4 +1,7 @@
-"""Streams over split inputs, with restarts, equal their batch counterparts."""
+"""Streams over split inputs, with restarts, equal their batch counterparts.
+
+The late-row articles built here are made up for the test.
+"""
 
 import os
 import tempfile
