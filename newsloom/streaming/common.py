@@ -44,13 +44,33 @@ def table_stream(spark: SparkSession, path: str, name: str,
     return reader.parquet(stream_glob(path))
 
 
+PROGRESS_SCHEMA = ("query string, run_id string, batch_id long, timestamp string, "
+                   "input_rows long, rows_per_second double, duration_ms long, "
+                   "watermark string")
+
+
 def run_available(writer: DataStreamWriter, checkpoint: str, name: str) -> None:
-    """Process all available input in micro-batches, then stop; errors are raised."""
+    """Process all available input in micro-batches, then stop; errors are raised.
+
+    The run's micro-batch progress (one row per batch: input rows, rate,
+    duration, watermark) is written next to the checkpoint, under
+    ``progress/run_id=<id>``, for monitoring.
+    """
     query = (writer.queryName(name).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stream {name} failed: {query.exception()}")
+    rows = [(name, str(p.get("runId")), p.get("batchId"), p.get("timestamp"),
+             p.get("numInputRows"), p.get("processedRowsPerSecond"),
+             (p.get("durationMs") or {}).get("triggerExecution"),
+             (p.get("eventTime") or {}).get("watermark"))
+            for p in query.recentProgress]
+    if rows:
+        spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+        base = checkpoint.rstrip("/").rsplit("/", 1)[0]
+        spark.createDataFrame(rows, PROGRESS_SCHEMA).write.mode("append").json(
+            f"{base}/progress/run_id={rows[0][1]}")
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:

@@ -131,3 +131,15 @@ def test_new_links_any_split_with_pending(spark, sf001):
     # Every link is emitted exactly once over all batches.
     emitted = spark.read.parquet(f"{out}/emitted")
     assert emitted.count() == emitted.select("url").distinct().count() == exp.count()
+
+
+def test_stream_runs_write_their_progress(spark, sf001):
+    work = tempfile.mkdtemp(prefix="progress-")
+    src = pq.read_table(os.path.join(sf001, "run_events.parquet"))
+    _deliver(f"{work}/in", _split(src, 3), 0)
+    run_ledger.run_ledger_stream(spark, f"{work}/in", f"{work}/out", files_per_trigger=1)
+    progress = spark.read.schema("query string, batch_id long, input_rows long, "
+                                 "run_id string").json(f"{work}/out/progress").collect()
+    assert {p.query for p in progress} == {"run_ledger"}
+    assert sum(p.input_rows for p in progress) == src.num_rows
+    assert sorted(p.batch_id for p in progress)[:3] == [0, 1, 2]
