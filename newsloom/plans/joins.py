@@ -82,3 +82,19 @@ def pairs_across_groups(edges: DataFrame, members: DataFrame, group: str, ident:
     return (left.select("ga", "gb", "_i", "_j", "a")
             .join(right.select("ga", "gb", "_i", "_j", "b"), ["ga", "gb", "_i", "_j"])
             .select("ga", "gb", "a", "b"))
+
+
+def anti_join_history(rows: DataFrame, history: DataFrame, key: str,
+                      max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``rows`` whose ``key`` does not occur in ``history`` (a large, growing table).
+
+    When the distinct keys of ``rows`` are proven few, they are broadcast to
+    pick the matching history keys in one scan of ``history`` without
+    shuffling it; ``rows`` are then anti-joined against those few hits.
+    Otherwise this is a plain shuffle anti join.
+    """
+    keys = rows.select(key).distinct()
+    if fits_broadcast(keys, max_rows):
+        hits = history.select(key).join(F.broadcast(keys), key, "left_semi").distinct()
+        return rows.join(hits, key, "left_anti")
+    return rows.join(history.select(key), key, "left_anti")

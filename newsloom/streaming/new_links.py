@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from newsloom.operators.extract import (dedup_links, discover_links, ok_pages, site_elements,
                                         unseen_links)
+from newsloom.plans.joins import anti_join_history
 from newsloom.session import scratch_path
 from newsloom.sources import tables
 from newsloom.streaming.common import (BATCH_COL, batch_writer, read_batches, run_available,
@@ -63,8 +64,8 @@ def new_links_batch(spark: SparkSession, pages: DataFrame, batch_id: int, out_di
     before = F.col(BATCH_COL) < F.lit(batch_id)
     seen_now = read_batches(spark, f"{out_dir}/seen", LINK_SCHEMA)
     earlier = seen_now.filter(before).select("url")
-    emitted = (seen_now.filter(F.col(BATCH_COL) == batch_id).drop(BATCH_COL)
-               .join(earlier, "url", "left_anti"))
+    emitted = anti_join_history(seen_now.filter(F.col(BATCH_COL) == batch_id)
+                                .drop(BATCH_COL), earlier, "url")
     write_batch(emitted, f"{out_dir}/emitted", batch_id)
 
     fetched_all = read_batches(spark, f"{out_dir}/fetched", URL_SCHEMA).select("url")
@@ -72,8 +73,8 @@ def new_links_batch(spark: SparkSession, pages: DataFrame, batch_id: int, out_di
     last = pending_snaps.agg(F.max(BATCH_COL).alias("_last"))
     previous = (pending_snaps.join(last, F.col(BATCH_COL) == F.col("_last"))
                 .select("url", "page_id", "pos"))
-    pending = (previous.unionByName(emitted.select("url", "page_id", "pos"))
-               .join(fetched_all, "url", "left_anti"))
+    pending = anti_join_history(previous.unionByName(emitted.select("url", "page_id", "pos")),
+                                fetched_all, "url")
     write_batch(dedup_links(pending).select("url", "page_id", "pos"), f"{out_dir}/pending",
                 batch_id)
 
