@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.llm.tables import documents, id_and_text, tokenizer_path
+from newsloom.llm.tables import documents, id_and_text, slices, tokenizer_path
 from newsloom.llm.word_bpe import ChunkCache, WordBpe, load
 
 SLICE_BYTES = 8_000_000
@@ -158,7 +158,7 @@ def encode(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "
     id_type = narrow.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = batch.column("text").cast(pa.binary()).to_pylist()
             ids = encode_texts(path, texts)
             columns = {"doc_id": batch.column("doc_id"),

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.llm.hot_keys import join_groups
-from newsloom.llm.tables import documents, id_and_text
+from newsloom.llm.tables import documents, id_and_text, slices
 from newsloom.operators.similarity import connected_components
 from newsloom.session import checkpoint_root
 from newsloom.sources.store import snapshot
@@ -61,7 +61,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_col: st
     id_type = narrow.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = batch.column("text").cast(pa.binary())
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"),

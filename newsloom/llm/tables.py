@@ -8,11 +8,16 @@ ones called like an operator's own output, never clash.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+SLICE_BYTES = 4_000_000
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -37,3 +42,20 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 def tokenizer_path() -> str:
     """The default vocabulary file, in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
+def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
+           at_most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Arrow batches cut so that ``column`` holds about ``at_most`` bytes, one row at least.
+
+    Python objects take many times the room of the text they are made from.
+    """
+    for batch in batches:
+        lengths = pc.binary_length(batch.column(column)).fill_null(0)
+        upto = np.cumsum(lengths.to_numpy(zero_copy_only=False).astype(np.int64))
+        start = 0
+        while start < batch.num_rows:
+            before = upto[start - 1] if start else 0
+            stop = max(int(np.searchsorted(upto, before + at_most, side="right")), start + 1)
+            yield batch.slice(start, stop - start)
+            start = stop

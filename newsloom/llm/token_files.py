@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsloom.llm.simple8b import pack, unpack
-from newsloom.llm.tables import documents, id_and_text, tokenizer_path
+from newsloom.llm.tables import documents, id_and_text, slices, tokenizer_path
 from newsloom.llm.word_bpe import ChunkCache, WordBpe, load
 from newsloom.session import scratch_path
 
@@ -83,7 +83,7 @@ def write_token_files(docs: DataFrame, path: str, to: str, end_id: int = END_ID,
                 "ids": pa.array([pack(np.frombuffer(b"".join(held_ids), "<u4"))], pa.binary())})
 
         size = 0
-        for batch in batches:
+        for batch in slices(batches):
             doc_type = batch.schema.field("doc_id").type
             texts = batch.column("text").cast(pa.binary()).to_pylist()
             for doc, ids in zip(batch.column("doc_id").to_pylist(), encode_texts(path, texts),

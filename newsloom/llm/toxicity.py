@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.llm.tables import documents, id_and_text, table, text_of
+from newsloom.llm.tables import documents, id_and_text, slices, table, text_of
 from newsloom.llm.word_bpe import ChunkCache
 from newsloom.sources.store import snapshot
 
@@ -93,7 +93,7 @@ def feature_rows(docs: DataFrame, model: Model, keep: tuple[str, ...]) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         savings = Savings(model)
-        for batch in batches:
+        for batch in slices(batches):
             found = [savings.features(t.as_py()) for t in batch.column("text")]
             yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in keep} | {
                 name: pa.array((f[i] for f in found), pa.float64()) for i, name in enumerate(FEATURES)})

@@ -103,7 +103,7 @@ class ChunkCache(dict):
     When full it starts afresh; results never depend on what it holds.
     """
 
-    def __init__(self, limit: int = 1_000_000):
+    def __init__(self, limit: int = 600_000):
         super().__init__()
         self.limit = limit
 
