@@ -23,10 +23,12 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.llm.tables import documents, text_of
+from newsloom.llm.tables import documents, slices, text_of
 
 WINDOW_WORDS = 20
 FACTOR = 0x9E3779B97F4A7C15
+HASH_BYTES = 7
+BATCH_BYTES = 12_000_000
 NO_ID = -(1 << 63)
 
 
@@ -36,25 +38,176 @@ def rolling_hashes(words: np.ndarray, n: int) -> np.ndarray:
     part, size, factor = words, 1, FACTOR
     while True:
         if n & size:
-            whole = part if whole is None else \
-                whole[:len(whole) - size] * np.uint64(factor) + part[length:]
+            if whole is None:
+                whole = part
+            else:
+                ends = len(words) - length - size + 1
+                whole = whole[:ends] * np.uint64(factor) + part[length:length + ends]
             length += size
         if size * 2 > n:
             return whole
-        part = part[:len(part) - size] * np.uint64(factor) + part[size:]
+        part = part[:-size] * np.uint64(factor) + part[size:]
         size, factor = size * 2, factor * factor % (1 << 64)
 
 
-def planes(values: np.ndarray, width: int) -> bytes:
-    """The lowest ``width`` bytes of unsigned integers, byte by significance.
+def pack(values: np.ndarray, width: int) -> bytes:
+    """The lowest ``width`` bytes of 64-bit integers, grouped by significance.
 
-    Small numbers leave whole planes of zeros, which the shuffle compresses away.
+    Small numbers leave runs of zeros, which the shuffle compresses away.
     """
-    size = values.dtype.itemsize
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, size)[:, :width].T).tobytes()
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
 
 
-def from_planes(packed: bytes, width: int) -> np.ndarray:
+def unpack(packed: bytes, width: int) -> np.ndarray:
     out = np.zeros((len(packed) // width, 8), np.uint8)
     out[:, :width] = np.frombuffer(packed, np.uint8).reshape(width, -1).T
-    return out.view("<u8").ravel()
+    return out.view("<i8").ravel()
+
+
+def repeats_in_order(hashes: np.ndarray) -> np.ndarray:
+    """For windows in corpus order, whether the same hash came before."""
+    order = np.argsort(hashes, kind="stable")
+    again = np.zeros(len(hashes), bool)
+    again[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
+    return again
+
+
+def numbered(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id, place, text``: the id as given, and as a number that puts nulls first.
+
+    ``version`` tells rows apart that share an id but not a text.
+    """
+    text = text_of(docs, text_col)
+    return docs.select(docs[id_col].alias("doc_id"),
+                       F.coalesce(docs[id_col].cast("long"), F.lit(NO_ID)).alias("place"),
+                       F.xxhash64(text).alias("version"), text.alias("text"))
+
+
+def window_rows(texts: DataFrame, n: int, buckets: int) -> DataFrame:
+    """One packed row for each batch of documents and bucket of windows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, at_most=BATCH_BYTES):
+            keys = np.array([batch.column(c).to_numpy() for c in ("place", "version")])
+            order = np.lexsort(keys[::-1])
+            same = (np.diff(keys[:, order], axis=1) == 0).all(axis=0)
+            order = order[np.append(True, ~same)]  # a repeated row shares its twin's answer
+            split = [batch.column("text")[i].as_py().encode().split() for i in order.tolist()]
+            lengths = np.array([len(w) for w in split])
+            words = np.fromiter((xxhash.xxh64_intdigest(w) for ws in split for w in ws),
+                                np.uint64, lengths.sum())
+            del split
+            if len(words) < n:
+                continue
+            hashes = rolling_hashes(words, n)
+            begins = np.cumsum(lengths) - lengths
+            doc = np.repeat(np.arange(len(lengths)), lengths)[:len(hashes)]
+            start = np.arange(len(hashes)) - begins[doc]
+            inside = start + n <= lengths[doc]
+            hashes, doc, start = hashes[inside], doc[inside], start[inside]
+            again = repeats_in_order(hashes)
+            bucket = (hashes >> np.uint64(32)) % np.uint64(buckets)
+            for b in range(buckets):
+                mine = np.flatnonzero(bucket == b)
+                if len(mine):
+                    owners, first = np.unique(doc[mine], return_index=True)
+                    steps = np.diff(start[mine], prepend=0)
+                    steps[first] = start[mine][first]
+                    yield pa.RecordBatch.from_pydict({
+                        "bucket": pa.array([b], pa.int32()),
+                        "places": pa.array([keys[0, order[owners]]], pa.list_(pa.int64())),
+                        "versions": pa.array([keys[1, order[owners]]], pa.list_(pa.int64())),
+                        "firsts": pa.array([first.astype(np.int32)], pa.list_(pa.int32())),
+                        "steps": pa.array([pack(steps, 4)], pa.binary()),
+                        "again": pa.array([np.packbits(again[mine]).tobytes()], pa.binary()),
+                        "hashes": pa.array([pack(hashes[mine][~again[mine]], HASH_BYTES)], pa.binary())})
+
+    return texts.mapInArrow(run, "bucket int, places array<long>, versions array<long>, "
+                                 "firsts array<int>, steps binary, again binary, hashes binary")
+
+
+def settle_bucket(rows: pa.Table) -> pa.Table:
+    """``place, version, starts`` of the repeated windows of one bucket."""
+    places, versions, starts, again, hashes = [], [], [], [], []
+    for row in rows.to_pylist():
+        steps = unpack(row["steps"], 4)
+        first = np.array(row["firsts"])
+        counts = np.diff(first, append=len(steps))
+        run = np.cumsum(steps)
+        starts.append(run - np.repeat(run[first] - steps[first], counts))
+        places.append(np.repeat(np.array(row["places"]), counts))
+        versions.append(np.repeat(np.array(row["versions"]), counts))
+        repeated = np.unpackbits(np.frombuffer(row["again"], np.uint8), count=len(steps)).astype(bool)
+        again.append(repeated)
+        each = np.zeros(len(steps), np.int64)
+        each[~repeated] = unpack(row["hashes"], HASH_BYTES)
+        hashes.append(each)
+    place, version, start, repeated, hashed = map(
+        np.concatenate, (places, versions, starts, again, hashes))
+    asked = np.flatnonzero(~repeated)
+    order = asked[np.lexsort((start[asked], version[asked], place[asked], hashed[asked]))]
+    new = np.append(True, np.diff(hashed[order]) != 0)
+    origin = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    twin = (place[order] == place[origin]) & (version[order] == version[origin]) & \
+        (start[order] == start[origin])
+    repeated[order[~twin]] = True
+    found = np.flatnonzero(repeated)
+    found = found[np.lexsort((start[found], version[found], place[found]))]
+    owner = np.array([place[found], version[found]])
+    cuts = np.flatnonzero(np.append(True, (np.diff(owner, axis=1) != 0).any(axis=0))) \
+        if len(found) else found
+    packed = [pack(part, 4) for part in np.split(start[found], cuts[1:])] if len(found) else []
+    return pa.table({"place": pa.array(owner[0][cuts], pa.int64()),
+                     "version": pa.array(owner[1][cuts], pa.int64()),
+                     "starts": pa.array(packed, pa.binary())})
+
+
+def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, id_col: str = "doc_id",
+                   text_col: str = "text") -> DataFrame:
+    """``doc_id, n_words, n_removed, kept`` of every row; ``kept`` joins the words left by spaces.
+
+    Words are runs without ASCII white space. Null ids come before all others.
+    A row that repeats both id and text is the same document, not a copy; a
+    row that repeats the id alone is another document. Null, empty and short
+    texts lose nothing.
+    """
+    texts = numbered(docs, id_col, text_col)
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    repeats = (window_rows(texts, window_words, buckets).groupBy("bucket")
+               .applyInArrow(settle_bucket, "place long, version long, starts binary")
+               .groupBy("place", "version").agg(F.collect_list("starts").alias("starts")))
+    joined = texts.join(repeats, ["place", "version"], "left").select("doc_id", "text", "starts")
+    id_type = joined.schema["doc_id"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            counts, removed, kept = [], [], []
+            for text, parts in zip(batch.column("text"), batch.column("starts"), strict=True):
+                words = text.as_py().encode().split()
+                covered = np.zeros(len(words) + 1, np.int64)
+                for part in parts.as_py() or ():
+                    starts = unpack(part, 4)
+                    covered[starts] += 1
+                    covered[starts + window_words] -= 1
+                stay = np.cumsum(covered)[:-1] == 0
+                counts.append(len(words))
+                removed.append(len(words) - int(stay.sum()))
+                kept.append(b" ".join(words if stay.all() else
+                                      [words[i] for i in np.flatnonzero(stay).tolist()]))
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column("doc_id"), "n_words": pa.array(counts, pa.int64()),
+                "n_removed": pa.array(removed, pa.int64()),
+                "kept": pa.array(kept, pa.binary()).cast(pa.string())})
+
+    return joined.mapInArrow(run, f"doc_id {id_type}, n_words long, n_removed long, kept string")
+
+
+def digest(text: bytes) -> str:
+    return hashlib.sha256(text).hexdigest()
+
+
+def repeated_words_job(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document repeat earlier passages, with a digest of the rest."""
+    return remove_repeats(documents(spark, root)).select(
+        "doc_id", "n_words", "n_removed",
+        F.sha2(F.encode("kept", "UTF-8"), 256).alias("kept_sha256"))
