@@ -14,7 +14,6 @@ each, in as many buckets as the session has shuffle partitions.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -126,8 +125,8 @@ def window_rows(texts: DataFrame, n: int, buckets: int) -> DataFrame:
                                  "firsts array<int>, steps binary, again binary, hashes binary")
 
 
-def settle_bucket(rows: pa.Table) -> pa.Table:
-    """``place, version, starts`` of the repeated windows of one bucket."""
+def settle_bucket(rows: pa.Table, groups: int) -> pa.Table:
+    """The repeated windows of one bucket, one packed row for each group of documents."""
     places, versions, starts, again, hashes = [], [], [], [], []
     for row in rows.to_pylist():
         steps = unpack(row["steps"], 4)
@@ -152,14 +151,27 @@ def settle_bucket(rows: pa.Table) -> pa.Table:
         (start[order] == start[origin])
     repeated[order[~twin]] = True
     found = np.flatnonzero(repeated)
-    found = found[np.lexsort((start[found], version[found], place[found]))]
-    owner = np.array([place[found], version[found]])
-    cuts = np.flatnonzero(np.append(True, (np.diff(owner, axis=1) != 0).any(axis=0))) \
-        if len(found) else found
-    packed = [pack(part, 4) for part in np.split(start[found], cuts[1:])] if len(found) else []
-    return pa.table({"place": pa.array(owner[0][cuts], pa.int64()),
-                     "version": pa.array(owner[1][cuts], pa.int64()),
-                     "starts": pa.array(packed, pa.binary())})
+    group = (place[found] ^ version[found]) % groups
+    order = np.argsort(group, kind="stable")
+    found, group = found[order], group[order]
+    cuts = np.flatnonzero(np.append(True, np.diff(group) != 0)) if len(found) else found
+    parts = np.split(found, cuts[1:]) if len(found) else []
+    return pa.table({"documents": pa.array(group[cuts], pa.int64()),
+                     "places": pa.array([pack(place[i], 8) for i in parts], pa.binary()),
+                     "versions": pa.array([pack(version[i], 8) for i in parts], pa.binary()),
+                     "starts": pa.array([pack(start[i], 4) for i in parts], pa.binary())})
+
+
+def gather_documents(rows: pa.Table) -> pa.Table:
+    """``place, version, starts`` of every document of one group, from all buckets."""
+    place, version, start = (
+        np.concatenate([unpack(p, width) for p in rows.column(c).to_pylist()])
+        for c, width in (("places", 8), ("versions", 8), ("starts", 4)))
+    order = np.lexsort((start, version, place))
+    place, version, start = place[order], version[order], start[order]
+    cuts = np.flatnonzero(np.append(True, (np.diff(place) != 0) | (np.diff(version) != 0)))
+    return pa.table({"place": pa.array(place[cuts]), "version": pa.array(version[cuts]),
+                     "starts": pa.array([pack(p, 4) for p in np.split(start, cuts[1:])], pa.binary())})
 
 
 def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, id_col: str = "doc_id",
@@ -173,20 +185,25 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, id_col: st
     """
     texts = numbered(docs, id_col, text_col)
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def settle(rows: pa.Table) -> pa.Table:
+        return settle_bucket(rows, buckets)
+
     repeats = (window_rows(texts, window_words, buckets).groupBy("bucket")
-               .applyInArrow(settle_bucket, "place long, version long, starts binary")
-               .groupBy("place", "version").agg(F.collect_list("starts").alias("starts")))
+               .applyInArrow(settle, "documents long, places binary, versions binary, starts binary")
+               .groupBy("documents")
+               .applyInArrow(gather_documents, "place long, version long, starts binary"))
     joined = texts.join(repeats, ["place", "version"], "left").select("doc_id", "text", "starts")
     id_type = joined.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             counts, removed, kept = [], [], []
-            for text, parts in zip(batch.column("text"), batch.column("starts"), strict=True):
+            for text, repeated in zip(batch.column("text"), batch.column("starts"), strict=True):
                 words = text.as_py().encode().split()
                 covered = np.zeros(len(words) + 1, np.int64)
-                for part in parts.as_py() or ():
-                    starts = unpack(part, 4)
+                if repeated.is_valid:
+                    starts = unpack(repeated.as_py(), 4)
                     covered[starts] += 1
                     covered[starts + window_words] -= 1
                 stay = np.cumsum(covered)[:-1] == 0
@@ -202,10 +219,6 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, id_col: st
     return joined.mapInArrow(run, f"doc_id {id_type}, n_words long, n_removed long, kept string")
 
 
-def digest(text: bytes) -> str:
-    return hashlib.sha256(text).hexdigest()
-
-
 def repeated_words_job(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document repeat earlier passages, with a digest of the rest."""
     return remove_repeats(documents(spark, root)).select(
