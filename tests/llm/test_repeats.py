@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from newsloom.llm import repeated_words
+from newsloom.llm import repeated_bytes, repeated_words
 
 WORDS = ["ka", "lo", "mi", "Nu", "ré"]
 
@@ -55,3 +56,34 @@ def test_repeated_rows_are_one_document(spark):
 
 def test_no_documents(spark):
     assert repeated_words.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+    assert repeated_bytes.remove_copies(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def plain_copies(texts, length):
+    encoded = [(t or "").encode() for t in texts]
+    places = {}
+    for d, text in enumerate(encoded):
+        for i in range(len(text) - length + 1):
+            places.setdefault(text[i:i + length], []).append((d, i))
+    gone = [bytearray(len(t)) for t in encoded]
+    for found in places.values():
+        for d, i in found if len(found) > 1 else ():
+            gone[d][i:i + length] = b"\1" * length
+    return [(len(t), sum(g), bytes(g).replace(b"\0", b" ").decode().split().__len__(),
+             bytes(b for b, x in zip(t, g, strict=True) if not x)) for t, g in zip(encoded, gone, strict=True)]
+
+
+@pytest.mark.parametrize("length", [40, 90])
+def test_repeated_bytes(spark, rows_of, length):
+    texts = made_up_texts(length) + ["é" * 200, "ab" * 300, "Xb" + "ab" * 200]
+    got = sorted(repeated_bytes.remove_copies(spark, rows_of(texts), length).collect())
+    assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got] == plain_copies(texts, length)
+
+
+def test_suffixes_and_common_prefixes():
+    rng = random.Random(6)
+    for _ in range(30):
+        text = bytes(rng.choice(b"ab\0") for _ in range(rng.randrange(1, 120)))
+        order = repeated_bytes.sorted_suffixes(np.frombuffer(text, np.uint8), len(text))
+        suffixes = [text[i:] for i in order.tolist()]
+        assert [s.rstrip(b"\0") for s in suffixes] == sorted(s.rstrip(b"\0") for s in suffixes)
