@@ -148,16 +148,21 @@ def sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
 
 
 def common_prefixes(text: bytes, order: np.ndarray, depth: int) -> np.ndarray:
-    """Bytes that each suffix in ``order`` shares with the one before it, up to ``depth``."""
+    """Bytes that each suffix in ``order`` shares with the one before it, up to ``depth``.
+
+    Suffixes are taken in text order: each shares at least what the one before
+    it did, less one byte. Most that share more at all share ``depth`` bytes.
+    """
     before = np.full(len(order), -1, np.int64)
     before[order[1:]] = order[:-1]
-    shared, n = [], len(text)
-    h = 0
+    shared, h = [], 0
     for i, j in enumerate(before.tolist()):
         if j < 0:
             h = 0
+        elif text[i + h:i + depth] == text[j + h:j + depth] and max(i, j) + depth <= len(text):
+            h = depth
         else:
-            most = min(depth, n - i, n - j)
+            most = len(text) - max(i, j)
             while h < most and text[i + h] == text[j + h]:
                 h += 1
         shared.append(h)
@@ -229,7 +234,7 @@ def remove_copies(spark: SparkSession, docs: DataFrame, length: int = LENGTH, id
     partial = partial_copies(found, texts, length)
     marked = (whole.select("anchor", "content", F.lit(None).cast("binary").alias("flags"))
               .unionByName(partial.join(whole, ["anchor", "content"], "left_anti")))
-    spans = (found.join(marked, ["anchor", "content"]).distinct().groupBy(*KEY)
+    spans = (found.join(marked, ["anchor", "content"]).groupBy(*KEY)
              .agg(F.collect_list(F.struct("first", "strings", "flags")).alias("spans")))
     joined = texts.join(spans, list(KEY), "left").select("doc_id", "text", "spans")
     id_type = joined.schema["doc_id"].dataType.simpleString()
