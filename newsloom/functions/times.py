@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 LOCAL_ZONE = "Europe/Amsterdam"
 
 # Whole-second ISO time followed by 'Z', '+HH:MM' or '+HHMM' (either sign).
-ISO_WITH_OFFSET = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})(Z|[+-]\d{2}:?\d{2})$"
+ISO_WITH_OFFSET = (r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2}:[0-9]{2})"
+                   r"(Z|[+-](?:[01][0-9]|2[0-3]):?[0-5][0-9])\z")
 
 # Dutch weekday names, Monday first, and month names, January first.
 DUTCH_WEEKDAYS = ["maandag", "dinsdag", "woensdag", "donderdag", "vrijdag", "zaterdag",

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import host_of, norm_title
-from newsloom.plans.joins import lookup_join
 from newsloom.sources import tables
 
 
@@ -77,7 +76,7 @@ def source_publication_lag(articles: DataFrame, runs: DataFrame) -> DataFrame:
     """Per collect action and run day: how long after publication articles were collected."""
     a = articles.filter(F.col("pub_date").isNotNull()).select("run_id", "pub_date")
     r = runs.select(F.col("id").alias("run_id"), "action", "start_datetime")
-    joined = lookup_join(a, r, "run_id")
+    joined = a.join(r, "run_id")
     lag_s = F.timestamp_diff("MICROSECOND", F.col("pub_date"),
                              F.col("start_datetime")) / F.lit(1_000_000.0)
     day = F.to_date("start_datetime")

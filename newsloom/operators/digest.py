@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from newsloom.functions.hashing import order_key
 from newsloom.functions.text import ustrip
 from newsloom.functions.times import dutch_datetime
-from newsloom.plans.joins import lookup_join
 from newsloom.session import scratch_path
 from newsloom.sources import tables
 from newsloom.sources.store import snapshot, write_once
@@ -171,7 +170,7 @@ def provider_ranks(assembled: DataFrame, providers: DataFrame, seed: int = DEFAU
     handful of rows and is joined by broadcast.
     """
     prov = providers.select("provider", "tier")
-    pairs = lookup_join(assembled, prov, "provider")
+    pairs = assembled.join(prov, "provider")
     if fixed_order:
         pos = F.array_position(F.array(*[F.lit(p) for p in fixed_order]), F.col("provider"))
         key = F.struct(F.when(pos > 0, pos).otherwise(F.lit(len(fixed_order) + 1)),
@@ -281,7 +280,7 @@ def failover_depth_job(spark: SparkSession, root: str, seed: int = DEFAULT_SEED)
 def digest_category(digest_id: Column) -> Column:
     """Second ``-`` field of the digest id with its first letter upper-cased."""
     field = F.split_part(digest_id, F.lit("-"), F.lit(2))
-    return F.concat(F.upper(F.substring(field, 1, 1)), F.substring(field, 2, 1 << 20))
+    return F.concat(F.upper(F.substring(field, 1, 1)), F.substr(field, F.lit(2)))
 
 
 def title_digests(digest_ids: DataFrame, replies: DataFrame) -> DataFrame:
@@ -306,9 +305,10 @@ BASE64_PATTERN = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=
 
 def attach_media(digest_ids: DataFrame, images: DataFrame, uploads: DataFrame) -> DataFrame:
     """Per digest: whether a usable image exists and the uploaded media id to feature."""
-    first = F.try_element_at(F.from_json("body", "struct<images: array<string>>")["images"],
-                             F.lit(1))
-    usable = ((F.col("http_status") == 200) & first.isNotNull()
+    whole = F.json_object_keys("body").isNotNull() & F.col("body").rlike(r"\}\s*\z")
+    image = F.try_variant_get(F.try_parse_json("body"), "$.images[0]", "variant")
+    first = F.when(F.schema_of_variant(image) == "STRING", image.cast("string"))
+    usable = ((F.col("http_status") == 200) & whole & first.isNotNull()
               & first.rlike(BASE64_PATTERN)
               & F.try_to_binary(first, F.lit("base64")).isNotNull())
     img = images.groupBy("digest_id").agg(F.max(F.coalesce(usable, F.lit(False)))
@@ -336,7 +336,7 @@ def build_posts(generated: DataFrame, providers: DataFrame, titles: DataFrame,
     """One outbox post per digest whose generation succeeded with content."""
     ok = generated.filter(F.col("ok") & (F.coalesce(F.col("content"), F.lit("")) != ""))
     authors = providers.select("provider", "author")
-    j = (lookup_join(ok, authors, "provider", "left")
+    j = (ok.join(authors, "provider", "left")
          .join(titles.select("digest_id", "title"), "digest_id", "left")
          .join(media.select("digest_id", "media_id"), "digest_id", "left"))
     author = F.when(F.col("author").isNotNull(), F.col("author")).otherwise(

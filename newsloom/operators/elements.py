@@ -15,8 +15,9 @@ Row layout, one per node in document order:
 ``tag``      lower-case tag name; NULL for a text node.
 ``attrs``    attribute map (first occurrence of a name wins; entities decoded).
 ``text``     the text of a text node (entities decoded); NULL for elements.
-``texts``    for elements whose tag is in ``text_tags``: all descendant text
-             nodes in order, so callers can join them with any separator.
+``texts``    for elements whose tag is in ``text_tags`` and all elements with an
+             ``id``: all descendant text nodes in order, so callers can join
+             them with any separator.
 ``href``     for ``<a href>``: the href resolved against the page URL.
 ``tag_ord``  1-based ordinal of an element among the page's elements of the
              same tag (for ``<a>``: among anchors that have an href), so
@@ -76,6 +77,11 @@ class _Flattener(HTMLParser):
         self.tag_counts: dict[str, int] = {}
         self.stack: list[int] = []   # indexes into rows of open elements
         self.collecting: list[int] = []  # open elements gathering texts
+        self.in_text = False  # the last event was text
+
+    def parse_marked_section(self, i, report=1):
+        """Read ``<![...`` as a comment; the tokenizer would give up on unknown ones."""
+        return self.parse_bogus_comment(i)
 
     # -- tree maintenance ---------------------------------------------------
     def _close_top(self) -> None:
@@ -108,7 +114,7 @@ class _Flattener(HTMLParser):
             except ValueError:
                 href = None
         pos = len(self.rows) + 1
-        texts = [] if tag in self.text_tags else None
+        texts = [] if tag in self.text_tags or "id" in amap else None
         ordinal = None
         if tag != "a" or "href" in amap:
             ordinal = self.tag_counts.get(tag, 0) + 1
@@ -122,7 +128,11 @@ class _Flattener(HTMLParser):
                 self.collecting.append(idx)
 
     # -- parser callbacks ---------------------------------------------------
+    def handle_comment(self, data):
+        self.in_text = False
+
     def handle_starttag(self, tag, attrs):
+        self.in_text = False
         if tag in CLOSES_P:
             self._close_through("p", INLINE_TAGS)
         if tag == "li":
@@ -130,6 +140,7 @@ class _Flattener(HTMLParser):
         self._open(tag, attrs)
 
     def handle_startendtag(self, tag, attrs):
+        self.in_text = False
         if tag in CLOSES_P:
             self._close_through("p", INLINE_TAGS)
         self._open(tag, attrs)
@@ -137,12 +148,20 @@ class _Flattener(HTMLParser):
             self._close_top()
 
     def handle_endtag(self, tag):
+        self.in_text = False
         if tag not in VOID_TAGS:
             self._close_through(tag)
 
     def handle_data(self, data):
         if not data:
             return
+        if self.in_text:
+            # The tokenizer hands over text around a lone "<" in pieces.
+            self.rows[-1][5] += data
+            for idx in self.collecting:
+                self.rows[idx][6][-1] += data
+            return
+        self.in_text = True
         pos = len(self.rows) + 1
         self.rows.append([pos, pos, len(self.stack), None, None, data, None, None, None])
         for idx in self.collecting:
@@ -161,10 +180,7 @@ def flatten_html(html: str | None, base_url: str | None = None,
     if not html:
         return []
     parser = _Flattener(base_url, text_tags)
-    try:
-        parser.feed(html)
-    except (AssertionError, ValueError):
-        pass
+    parser.feed(html)
     return parser.finish()
 
 

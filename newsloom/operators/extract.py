@@ -30,7 +30,6 @@ from newsloom.functions.text import collapse_ws, contains_any, url_path, ustrip
 from newsloom.functions.times import iso_to_local
 from newsloom.operators.channels import omroep_channel
 from newsloom.operators.elements import page_elements
-from newsloom.plans.joins import lookup_join
 from newsloom.sources import tables
 from newsloom.sources.store import snapshot
 
@@ -470,12 +469,12 @@ def omroep_bodies(els: DataFrame, source: str = "omroep") -> DataFrame:
 
 
 def scrub_regio_text(text: Column) -> Column:
-    """Cut related stories, drop capital headings with their next line, tidy blank lines."""
+    """Cut related stories, drop capital headings with their next line, leave single blank lines."""
     cut = F.regexp_replace(text, r"(?sm)^" + REGIO_RELATED_MARKER + r".*\z", "")
     no_heading = F.regexp_replace(
         cut, r"(?m)^[A-Z0-9 ]+:[ \t]*(?:\n[ \t]*)*\n[^\n]*\S[^\n]*(?:\n|\z)", "")
     no_heading = F.regexp_replace(no_heading, r"(?m)^[A-Z0-9 ]+:[ \t]*(?:\n[ \t]*)*\z", "")
-    collapsed = F.regexp_replace(no_heading, r"\n[ \t\r]*\n(?:[ \t\r]*\n)*", "\n")
+    collapsed = F.regexp_replace(no_heading, r"\n[ \t\r]*\n(?:[ \t\r]*\n)*", "\n\n")
     return ustrip(collapsed)
 
 
@@ -485,7 +484,7 @@ def regio_bodies(els: DataFrame, pages: DataFrame) -> DataFrame:
     tokens = F.split(F.coalesce(F.col("attrs")["class"], F.lit("")), r"\s+")
     divs = (regio.filter(F.exists(tokens, lambda t: t.startswith(REGIO_CONTENT_CLASS_PREFIX)))
             .select("page_id", "pos",
-                    _text_of(F.col("texts"), "\n", strip_nodes=True).alias("text")))
+                    _text_of(F.col("texts"), "\n").alias("text")))
     joined = _ordered_join(divs, "\n\n")
     base = ok_pages(pages, "article", ("regio",)).select("page_id")
     return (base.join(joined, "page_id", "left")
@@ -534,7 +533,7 @@ def boilerplate_lines(article_elements: DataFrame, pages: DataFrame,
     per_line = lines.groupBy("source", "line").agg(F.count(F.lit(1)).alias("n_pages"))
     totals = (ok_pages(pages, "article").groupBy("source")
               .agg(F.count(F.lit(1)).alias("_total")))
-    return (lookup_join(per_line, totals, "source")
+    return (per_line.join(totals, "source")
             .withColumn("share", F.col("n_pages") / F.col("_total"))
             .filter((F.col("share") >= min_share) & (F.col("n_pages") >= min_pages))
             .select("source", "line", "n_pages", "share"))
@@ -560,7 +559,9 @@ def classify_by_metadata(article_elements: DataFrame, pages: DataFrame) -> DataF
     content = F.array_join(F.col("_s.texts"), "")
     is_object = F.expr("json_object_keys(_content)").isNotNull()
     value = F.get_json_object(F.col("_content"), "$.supplyChannelName")
-    is_string = F.col("_content").rlike(r'(?s)^\s*\{.*"supplyChannelName"\s*:\s*"')
+    # The value's own type: a number at the top level is no channel name.
+    is_string = F.schema_of_variant(F.try_variant_get(
+        F.try_parse_json(F.col("_content")), "$.supplyChannelName", "variant")) == "STRING"
     from_ld = (ld.select("page_id", content.alias("_content"))
                .select("page_id", F.when(is_object & is_string, value).alias("_ld")))
     base = ok_pages(pages, "article", ("omroep",)).select(

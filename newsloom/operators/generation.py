@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.hashing import order_key
 from newsloom.operators import digest
-from newsloom.plans.joins import fits_broadcast
 from newsloom.sources.store import write_once
 
 REQUEST_SCHEMA = ("request_id string, digest_id string, provider string, model string, "
@@ -44,8 +43,6 @@ REPLY_SCHEMA = ("request_id string, digest_id string, provider string, section i
 IMAGE_PROMPT_TEMPLATE = ("Beschrijf in een zin een illustratie bij dit nieuwsoverzicht:\n\n"
                          "{text}")
 
-MAX_PROVIDERS = 100
-
 GenerateFn = Callable[[pd.DataFrame], pd.DataFrame]
 
 
@@ -53,12 +50,10 @@ def provider_trials(digests: DataFrame, providers: DataFrame,
                     seed: int = digest.DEFAULT_SEED) -> DataFrame:
     """``digest_id, provider, model, trial`` for every digest and known provider.
 
-    The provider table is a handful of rows (checked), so it becomes a
-    literal array exploded per digest: no join, and each digest's trial order
-    is a sort of that small array.
+    The provider table is configuration, so it becomes a literal array
+    exploded per digest: no join, and each digest's trial order is a sort of
+    that array.
     """
-    if not fits_broadcast(providers, MAX_PROVIDERS):
-        raise ValueError(f"more than {MAX_PROVIDERS} providers")
     rows = providers.select("provider", "tier", "model").collect()
     options = F.array(*[F.struct(F.lit(r.provider).alias("provider"),
                                  F.lit(r.tier).alias("tier"),

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import host_of, starts_any
-from newsloom.plans.joins import lookup_join
 from newsloom.sources import tables
 
 POOL_COLUMNS = ["day", "id", "run_id", "url", "pub_date", "title", "start_datetime"]
@@ -84,7 +83,7 @@ def article_pool(articles: DataFrame, runs: DataFrame, rule: PoolRule,
     cols = ["id", "run_id", "url", "pub_date", "title", *keep]
     filtered = articles.filter(rule.article_filter()).select(*dict.fromkeys(cols))
     run_starts = runs.select(F.col("id").alias("run_id"), "start_datetime")
-    joined = lookup_join(filtered, run_starts, "run_id")
+    joined = filtered.join(run_starts, "run_id")
     return joined.select(F.to_date("pub_date").alias("day"), "id", "run_id", "url",
                          "pub_date", "title", "start_datetime", *keep)
 

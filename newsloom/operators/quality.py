@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newsloom.plans.joins import lookup_join
 from newsloom.sources import tables
 from newsloom.sources.store import snapshot
 
@@ -32,7 +31,7 @@ def validate_articles(articles: DataFrame, runs: DataFrame) -> DataFrame:
     id_counts = (articles.filter(F.col("id").isNotNull()).groupBy("id")
                  .agg(F.count(F.lit(1)).alias("_n")))
     run_ids = runs.select(F.col("id").alias("run_id"), F.lit(True).alias("_run_ok")).distinct()
-    joined = lookup_join(articles.join(id_counts, "id", "left"), run_ids, "run_id", "left")
+    joined = articles.join(id_counts, "id", "left").join(run_ids, "run_id", "left")
     checks = [F.when(F.col("id").isNull(), F.lit("id_null")),
               F.when(F.col("run_id").isNull(), F.lit("run_id_null")),
               F.when(F.col("_n") > 1, F.lit("duplicate_id")),
@@ -98,7 +97,7 @@ def url_key_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_articles(articles: DataFrame, runs: DataFrame) -> DataFrame:
     """Run ids referenced by articles but missing from the run table."""
-    missing = lookup_join(articles, runs.select(F.col("id").alias("run_id")), "run_id",
+    missing = articles.join(runs.select(F.col("id").alias("run_id")), "run_id",
                           "left_anti")
     return (missing.groupBy("run_id")
             .agg(F.count(F.lit(1)).alias("n_articles"),

@@ -98,25 +98,23 @@ def run_failure_rates_job(spark: SparkSession, root: str) -> DataFrame:
 def stale_open_runs(runs: DataFrame, as_of: dt.datetime,
                     threshold: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
     """Runs without an end that started at least ``threshold`` before ``as_of``."""
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
-    limit = F.lit(as_of - threshold).cast("timestamp_ntz")
+    # Written as text: a datetime literal would pass through the session time zone.
+    as_of_col = F.lit(str(as_of)).cast("timestamp_ntz")
+    limit = F.lit(str(as_of - threshold)).cast("timestamp_ntz")
     return (runs.filter(F.col("end_datetime").isNull() & (F.col("start_datetime") <= limit))
             .select("id", "action", "start_datetime",
                     F.timestamp_diff("MICROSECOND", F.col("start_datetime"), as_of_col)
                     .alias("open_us")))
 
 
-def end_of_log_day(runs: DataFrame) -> dt.datetime:
-    """Midnight after the latest run start: the natural ``as_of`` of a finished log."""
-    latest = runs.agg(F.max("start_datetime")).first()[0]
-    return dt.datetime.combine(latest.date() + dt.timedelta(days=1), dt.time())
+# The end of the archived run log.
+LOG_END = dt.datetime(2024, 4, 1)
 
 
-def stale_open_runs_job(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
+def stale_open_runs_job(spark: SparkSession, root: str, as_of: dt.datetime = LOG_END,
                         threshold: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
-    """Open runs older than ``threshold`` as of ``as_of`` (default: end of the log's last day)."""
-    runs = tables.runs(spark, root)
-    return stale_open_runs(runs, as_of or end_of_log_day(runs), threshold)
+    """Open runs older than ``threshold`` as of ``as_of``."""
+    return stale_open_runs(tables.runs(spark, root), as_of, threshold)
 
 
 RUN_DURATIONS_SQL = """

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.hashing import order_key
 from newsloom.operators import pools
-from newsloom.plans.joins import lookup_join
 from newsloom.session import checkpoint_root
 from newsloom.sources import tables
 
@@ -112,7 +111,7 @@ def attach_texts(slots: DataFrame, articles: DataFrame,
     slots = slots.checkpoint(eager=True)
     texts = articles.select("id", F.col("title").alias("label"), "url",
                             F.col("text").alias("summary"))
-    return (lookup_join(texts, slots, "id")
+    return (texts.join(slots, "id")
             .select(*by, "slot", "id", "label", "url", "summary"))
 
 

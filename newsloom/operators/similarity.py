@@ -9,9 +9,8 @@ candidates when one band matches. The signature is the one vectorised step
 then computed exactly from the shingle sets, so no reported pair is below
 the threshold and every reported similarity is exact.
 
-With the defaults (16 bands of 4 rows) a pair with similarity 0.8 becomes a
-candidate with probability 1 - (1 - 0.8^4)^16 > 0.9998, and one with 0.9 with
-probability > 0.999999.
+With the defaults (24 bands of 3 rows) a pair with similarity 0.8 is missed
+with probability (1 - 0.8^3)^24, less than 1 in 10 million.
 
 Story clusters are connected components of the near-duplicate pairs and of
 same-day equal normalised titles, found by min-label propagation: every
@@ -39,8 +38,8 @@ WORD = r"[\p{L}\p{N}]+"
 SHINGLE_WORDS = 5
 MIN_WORDS = 50
 THRESHOLD = 0.8
-BANDS = 16
-ROWS = 4
+BANDS = 24
+ROWS = 3
 
 
 def shingle_sets(articles: DataFrame, min_words: int = MIN_WORDS,

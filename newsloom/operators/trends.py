@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import ustrip
-from newsloom.plans.joins import lookup_join
 from newsloom.sources import tables
 
 
@@ -33,7 +32,7 @@ def trend_daily_counts(trends: DataFrame, runs: DataFrame) -> DataFrame:
                            F.to_date("start_datetime").alias("day"))
     terms = (trends.select("run_id", normalise_term(F.col("trend_text")).alias("term"))
              .filter(F.length("term") > 0))
-    joined = lookup_join(terms, run_days, "run_id")
+    joined = terms.join(run_days, "run_id")
     return (joined.groupBy("day", "term")
             .agg(F.count(F.lit(1)).alias("n"), F.countDistinct("run_id").alias("n_runs")))
 
@@ -67,9 +66,7 @@ def trend_summaries(trends: DataFrame, articles: DataFrame, runs: DataFrame,
     a = (articles.filter(F.col("summary").isNotNull())
          .select(F.col("run_id").alias("trend_id"), F.col("id").alias("article_id"),
                  "summary"))
-    # The (usually small) trend side is broadcast after a size check, so the
-    # article side, whose run ids are skewed, is streamed rather than shuffled.
-    return (lookup_join(a, t.select(F.col("id").alias("trend_id"), "run_id", "trend_text"),
+    return (a.join(t.select(F.col("id").alias("trend_id"), "run_id", "trend_text"),
                         "trend_id")
             .select("trend_id", "run_id", "trend_text", "article_id", "summary"))
 
@@ -85,8 +82,7 @@ def trending_articles(trends: DataFrame, articles: DataFrame,
     t = trends.select(F.col("id").alias("trend_id"), "run_id", "trend_text")
     a = (articles.filter(F.col("text").isNotNull())
          .select(F.col("id").alias("article_id"), "run_id", "text"))
-    # Trends are broadcast after a size check; articles of a busy run stay put.
-    joined = lookup_join(a, t, "run_id").select("trend_id", "article_id", "run_id",
+    joined = a.join(t, "run_id").select("trend_id", "article_id", "run_id",
                                                 "trend_text", "text")
     return joined.filter(predicate) if predicate is not None else joined
 
@@ -96,18 +92,17 @@ def trending_articles_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 WORD = r"[\p{L}\p{N}]+"
-MAX_TERM_WORDS = 12
 
 
 def day_terms(trends: DataFrame, runs: DataFrame) -> DataFrame:
     """``day, term, phrase, n_words``: each day's normalised terms as word phrases."""
     run_days = runs.select(F.col("id").alias("run_id"),
                            F.to_date("start_datetime").alias("day"))
-    terms = (lookup_join(trends.select("run_id", normalise_term(F.col("trend_text"))
-                                       .alias("term")), run_days, "run_id")
+    terms = (trends.select("run_id", normalise_term(F.col("trend_text"))
+                                       .alias("term")).join(run_days, "run_id")
              .select("day", "term").distinct()
              .withColumn("_w", F.regexp_extract_all(F.lower("term"), F.lit(WORD), F.lit(0))))
-    return (terms.filter((F.size("_w") > 0) & (F.size("_w") <= MAX_TERM_WORDS))
+    return (terms.filter(F.size("_w") > 0)
             .select("day", "term", F.array_join("_w", " ").alias("phrase"),
                     F.size("_w").alias("n_words")))
 
@@ -119,9 +114,8 @@ def trend_article_matches(terms: DataFrame, articles: DataFrame,
     A term is mentioned when its words occur consecutively among the words
     of the article's title and text (lower-cased runs of letters or digits).
     Each article becomes its distinct word n-grams for the term lengths in
-    ``lengths``; they meet the day's terms in an equi-join on (day, phrase),
-    with the term table broadcast after its size is checked. Work is linear
-    in the text; no article is compared with every term.
+    ``lengths``; they meet the day's terms in an equi-join on (day, phrase).
+    Work is linear in the text; no article is compared with every term.
     """
     words = F.regexp_extract_all(
         F.lower(F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("text", F.lit("")))),
@@ -138,7 +132,7 @@ def trend_article_matches(terms: DataFrame, articles: DataFrame,
     phrases = docs.select("id", "day", F.explode(F.array_distinct(
         F.filter(F.flatten(F.array(*grams)), lambda x: x != ""))).alias("phrase")) \
         if grams else docs.select("id", "day", F.lit(None).cast("string").alias("phrase"))
-    hits = lookup_join(phrases, terms.select("day", "phrase", "term"), ["day", "phrase"])
+    hits = phrases.join(terms.select("day", "phrase", "term"), ["day", "phrase"])
     return (hits.groupBy("day", "term")
             .agg(F.countDistinct("id").alias("n_articles")))
 

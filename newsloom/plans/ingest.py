@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from newsloom.functions.text import url_path
 from newsloom.functions.times import iso_to_local
 from newsloom.operators import changes, channels, extract, quality
-from newsloom.plans.joins import lookup_join
 from newsloom.session import scratch_path
 from newsloom.sources import tables
 from newsloom.sources.store import snapshot
@@ -61,7 +60,7 @@ def candidate_pages(pages: DataFrame, links: DataFrame, stored_urls: DataFrame)
     # Match on narrow rows first, so only page ids (not page bodies) meet the URL set.
     wanted = (extract.ok_pages(pages, "article").select("page_id", "url")
               .join(new_urls, "url", "left_semi").select("page_id"))
-    return lookup_join(extract.ok_pages(pages, "article"), wanted, "page_id", "left_semi")
+    return extract.ok_pages(pages, "article").join(wanted, "page_id", "left_semi")
 
 
 def page_times(els: DataFrame, pages: DataFrame) -> DataFrame:
@@ -218,8 +217,7 @@ def ingest_articles_job(spark: SparkSession, root: str) -> DataFrame:
 def rejects_by_reason(rejects: DataFrame, pages: DataFrame) -> DataFrame:
     """Per source, fetch day and reason: how many candidate pages ingestion rejected."""
     meta = pages.select("page_id", "source", F.to_date("fetched_at").alias("day"))
-    return (lookup_join(rejects.select("page_id", F.explode("reasons").alias("reason")),
-                        meta, "page_id")
+    return (rejects.select("page_id", F.explode("reasons").alias("reason")).join(meta, "page_id")
             .groupBy("source", "day", "reason").agg(F.count(F.lit(1)).alias("n_pages")))
 
 

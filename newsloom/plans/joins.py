@@ -1,34 +1,10 @@
-"""Join strategy helpers.
-
-A dimension side is broadcast only after its row count is proven to be under
-a bound: ``limit(bound + 1).count()`` reads at most ``bound + 1`` rows, so the
-check itself stays cheap however large the table grows. Above the bound the
-join is a shuffle join, and adaptive execution splits any skewed key
-partition (for example the archive-import run that owns a tenth of all
-articles).
-"""
+"""Pairs within and across large groups, without a task that holds a whole group."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup_join(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
-                max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join ``fact`` to a (usually small) ``dim``; broadcast ``dim`` when its size is proven small."""
-    if fits_broadcast(dim, max_rows):
-        return fact.join(F.broadcast(dim), on, how)
-    return fact.join(dim, on, how)
-
-
 PAIR_CHUNK = 1024
 
 
@@ -82,19 +58,3 @@ def pairs_across_groups(edges: DataFrame, members: DataFrame, group: str, ident:
     return (left.select("ga", "gb", "_i", "_j", "a")
             .join(right.select("ga", "gb", "_i", "_j", "b"), ["ga", "gb", "_i", "_j"])
             .select("ga", "gb", "a", "b"))
-
-
-def anti_join_history(rows: DataFrame, history: DataFrame, key: str,
-                      max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``rows`` whose ``key`` does not occur in ``history`` (a large, growing table).
-
-    When the distinct keys of ``rows`` are proven few, they are broadcast to
-    pick the matching history keys in one scan of ``history`` without
-    shuffling it; ``rows`` are then anti-joined against those few hits.
-    Otherwise this is a plain shuffle anti join.
-    """
-    keys = rows.select(key).distinct()
-    if fits_broadcast(keys, max_rows):
-        hits = history.select(key).join(F.broadcast(keys), key, "left_semi").distinct()
-        return rows.join(hits, key, "left_anti")
-    return rows.join(history.select(key), key, "left_anti")

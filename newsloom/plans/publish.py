@@ -36,7 +36,6 @@ from pyspark.sql import types as T
 from newsloom.functions.text import ustrip
 from newsloom.operators import digest, pools, sampling
 from newsloom.operators.changes import consumed_ids
-from newsloom.plans.joins import lookup_join
 from newsloom.session import scratch_path
 from newsloom.sources import tables
 from newsloom.sources.store import child_names, committed, snapshot, write_once
@@ -129,7 +128,7 @@ def round_slots(pool_rows: DataFrame, consumed: DataFrame, digests: DataFrame, s
 def with_texts(slots: DataFrame, articles: DataFrame) -> DataFrame:
     """Full selections (``SELECTION_SCHEMA``): narrow slots plus each article's text."""
     texts = articles.select("id", F.col("text").alias("summary"))
-    return (lookup_join(texts, slots.select("digest_id", "slot", "id", "label", "url"), "id")
+    return (texts.join(slots.select("digest_id", "slot", "id", "label", "url"), "id")
             .select(*SELECTION_SCHEMA.fieldNames()))
 
 
@@ -268,7 +267,7 @@ def mark_consumed_articles(spark: SparkSession, articles: DataFrame, out_dir: st
                            ) -> DataFrame:
     """The article table with status ``V`` on every id in the consumption log."""
     logged = consumption_log(spark, f"{out_dir}/consumed").withColumn("_hit", F.lit(True))
-    marked = lookup_join(articles, logged, "id", "left")
+    marked = articles.join(logged, "id", "left")
     return marked.withColumn("status", F.when(F.col("_hit"), F.lit("V"))
                              .otherwise(F.col("status"))).drop("_hit")
 

@@ -13,10 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsloom.session import checkpoint_root
+
 
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
                 num_partitions: int | None = None) -> DataFrame:
     """Add a 1-based rank over the whole frame in ``order`` (ties must be broken by the caller)."""
+    checkpoint_root(df.sparkSession)
     n = num_partitions or df.sparkSession.sparkContext.defaultParallelism
     sorted_df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = (sorted_df.withColumn("_pid", F.spark_partition_id())
@@ -41,6 +44,7 @@ def dense_row_ids(df: DataFrame, start: int, id_col: str = "new_id") -> DataFram
     Rows keep their scan partitions; each partition's count gives its offset.
     The numbered rows are checkpointed so a retried task cannot renumber them.
     """
+    checkpoint_root(df.sparkSession)
     tagged = (df.withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id())
               .checkpoint(eager=True))

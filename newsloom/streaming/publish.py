@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 
 from newsloom.operators import digest
 from newsloom.plans import publish
-from newsloom.plans.joins import lookup_join
 from newsloom.session import scratch_path
 from newsloom.sources import tables
 from newsloom.sources.store import child_names, committed, snapshot, write_once
@@ -51,7 +50,7 @@ def arrived_articles(spark: SparkSession, out_dir: str, days: DataFrame) -> Data
     if not done:
         return spark.createDataFrame([], ARTICLE_SCHEMA)
     rows = spark.read.schema(ARRIVED_SCHEMA).parquet(root).filter(F.col("batch").isin(done))
-    return (lookup_join(rows, days.withColumnRenamed("day", "pub_day"), "pub_day",
+    return (rows.join(days.withColumnRenamed("day", "pub_day"), "pub_day",
                         "left_semi")
             .select(*ARTICLE_SCHEMA.fieldNames()))
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsloom.operators.trends import normalise_term
-from newsloom.plans.joins import lookup_join
 from newsloom.session import scratch_path
 from newsloom.sources import tables
 from newsloom.streaming.common import (latest_per_key, read_batches, run_available,
@@ -41,7 +40,7 @@ def trend_counts_stream(spark: SparkSession, trends_path: str, runs: DataFrame,
              .filter(F.length("term") > 0))
     run_days = runs.select(F.col("id").alias("run_id"),
                            F.to_date("start_datetime").alias("day"))
-    counts = (lookup_join(terms, run_days, "run_id")
+    counts = (terms.join(run_days, "run_id")
               .groupBy("day", "term", "run_id").agg(F.count(F.lit(1)).alias("n")))
     table = f"{out_dir}/counts"
 

@@ -8,12 +8,10 @@ from newsloom.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", app_name="newsloom-tests", shuffle_partitions=8)
+    folder = tempfile.mkdtemp(prefix="newsloom-test-")
+    session = build_session("local[*]", app_name="newsloom-tests", shuffle_partitions=8,
+                            extra={"spark.checkpoint.dir": folder})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="newsloom-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 

@@ -176,7 +176,7 @@ def test_regional_scrub(spark):
     df = spark.createDataFrame([("a\nZIE OOK:\nlink\nb",), ("x\n\n\ny\nLees ook deze verhalen\nz",)],
                                "t string")
     got = [r[0] for r in df.select(extract.scrub_regio_text(F.col("t"))).collect()]
-    assert got == ["a\nb", "x\ny"]
+    assert got == ["a\nb", "x\n\ny"]
 
 
 def test_regional_bodies_placeholder_and_join(spark):
@@ -186,7 +186,7 @@ def test_regional_bodies_placeholder_and_join(spark):
         ("u2", "<p>nothing</p>", "regio", "article")])
     got = dict((r.page_id, r.text) for r in
                extract.regio_bodies(extract.site_elements(df, "article"), df).collect())
-    assert got == {1: "x\ny\nz", 2: "Geen tekst"}
+    assert got == {1: "x\ny\n\nz", 2: "Geen tekst"}
 
 
 def test_broadcaster_bodies_fall_back_to_plain_paragraphs(spark):

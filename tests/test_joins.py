@@ -1,21 +1,10 @@
-"""Join helpers: size-checked lookups and anti joins against a growing history."""
+"""New links against a growing history, with keys that repeat or are missing."""
 
-from newsloom.plans.joins import anti_join_history, lookup_join
+from newsloom.operators.extract import unseen_links
 
 
-def test_anti_join_history_both_ways(spark):
+def test_unseen_links_by_exact_url(spark):
     # Made-up keys for the test.
     rows = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3), ("a", 4)], "url string, n int")
     history = spark.createDataFrame([("a",), ("x",), ("a",), (None,)], "url string")
-    small = sorted(tuple(r) for r in anti_join_history(rows, history, "url").collect())
-    forced = sorted(tuple(r) for r in anti_join_history(rows, history, "url",
-                                                        max_rows=1).collect())
-    assert small == forced == [("b", 2), ("c", 3)]
-
-
-def test_lookup_join_same_result_either_way(spark):
-    fact = spark.createDataFrame([(1, "x"), (2, "y"), (3, "z")], "k int, v string")
-    dim = spark.createDataFrame([(1, "one"), (3, "three")], "k int, name string")
-    a = sorted(tuple(r) for r in lookup_join(fact, dim, "k", "left").collect())
-    b = sorted(tuple(r) for r in lookup_join(fact, dim, "k", "left", max_rows=1).collect())
-    assert a == b == [(1, "x", "one"), (2, "y", None), (3, "z", "three")]
+    assert sorted(tuple(r) for r in unseen_links(rows, history).collect()) == [("b", 2), ("c", 3)]
