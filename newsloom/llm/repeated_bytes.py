@@ -8,8 +8,7 @@ repeats as a whole. Where an anchor is followed or preceded by different text,
 one copy of each such segment goes to the shard of the anchor.
 
 A shard sorts the suffixes of its segments by Larsson-Sadakane refinement and
-takes the common prefixes of neighbours by Kasai's method. Neighbours that
-share ``length`` bytes are copies. Since the anchor decides the shard, copies
+compares neighbours. Neighbours that share ``length`` bytes are copies. Since the anchor decides the shard, copies
 never lie in two shards, and no shard has to be merged with another.
 """
 
@@ -147,25 +146,6 @@ def sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
         step *= 2
 
 
-def common_prefixes(text: bytes, order: np.ndarray, depth: int) -> np.ndarray:
-    """Bytes that each suffix in ``order`` shares with the one before it, up to ``depth``."""
-    before = np.full(len(order), -1, np.int64)
-    before[order[1:]] = order[:-1]
-    shared, n = [], len(text)
-    h = 0
-    for i, j in enumerate(before.tolist()):
-        if j < 0:
-            h = 0
-        else:
-            most = min(depth, n - i, n - j)
-            while h < most and text[i + h] == text[j + h]:
-                h += 1
-        shared.append(h)
-        if h:
-            h -= 1
-    return np.array(shared, np.int64)[order]
-
-
 def copies(texts: list[bytes], length: int) -> list[np.ndarray]:
     """For each text, which of its strings of ``length`` bytes occur in another place."""
     joined = b"".join(texts)
@@ -174,8 +154,9 @@ def copies(texts: list[bytes], length: int) -> list[np.ndarray]:
     # A suffix cut short by the end of its text is no string; it is left out
     # before neighbours are compared.
     room = np.repeat(ends, [len(t) for t in texts]) - np.arange(len(joined))
-    shared = common_prefixes(joined, order, length)
-    linked = shared >= length
+    places = order.tolist()
+    linked = np.array([False, *(joined[i:i + length] == joined[j:j + length]
+                                for i, j in zip(places, places[1:], strict=False))])
     whole = room[order] >= length
     # Neighbours with a common start of full length form one group.
     group = np.cumsum(~linked)
