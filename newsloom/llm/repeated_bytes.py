@@ -7,9 +7,10 @@ their anchor and travel as one segment. Segments that occur several times are
 repeats as a whole. Where an anchor is followed or preceded by different text,
 one copy of each such segment goes to the shard of the anchor.
 
-A shard sorts the suffixes of its segments by Larsson-Sadakane refinement and
-compares neighbours. Neighbours that share ``length`` bytes are copies. Since the anchor decides the shard, copies
-never lie in two shards, and no shard has to be merged with another.
+A shard sorts the suffixes of its segments by Larsson-Sadakane refinement, as
+far as ``length`` bytes. Suffixes that are still tied then are copies. Since
+the anchor decides the shard, copies never lie in two shards, and no shard has
+to be merged with another.
 """
 
 from __future__ import annotations
@@ -113,56 +114,52 @@ def pieces(joined: bytes, ends: np.ndarray) -> Iterator[tuple[int, int, np.ndarr
             yield doc, at, data[at:stop], np.array([stop - at])
 
 
-def sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
-    """Suffix array of a byte text, in order by the first ``depth`` bytes at least.
+def string_ranks(text: np.ndarray, length: int) -> np.ndarray:
+    """For every place of a byte text, its rank in the suffix array sorted by ``length`` bytes.
 
-    Suffixes start out ranked by eight bytes. Each refinement doubles that,
-    and sorts only within groups that are still tied.
+    Suffixes start out ranked by eight bytes. Each refinement doubles that at
+    most, and sorts only within groups that are still tied. The last one ends
+    at ``length`` exactly, so places of one rank start the same string.
     """
     n = len(text)
-    padded = np.append(text, np.zeros(8, np.uint8)).astype(np.uint64)
+    known = min(8, length)
+    padded = np.append(text, np.zeros(known, np.uint8)).astype(np.uint64)
     keys = np.zeros(n, np.uint64)
-    for i in range(8):
+    for i in range(known):
         keys = keys << np.uint64(8) | padded[i:i + n]
     order = np.argsort(keys, kind="stable")
-    ordered = keys[order]
+    keys = keys[order]
     slots = np.arange(n)
     rank = np.full(n + 1, -1, np.int64)
-    new = np.append(True, ordered[1:] != ordered[:-1])
-    step = 8
-    while True:
+    new = np.append(True, keys[1:] != keys[:-1])
+    while n:
         begins = np.flatnonzero(new)
         sizes = np.diff(begins, append=len(slots))
         rank[order[slots]] = np.repeat(slots[begins], sizes)
         slots = slots[np.repeat(sizes > 1, sizes)]
-        if not len(slots) or step >= depth:
-            return order
+        if not len(slots) or known == length:
+            break
+        step = min(known, length - known)
         tied = order[slots]
         group, then = rank[tied], rank[np.minimum(tied + step, n)]
         within = np.lexsort((then, group))
         order[slots] = tied[within]
         group, then = group[within], then[within]
         new = np.append(True, (group[1:] != group[:-1]) | (then[1:] != then[:-1]))
-        step *= 2
+        known += step
+    return rank[:n]
 
 
 def copies(texts: list[bytes], length: int) -> list[np.ndarray]:
     """For each text, which of its strings of ``length`` bytes occur in another place."""
     joined = b"".join(texts)
-    order = sorted_suffixes(np.frombuffer(joined, np.uint8), length)
-    ends = np.cumsum([len(t) for t in texts])
-    # A suffix cut short by the end of its text is no string; it is left out
-    # before neighbours are compared.
-    room = np.repeat(ends, [len(t) for t in texts]) - np.arange(len(joined))
-    places = order.tolist()
-    linked = np.array([False, *(joined[i:i + length] == joined[j:j + length]
-                                for i, j in zip(places, places[1:], strict=False))])
-    whole = room[order] >= length
-    # Neighbours with a common start of full length form one group.
-    group = np.cumsum(~linked)
-    members = np.bincount(group[whole], minlength=group[-1] + 1 if len(group) else 0)
-    found = np.zeros(len(joined), bool)
-    found[order[whole]] = members[group[whole]] > 1
+    rank = string_ranks(np.frombuffer(joined, np.uint8), length)
+    sizes = [len(t) for t in texts]
+    ends = np.cumsum(sizes)
+    # A suffix cut short by the end of its text is no string.
+    whole = np.repeat(ends, sizes) - np.arange(len(joined)) >= length
+    members = np.bincount(rank[whole], minlength=len(joined))
+    found = whole & (members[rank] > 1)
     return [found[e - len(t):e - length + 1] for t, e in zip(texts, ends.tolist(), strict=True)]
 
 

@@ -80,10 +80,12 @@ def test_repeated_bytes(spark, rows_of, length):
     assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got] == plain_copies(texts, length)
 
 
-def test_suffixes_and_common_prefixes():
+def test_string_ranks():
     rng = random.Random(6)
-    for _ in range(30):
+    for _ in range(60):
         text = bytes(rng.choice(b"ab\0") for _ in range(rng.randrange(1, 120)))
-        order = repeated_bytes.sorted_suffixes(np.frombuffer(text, np.uint8), len(text))
-        suffixes = [text[i:] for i in order.tolist()]
-        assert [s.rstrip(b"\0") for s in suffixes] == sorted(s.rstrip(b"\0") for s in suffixes)
+        for length in (1, 5, 8, 11, 40):
+            ranks = repeated_bytes.string_ranks(np.frombuffer(text, np.uint8), length).tolist()
+            strings = [text[i:i + length] for i in range(len(text) - length + 1)]
+            assert [[a < b for b in strings] for a in strings] == \
+                [[a < b for b in ranks[:len(strings)]] for a in ranks[:len(strings)]]
