@@ -30,6 +30,7 @@ from newsloom.sources.store import snapshot
 LENGTH = 400
 GRAM = 32
 INDEX_BITS = 24
+SEGMENT_BYTES = 250_000  # texts cut at a time; the arrays over them stay in the processor's cache
 KEY = ("place", "version")
 BYTE_HASHES = np.array([xxhash.xxh64_intdigest(bytes([b])) for b in range(256)], np.uint64)
 
@@ -63,7 +64,7 @@ def segments(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarra
     hashes *= np.uint64(0xBF58476D1CE4E5B9)
     anchors = first_lowest(hashes, length - gram + 1)
     starts = np.arange(len(anchors))
-    doc = np.searchsorted(ends, starts, side="right")
+    doc = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))[:len(anchors)]
     inside = starts + length <= ends[doc]
     starts, anchors, doc = starts[inside], anchors[inside], doc[inside]
     if not len(starts):
@@ -76,8 +77,8 @@ def segment_rows(texts: DataFrame, length: int) -> DataFrame:
     """``anchor, content, place, version, first, strings`` of every segment of every text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            whole = [t.as_py().encode() for t in batch.column("text")]
+        for batch in slices(batches, at_most=SEGMENT_BYTES):
+            whole = batch.column("text").cast(pa.binary()).to_pylist()
             ends = np.cumsum([len(t) for t in whole])
             joined = b"".join(whole)
             for part, offset, data, stops in pieces(joined, ends):
@@ -127,7 +128,7 @@ def string_ranks(text: np.ndarray, length: int) -> np.ndarray:
     keys = np.zeros(n, np.uint64)
     for i in range(known):
         keys = keys << np.uint64(8) | padded[i:i + n]
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys = keys[order]
     slots = np.arange(n)
     rank = np.full(n + 1, -1, np.int64)
@@ -141,11 +142,12 @@ def string_ranks(text: np.ndarray, length: int) -> np.ndarray:
             break
         step = min(known, length - known)
         tied = order[slots]
-        group, then = rank[tied], rank[np.minimum(tied + step, n)]
-        within = np.lexsort((then, group))
+        # Both ranks in one number: a shard has far fewer than 2**31 bytes.
+        keys = rank[tied] * (n + 1) + rank[np.minimum(tied + step, n)] + 1
+        within = np.argsort(keys)
         order[slots] = tied[within]
-        group, then = group[within], then[within]
-        new = np.append(True, (group[1:] != group[:-1]) | (then[1:] != then[:-1]))
+        keys = keys[within]
+        new = np.append(True, keys[1:] != keys[:-1])
         known += step
     return rank[:n]
 
@@ -214,8 +216,9 @@ def remove_copies(spark: SparkSession, docs: DataFrame, length: int = LENGTH, id
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows = [without(t.as_py().encode(), s.as_py() or [], length)
-                    for t, s in zip(batch.column("text"), batch.column("spans"), strict=True)]
+            rows = [without(t, s or [], length)
+                    for t, s in zip(batch.column("text").cast(pa.binary()).to_pylist(),
+                                    batch.column("spans").to_pylist(), strict=True)]
             n_bytes, removed, n_spans, kept = zip(*rows, strict=True)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "n_bytes": pa.array(n_bytes, pa.int64()),
@@ -227,16 +230,20 @@ def remove_copies(spark: SparkSession, docs: DataFrame, length: int = LENGTH, id
 
 def without(text: bytes, spans: list[dict], length: int) -> tuple[int, int, int, bytes]:
     """Size of a text, bytes and spans removed, and what is left."""
-    change = np.zeros(len(text) + 1, np.int64)
+    copied = np.zeros(len(text) + 1, bool)
     for span in spans:
-        first, strings = span["first"], span["strings"]
-        starts = np.arange(first, first + strings)
-        if span["flags"] is not None:
-            starts = starts[np.unpackbits(np.frombuffer(span["flags"], np.uint8), count=strings).astype(bool)]
-        change[starts] += 1
-        change[starts + length] -= 1
+        first, strings, flags = span["first"], span["strings"], span["flags"]
+        copied[first:first + strings] = True if flags is None else \
+            np.unpackbits(np.frombuffer(flags, np.uint8), count=strings)
+    if not copied.any():
+        return len(text), 0, 0, text
+    # Runs of copied strings; each covers ``length - 1`` bytes beyond its last start.
+    edges = np.flatnonzero(np.diff(copied, prepend=False))
+    change = np.zeros(len(text) + 1, np.int32)
+    change[edges[::2]] += 1
+    np.subtract.at(change, edges[1::2] + length - 1, 1)
     gone = np.cumsum(change)[:-1] > 0
-    begun = gone & ~np.append(False, gone[:-1])[:len(gone)]
+    begun = gone & ~np.append(False, gone[:-1])
     return (len(text), int(gone.sum()), int(begun.sum()),
             np.frombuffer(text, np.uint8)[~gone].tobytes())
 
