@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from newsloom.session import scratch_path
 from newsloom.sources import tables
+from newsloom.sources.store import write_snapshot
 
 MAX_CHANNEL_CHARS = 15
 HOLDOUT_MODULUS = 5
@@ -46,11 +47,15 @@ class Classified:
     model_path: str
 
 
+def has_label() -> F.Column:
+    """A usable label: non-NULL channel of at most 15 characters, non-empty text."""
+    return (F.col("supply_channel").isNotNull()
+            & (F.length("supply_channel") <= MAX_CHANNEL_CHARS)
+            & F.col("text").isNotNull() & (F.length("text") > 0))
+
+
 def labelled(articles: DataFrame) -> DataFrame:
-    """Rows with a usable label: non-NULL channel of at most 15 characters, non-empty text."""
-    return articles.filter(F.col("supply_channel").isNotNull()
-                           & (F.length("supply_channel") <= MAX_CHANNEL_CHARS)
-                           & F.col("text").isNotNull() & (F.length("text") > 0))
+    return articles.filter(has_label())
 
 
 def held_out(c) -> F.Column:
@@ -105,14 +110,16 @@ def train_and_predict(spark: SparkSession, articles: DataFrame, model_dir: str)
     indexer = model.stages[3]
     to_label = IndexToString(inputCol="_pred", outputCol="predicted",
                              labels=indexer.labels)
-    wanted = data.filter(F.col("supply_channel").isNull() | held_out(F.col("id")))
+    wanted = (data.filter(F.col("supply_channel").isNull() | held_out(F.col("id")))
+              .withColumn("_judged", has_label() & held_out(F.col("id"))))
     scored = to_label.transform(model.transform(wanted))
-    preds = scored.select("id", "predicted",
-                          F.array_max(vector_to_array("_prob")).alias("prob"),
-                          "supply_channel")
+    # Written once; the metrics and the result both read it, so texts are scored once.
+    preds_path = write_snapshot(
+        scored.select("id", "predicted", F.array_max(vector_to_array("_prob")).alias("prob"),
+                      "supply_channel", "_judged"), f"{model_dir}/predictions")
+    preds = spark.read.parquet(preds_path)
 
-    eval_rows = preds.join(labelled(articles).filter(held_out(F.col("id"))).select("id"),
-                           "id", "left_semi")
+    eval_rows = preds.filter("_judged")
     ours = macro_scores(eval_rows)
     base = macro_scores(eval_rows.withColumn("predicted", F.lit(indexer.labels[0])))
     report = {**ours, "baseline_accuracy": base["accuracy"],

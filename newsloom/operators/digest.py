@@ -374,8 +374,8 @@ def build_posts_job(spark: SparkSession, root: str) -> DataFrame:
     out = write_outbox(spark, posts, scratch_path(spark, "outbox"))
     posted_picks = tables.picks(spark, root).join(out.select("digest_id"), "digest_id",
                                                   "left_semi")
-    mark_consumed(spark, tables.articles(spark, root), posted_picks,
-                  scratch_path(spark, "consumed-log"))
+    snapshot(spark, mark_consumed(spark, tables.articles(spark, root), posted_picks,
+                                  scratch_path(spark, "consumed-log")), "articles-marked")
     return out
 
 

@@ -120,14 +120,20 @@ def entertainment_pool_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_pool_sizes(articles: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per category and day: pool rows, unused rows and distinct feeding hosts."""
-    parts = []
-    for rule in (RECENT, SPORT, ENTERTAINMENT):
-        pool = article_pool(articles, runs, rule, keep=("status",))
-        parts.append(pool.select(F.lit(rule.category).alias("category"), "day", "url",
-                                 "status"))
-    allp = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return (allp.groupBy("category", "day")
+    """Per category and day: pool rows, unused rows and distinct feeding hosts.
+
+    The rules take different channels, so an article enters one pool at most
+    and one scan serves all of them.
+    """
+    category = F.coalesce(*(F.when(rule.article_filter(), F.lit(rule.category))
+                            for rule in POOL_RULES.values()))
+    channels = {c for rule in POOL_RULES.values() for c in rule.channels}
+    pooled = (articles.filter(F.col("supply_channel").isin(*sorted(channels)))
+              .select(category.alias("category"), F.to_date("pub_date").alias("day"),
+                      "run_id", "url", "status")
+              .filter(F.col("category").isNotNull())
+              .join(runs.select(F.col("id").alias("run_id")), "run_id"))
+    return (pooled.groupBy("category", "day")
             .agg(F.count(F.lit(1)).alias("pool_rows"),
                  F.count(F.when(F.col("status").isNull(), 1)).alias("unused_rows"),
                  F.countDistinct(host_of(F.col("url"))).alias("n_hosts")))

@@ -23,6 +23,11 @@ before it consumed, and whether a round's digest consumes its picks is
 decided right away (some provider completes it). Steps 2-5 then run once
 over every round's selection. The number of rounds is the largest number of
 digests of one day and category.
+
+Publishing again into the same folder goes on from what is there: each
+schedule has folders of its own, digests that were posted before are left out,
+and articles that they consumed are not drawn again. Repeating a schedule
+returns its posts and adds nothing.
 """
 
 from __future__ import annotations
@@ -132,12 +137,6 @@ def with_texts(slots: DataFrame, articles: DataFrame) -> DataFrame:
             .select(*SELECTION_SCHEMA.fieldNames()))
 
 
-def round_selection(articles: DataFrame, pool_rows: DataFrame, consumed: DataFrame,
-                    digests: DataFrame, seed: int, categories: tuple[str, ...]) -> DataFrame:
-    """Full selections (with texts) of the given digests."""
-    return with_texts(round_slots(pool_rows, consumed, digests, seed, categories), articles)
-
-
 def reply_coverage(replies: DataFrame, providers: DataFrame) -> DataFrame:
     """Per digest and known provider: ``n_ok`` (sections 1..n_ok all good) and ``has_image``."""
     good = F.when(digest.good_reply(), F.col("section"))
@@ -181,14 +180,34 @@ def successful_digests(slots: DataFrame, coverage: DataFrame) -> DataFrame:
             .filter(F.col("n_ok") >= F.col("n")).select("digest_id").distinct())
 
 
+def committed_parts(spark: SparkSession, path: str, exclude: str | None = None) -> list[str]:
+    """The folders of every committed write under ``path`` but ``exclude``."""
+    return [f"{path}/{d}" for d in child_names(spark, path)
+            if d != exclude and committed(spark, f"{path}/{d}")]
+
+
 def consumption_log(spark: SparkSession, path: str, exclude: str | None = None) -> DataFrame:
     """Ids consumed so far, from every committed log batch under ``path`` but ``exclude``."""
-    names = [d for d in child_names(spark, path)
-             if d != exclude and committed(spark, f"{path}/{d}")]
-    if not names:
+    parts = committed_parts(spark, path, exclude)
+    if not parts:
         return spark.createDataFrame([], "id bigint")
-    return (spark.read.schema("id bigint").parquet(*[f"{path}/{d}" for d in names])
-            .distinct())
+    return spark.read.schema("id bigint").parquet(*parts).distinct()
+
+
+def schedule_key(schedule: DataFrame) -> str:
+    """A folder name that depends on which digests are scheduled, not on their order."""
+    n, mixed = schedule.agg(F.count(F.lit(1)),
+                            F.hex(F.bit_xor(F.xxhash64("digest_id")))).first()
+    return f"{n}-{mixed or 0}"
+
+
+def not_posted(spark: SparkSession, schedule: DataFrame, out_dir: str, key: str) -> DataFrame:
+    """The scheduled digests that no other schedule has posted."""
+    parts = committed_parts(spark, f"{out_dir}/outbox", exclude=key)
+    if not parts:
+        return schedule
+    posted = spark.read.schema(digest.POST_SCHEMA).json(parts).select("digest_id")
+    return schedule.join(posted, "digest_id", "left_anti")
 
 
 def publish_round(spark: SparkSession, selection: DataFrame, replies: DataFrame,
@@ -231,12 +250,14 @@ def publish_digests(spark: SparkSession, articles: DataFrame, runs: DataFrame,
     """
     sched = snapshot(spark, schedule if schedule is not None else digest_schedule(replies),
                      "digest-schedule")
+    run = schedule_key(sched)
+    sched = not_posted(spark, sched, out_dir, run)
     ordered, free = sequential_categories()
     pool_rows = snapshot(spark, scheduled_pools(articles, runs, sched, ordered + free),
                          "digest-pools")
     slot_paths = []
     if free:
-        path = f"{out_dir}/slots/one-pass"
+        path = f"{out_dir}/slots/{run}-one-pass"
         write_once(round_slots(pool_rows, consumption_log(spark, f"{out_dir}/consumed"),
                                sched.filter(F.col("category").isin(*free)), seed, free), path)
         slot_paths.append(path)
@@ -245,7 +266,7 @@ def publish_digests(spark: SparkSession, articles: DataFrame, runs: DataFrame,
     coverage = snapshot(spark, reply_coverage(replies, providers), "reply-coverage") \
         if n_rounds else None
     for r in range(1, n_rounds + 1):
-        key = f"round-{r}"
+        key = f"{run}-round-{r}"
         path = f"{out_dir}/slots/{key}"
         consumed = consumption_log(spark, f"{out_dir}/consumed", exclude=key)
         write_once(round_slots(pool_rows, consumed, seq.filter(F.col("round") == r), seed,
@@ -257,10 +278,10 @@ def publish_digests(spark: SparkSession, articles: DataFrame, runs: DataFrame,
         write_once(used, f"{out_dir}/consumed/{key}")
     all_slots = spark.read.schema(SLOT_SCHEMA).parquet(*slot_paths) if slot_paths \
         else spark.createDataFrame([], SLOT_SCHEMA)
-    write_once(with_texts(all_slots, articles), f"{out_dir}/selection")
-    selections = spark.read.schema(SELECTION_SCHEMA).parquet(f"{out_dir}/selection")
+    write_once(with_texts(all_slots, articles), f"{out_dir}/selection/{run}")
+    selections = spark.read.schema(SELECTION_SCHEMA).parquet(f"{out_dir}/selection/{run}")
     return publish_round(spark, selections, replies, providers, images, uploads, out_dir,
-                         "all", seed)
+                         run, seed)
 
 
 def mark_consumed_articles(spark: SparkSession, articles: DataFrame, out_dir: str

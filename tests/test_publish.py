@@ -52,7 +52,7 @@ def test_later_rounds_skip_consumed_unused_only_articles(spark, sf001, published
     out, res = published
     sched = {r.digest_id: (r.round, r.category) for r in publish.digest_schedule(
         tables.read_table(spark, sf001, "model_replies")).collect()}
-    round1 = set(r.id for r in spark.read.parquet(f"{out}/consumed/round-1").collect())
+    round1 = set(r.id for r in spark.read.parquet(f"{out}/consumed/*-round-1").collect())
     later = [r for r in res.selections.collect()
              if sched.get(r.digest_id, (1, ""))[0] > 1
              and sched[r.digest_id][1] in ("Nieuws", "Entertainment")]
@@ -76,6 +76,25 @@ def test_replay_publishes_nothing_twice(spark, sf001, published):
     assert stored.count() == res.posts.count()
 
 
+def test_two_schedules_share_a_folder(spark, sf001):
+    inputs = _inputs(spark, sf001)
+    out = tempfile.mkdtemp(prefix="publish-twice-")
+    everything = publish.digest_schedule(inputs[2])
+    half = everything.filter(F.xxhash64("digest_id") % 2 == 0)
+    first = publish.publish_digests(spark, *inputs, out, schedule=half)
+    before = {p.digest_id for p in first.posts.collect()}
+    used = {r.id for r in publish.consumption_log(spark, f"{out}/consumed").collect()}
+    second = publish.publish_digests(spark, *inputs, out)
+    after = {p.digest_id for p in second.posts.collect()}
+    assert before and after and not before & after
+    unused_only = {r.digest_id for r in everything.filter("category != 'Sport'").collect()}
+    assert not used & {r.id for r in second.selections.collect() if r.digest_id in unused_only}
+    again = publish.publish_digests(spark, *inputs, out, schedule=half)
+    assert _rows(again.posts) == _rows(first.posts)
+    stored = [r.digest_id for r in spark.read.schema(digest.POST_SCHEMA).json(f"{out}/outbox/*").collect()]
+    assert sorted(stored) == sorted(before | after)
+
+
 def test_stream_with_restart_publishes_each_digest_once(spark, sf001):
     work = tempfile.mkdtemp(prefix="publish-stream-")
     src = pq.read_table(os.path.join(sf001, "news_articles.parquet"))
