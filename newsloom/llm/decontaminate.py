@@ -5,8 +5,9 @@ placeholder, and the rest is compared in lower case without punctuation.
 Windows of ``WINDOW_WORDS`` template words are hashed and joined with those of
 the benchmark. For the documents that share enough windows with an item the
 slots are compared: each value of the item must stand for one and the same
-value throughout the document's passage, as it does in a question that was
-given new parameters, but not in texts that only share a phrase.
+value throughout one passage of the document, as it does in a question that was
+given new parameters, but not in texts that only share a phrase. A document may
+hold several copies of an item, each with its own values.
 
 Everything is built-in SQL expressions. The documents are scanned and probed in
 place; only matches are shuffled.
@@ -71,14 +72,49 @@ def slots(words: Column, plain: Column, i: Column) -> Column:
 
 
 def windows_with_slots(rows: DataFrame, *key: str) -> DataFrame:
-    """``key, hash, values`` of every window of ``rows(key, text)``."""
+    """``key, at, hash, values`` of every window of ``rows(key, text)``; ``at`` is its first word."""
     words = rows.select(*key, template_words(F.col("text")).alias("words"),
                         plain_words(F.col("text")).alias("plain"))
     return words.select(*key, F.inline(F.transform(starts(F.col("words")), lambda i: F.struct(
-        F.xxhash64(F.slice("words", i, WINDOW_WORDS)).alias("hash"),
+        i.alias("at"), F.xxhash64(F.slice("words", i, WINDOW_WORDS)).alias("hash"),
         slots(F.col("words"), F.col("plain"), i).alias("values")))))
 
 
+def passages(shift: Column, words: Column) -> Column:
+    """The passages of a document that a shared window may belong to.
+
+    ``shift`` is the window's place in the document less its place in the item.
+    A verbatim passage has one shift. One with words added or left out has
+    several close to each other, so shifts are also taken together in two
+    rows of bands that overlap by half. A band is as wide as the item, so it
+    never holds two whole copies. The last passage is the whole document.
+    """
+    return F.array(*(F.struct(F.lit(kind).alias("kind"), number.cast("long").alias("number"))
+                     for kind, number in enumerate((
+                         shift, F.floor(shift / words), F.floor(shift / words + 0.5), F.lit(0)))))
+
+
+def consistent_shares(hits: DataFrame, pair: list[str]) -> DataFrame:
+    """``pair, found`` for each passage where every value of the item stands for one value.
+
+    ``hits`` has a row for each window of the item and place in the document
+    where it occurs: ``pair, version, words, item_at, shift, hash, asked, given``.
+    Where a window occurs several times in a passage, the place counts whose
+    shift most other windows have.
+    """
+    passage = [*pair, "version", "passage"]
+    placed = hits.withColumn("passage", F.explode(passages(F.col("shift"), F.col("words"))))
+    aligned = placed.groupBy(*passage, "shift").agg(
+        F.count(F.lit(1)).alias("n"), F.collect_list(F.struct("item_at", "hash", "asked", "given")).alias("hits"))
+    best = (aligned.select(*passage, "n", "shift", F.inline("hits")).groupBy(*passage, "item_at")
+            .agg(F.max_by(F.struct("hash", F.arrays_zip("asked", "given").alias("filled")),
+                          F.struct("n", -F.col("shift"))).alias("hit")))
+    filled = best.groupBy(passage).agg(
+        F.size(F.collect_set("hit.hash")).alias("found"),
+        F.array_distinct(F.flatten(F.collect_list("hit.filled"))).alias("filled"))
+    return filled.filter(F.size("filled") == F.size(F.array_distinct("filled.asked"))).select(*pair, "found")
+
+
 def small(rows: DataFrame) -> DataFrame:
     """``rows``, read from files, marked for broadcasting if they are few enough."""
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
@@ -100,26 +136,30 @@ def leaked_items(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
         .alias("spelling", "text"))
     items = snapshot(spark, windows_with_slots(spellings, "item_id", "spelling"), "benchmark-windows")
     item = ["item_id", "spelling"]
-    sizes = items.groupBy(item).agg(F.countDistinct("hash").alias("windows"))
+    sizes = items.groupBy(item).agg(F.countDistinct("hash").alias("windows"),
+                                    (F.max("at") + WINDOW_WORDS - 1).alias("words"))
     listed = small(snapshot(spark, items.select("hash", *item).distinct(), "benchmark-hashes"))
     probes = (texts.select("doc_id", template_words(F.col("text")).alias("words"))
               .select("doc_id", F.explode(window_hashes(F.col("words"))).alias("hash")))
     shared = (probes.join(listed, "hash").groupBy("doc_id", *item)
               .agg(F.countDistinct("hash").alias("found")).join(sizes, item)
-              .select("doc_id", *item, (F.col("found") / F.col("windows")).alias("share"))
-              .filter(F.col("share") >= min_share))
+              .filter(F.col("found") / F.col("windows") >= min_share)
+              .select("doc_id", *item, "windows", "words"))
     candidates = snapshot(spark, shared, "benchmark-candidates")
     suspects = small(snapshot(spark, candidates.select("doc_id").distinct(), "suspect-documents"))
-    passages = windows_with_slots(texts.join(suspects, "doc_id", "left_semi"), "doc_id")
-    filled = (passages.filter(F.size("values") > 0)
-              .select("doc_id", "hash", F.col("values").alias("doc_values"))
-              .join(small(items.select("hash", *item, F.col("values").alias("item_values"))), "hash")
-              .join(candidates.select("doc_id", *item), ["doc_id", *item]))
-    pairs = filled.select("doc_id", *item, F.inline(F.arrays_zip(
-        F.col("item_values").alias("asked"), F.col("doc_values").alias("given")))).distinct()
-    mixed = (pairs.groupBy("doc_id", *item, "asked").agg(F.count(F.lit(1)).alias("n"))
-             .filter("n > 1").select("doc_id", *item).distinct())
-    return (candidates.join(mixed, ["doc_id", *item], "left_anti")
+    places = windows_with_slots(
+        texts.join(suspects, "doc_id", "left_semi").withColumn("version", F.xxhash64("text")).distinct(),
+        "doc_id", "version")
+    hits = (places.select("doc_id", "version", "hash", F.col("at").alias("doc_at"), F.col("values").alias("given"))
+            .join(small(items.select("hash", *item, F.col("at").alias("item_at"),
+                                     F.col("values").alias("asked"))), "hash")
+            # Placeholders alone say nothing, so such windows must have the same values.
+            .filter((F.size("asked") < WINDOW_WORDS) | (F.col("asked") == F.col("given")))
+            .withColumn("shift", F.col("doc_at") - F.col("item_at"))
+            .join(candidates, ["doc_id", *item]))
+    pair = ["doc_id", *item, "windows"]
+    return (consistent_shares(hits, pair)
+            .withColumn("share", F.col("found") / F.col("windows")).filter(F.col("share") >= min_share)
             .groupBy("doc_id", "item_id").agg(F.max("share").alias("share")))
 
 

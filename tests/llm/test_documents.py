@@ -125,6 +125,18 @@ def test_reworded_questions_are_found(spark, rows_of):
     assert leaks(spark, rows_of, texts) == [(1, 0), (2, 0), (3, 0)]
 
 
+def test_each_copy_of_a_question_has_its_own_values(spark, rows_of):
+    rng = random.Random(5)
+    changed = QUESTION.replace("12", "77").replace("Anna", "Maria")
+    longer = QUESTION.replace("and then Anna", "and then one day Anna")
+    mixed = QUESTION.replace("12 pears", "99 pears")
+    series = "What number comes next in the sequence 2, 4, 6, 8, 10, 12, 14, 16, 18, 20, 22"
+    texts = [f"{QUESTION}. {changed}.", f"{changed}. {passage(rng, 40)}. {changed.replace('77', '8')}.",
+             f"{passage(rng, 9)}. {series}?", f"{longer}. {changed}.", f"{mixed}. {mixed}.",
+             " ".join(map(str, range(50)))]
+    assert leaks(spark, rows_of, texts, (QUESTION, series)) == [(0, 0), (1, 0), (2, 1), (3, 0)]
+
+
 def test_no_benchmark(spark, rows_of):
     assert leaks(spark, rows_of, [QUESTION], items=(None,)) == []
 
