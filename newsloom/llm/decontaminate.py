@@ -9,6 +9,10 @@ value throughout one passage of the document, as it does in a question that was
 given new parameters, but not in texts that only share a phrase. A document may
 hold several copies of an item, each with its own values.
 
+An item shorter than a window is found by its exact words anywhere in a
+document, since so few words of a template would fit many texts. With new
+parameters it is found where it is the whole document.
+
 Everything is built-in SQL expressions. The documents are scanned and probed in
 place; only matches are shuffled.
 """
@@ -71,6 +75,14 @@ def slots(words: Column, plain: Column, i: Column) -> Column:
                        lambda p: F.lower(p["value"]))
 
 
+def exact_hashes(plain: Column, n: int) -> Column:
+    """``n, hash`` of every ``n`` consecutive words as they are."""
+    begins = F.when(F.size(plain) >= n, F.sequence(F.lit(1), F.size(plain) - n + 1)
+                    ).otherwise(F.array().cast("array<int>"))
+    return F.array_distinct(F.transform(begins, lambda i: F.struct(
+        F.lit(n).alias("n"), F.xxhash64(F.slice(plain, i, n)).alias("hash"))))
+
+
 def windows_with_slots(rows: DataFrame, *key: str) -> DataFrame:
     """``key, at, hash, values`` of every window of ``rows(key, text)``; ``at`` is its first word."""
     words = rows.select(*key, template_words(F.col("text")).alias("words"),
@@ -135,6 +147,11 @@ def leaked_items(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
         F.col("doc_id").alias("item_id"), F.posexplode(F.array("text", F.lower("text")))
         .alias("spelling", "text"))
     items = snapshot(spark, windows_with_slots(spellings, "item_id", "spelling"), "benchmark-windows")
+    brief = snapshot(spark, id_and_text(benchmark, "item_id").select(
+        F.col("doc_id").alias("item_id"), plain_words(F.lower("text")).alias("plain"))
+        .filter(F.size("plain").between(1, WINDOW_WORDS - 1))
+        .select("item_id", F.size("plain").alias("n"), F.xxhash64("plain").alias("hash")).distinct(),
+        "brief-items")
     item = ["item_id", "spelling"]
     sizes = items.groupBy(item).agg(F.countDistinct("hash").alias("windows"),
                                     (F.max("at") + WINDOW_WORDS - 1).alias("words"))
@@ -158,9 +175,16 @@ def leaked_items(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
             .withColumn("shift", F.col("doc_at") - F.col("item_at"))
             .join(candidates, ["doc_id", *item]))
     pair = ["doc_id", *item, "windows"]
-    return (consistent_shares(hits, pair)
-            .withColumn("share", F.col("found") / F.col("windows")).filter(F.col("share") >= min_share)
-            .groupBy("doc_id", "item_id").agg(F.max("share").alias("share")))
+    found = (consistent_shares(hits, pair)
+             .select("doc_id", "item_id", (F.col("found") / F.col("windows")).alias("share"))
+             .filter(F.col("share") >= min_share))
+    lengths = sorted(r.n for r in brief.select("n").distinct().collect())
+    if lengths:
+        plain = texts.select("doc_id", plain_words(F.lower("text")).alias("plain"))
+        exact = plain.select("doc_id", F.inline(F.concat(*(exact_hashes(F.col("plain"), n) for n in lengths))))
+        found = found.unionByName(exact.join(small(brief), ["n", "hash"])
+                                  .select("doc_id", "item_id", F.lit(1.0).alias("share")))
+    return found.groupBy("doc_id", "item_id").agg(F.max("share").alias("share"))
 
 
 def benchmark_leaks_job(spark: SparkSession, root: str) -> DataFrame:

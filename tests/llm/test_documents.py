@@ -122,7 +122,16 @@ def test_reworded_questions_are_found(spark, rows_of):
     mixed = QUESTION.replace("12 pears", "99 pears")
     texts = [passage(rng, 50), f"{passage(rng, 30)}. {QUESTION}! {passage(rng, 9)}", changed,
              QUESTION.lower().replace(",", " ;"), mixed, None, "", "some too short text"]
-    assert leaks(spark, rows_of, texts) == [(1, 0), (2, 0), (3, 0)]
+    assert leaks(spark, rows_of, texts) == [(1, 0), (2, 0), (3, 0), (7, 1)]
+
+
+def test_short_questions_are_found_inside_documents(spark, rows_of):
+    rng = random.Random(6)
+    items = ("What is the capital of France?", "Is 7 prime?")
+    texts = [f"{passage(rng, 20)}. {items[0]} {passage(rng, 20)}", f"{passage(rng, 20)}. is 7 PRIME",
+             f"{passage(rng, 20)}. What is the capital of Spain? Is 8 prime? {passage(rng, 20)}",
+             "What is the capital of Spain?", "prime"]
+    assert leaks(spark, rows_of, texts, items) == [(0, 0), (1, 1), (3, 0)]
 
 
 def test_each_copy_of_a_question_has_its_own_values(spark, rows_of):
