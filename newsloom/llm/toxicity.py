@@ -30,9 +30,9 @@ from newsloom.llm.word_bpe import ChunkCache
 from newsloom.sources.store import snapshot
 
 MAX_LABELLED = 20_000
-MIN_TOXIC_SHARE = 0.02
 MIN_TOXIC_TEXTS = 3
 MIN_LOG_ODDS = 3.0
+MIN_ERRORS = 2.58  # standard errors between the log-odds and zero: chance in one word of a hundred
 TOXIC_WINDOWS = 1_000
 ORDINARY_WINDOWS = 3_000
 SAVED_BYTES = 4
@@ -140,14 +140,17 @@ def train(spark: SparkSession, docs: DataFrame, labels: DataFrame,
                                        F.sum(1 - F.col("toxic")).alias("in_ordinary"))
     log_odds = (F.log((F.col("in_toxic") + 0.5) / (n_toxic + 1.0))
                 - F.log((F.col("in_ordinary") + 0.5) / (n_ordinary + 1.0)))
-    typical = counts.filter((F.col("in_toxic") >= max(MIN_TOXIC_TEXTS, MIN_TOXIC_SHARE * n_toxic))
-                            & (log_odds > MIN_LOG_ODDS))
-
-    def content(found: DataFrame, count: str, most: int) -> bytes:
-        top = found.orderBy(F.desc(count), "word").limit(most).select("word").collect()
+    # A share of all toxic texts would leave out the words of smaller languages.
+    error = F.sqrt(1 / (F.col("in_toxic") + 0.5) + 1 / (F.col("in_ordinary") + 0.5))
+    typical = (counts.withColumn("errors", log_odds / error)
+               .filter((F.col("in_toxic") >= MIN_TOXIC_TEXTS) & (log_odds > MIN_LOG_ODDS)
+                       & (F.col("errors") > MIN_ERRORS)))
+
+    def content(found: DataFrame, rank: str, most: int) -> bytes:
+        top = found.orderBy(F.desc(rank), "word").limit(most).select("word").collect()
         return b"".join(window(r.word.encode()) for r in reversed(top))  # the best stand last
 
-    model = Model(content(typical, "in_toxic", TOXIC_WINDOWS),
+    model = Model(content(typical, "errors", TOXIC_WINDOWS),
                   content(counts.filter("in_ordinary > 0"), "in_ordinary", ORDINARY_WINDOWS))
     known = feature_rows(labelled, model, ("toxic",)).toPandas()
     if not n_toxic:

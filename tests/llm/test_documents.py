@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from newsloom.llm import decontaminate, exact_dedup, simhash, toxicity
 from newsloom.llm.tables import documents, table
@@ -99,6 +100,19 @@ def test_toxicity_on_held_out_documents(spark, data_dir):
     assert (clean >= 0.5).mean() < 0.01
 
 
+def test_toxic_words_of_every_language_are_known(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.1")
+    docs, labels = documents(spark, root), table(spark, root, "labels")
+    model = toxicity.train(spark, docs, labels)
+    told = (toxicity.score(docs, model).filter(toxicity.held_out(F.col("doc_id")))
+            .join(labels.filter("toxic = 1"), "doc_id").join(docs.select("doc_id", "lang"), "doc_id"))
+    recall = {r.lang: r.recall for r in told.groupBy("lang").agg(
+        F.avg((F.col("score") >= 0.5).cast("int")).alias("recall")).collect()}
+    assert len(recall) == 4 and min(recall.values()) >= 0.5
+    # Beginnings that Spanish toxic words of the table share.
+    assert len({w for w in model.toxic.split() if w.startswith((b"bomente", b"boco"))}) > 20
+
+
 def test_toxicity_without_labels(spark, rows_of):
     docs = rows_of(["some text", None, ""])
     model = toxicity.train(spark, docs, spark.createDataFrame([], "doc_id long, toxic int"))
