@@ -34,10 +34,14 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 ARTICLE = frozenset(("article", "main"))
 NEVER_TEXT = frozenset("head title script style noscript template nav aside form button select textarea "
                        "iframe object svg canvas audio video dialog footer".split())
-NOT_ARTICLE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banners?|breadcrumbs?|comments?|consent|cookies?|disqus|footer|login|"
-    r"menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|"
-    r"signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+# Names of parts that are not the article. They must fill a class name: "has-sidebar" is not a sidebar.
+NAME = (r"(?:ads?|advert\w*|banners?|breadcrumbs?|comments?|consent|cookies?|disqus|footer|login|"
+        r"menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|"
+        r"signup|social|sponsor\w*|subscribe|toolbar|widget)")
+PLACE = r"(?:site|main|top|bottom|article|post|story)"
+FORM = r"(?:area|articles|bar|block|box|buttons?|container|form|icons|items|links|list|posts|section|slot|unit)"
+NOT_ARTICLE = re.compile(rf"(?<!\S)(?:{PLACE}[_-])?{NAME}(?:[_-]+(?:{NAME}|{FORM}))*(?!\S)", re.IGNORECASE)
+COMMENTS = re.compile("comment|disqus", re.IGNORECASE)
 # Elements that end an open one of the same kind.
 CLOSES_ITSELF = frozenset("p li dt dd tr td th option".split())
 
@@ -48,15 +52,32 @@ class Line(NamedTuple):
     dropped: bool
 
 
+class Element(NamedTuple):
+    """An open element, with what holds for the text in it."""
+
+    tag: str = ""
+    in_article: bool = False
+    dropped: bool = False  # by the kind of an element
+    named: tuple[int, ...] = ()  # elements around it, or itself, that their names would drop
+    article: int = -1  # the innermost article element
+
+
 class LineParser(HTMLParser):
-    """Cuts a page into lines of text, however broken its markup is."""
+    """Cuts a page into lines of text, however broken its markup is.
+
+    Names are only hints, so they never drop the article or what holds it.
+    Which article element that is, teasers and comments being others, is known
+    at the end of the page: the one with most text.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[Line] = []
+        self._found: list[tuple[str, Element]] = []
         self._text: list[str] = []
-        # Open elements: name, whether inside an article, whether outside any text.
-        self._open: list[tuple[str, bool, bool]] = [("", False, False)]
+        self._open = [Element()]
+        self._names: list[str] = []
+        self._articles: list[Element] = []
+        self._kept: set[int] = set()  # elements that stay in spite of their names
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         return self.parse_bogus_comment(i)
@@ -64,9 +85,29 @@ class LineParser(HTMLParser):
     def _end_line(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            self.lines.append(Line(text, *self._open[-1][1:]))
+            self._found.append((text, self._open[-1]))
         self._text = []
 
+    def lines(self) -> list[Line]:
+        self._end_line()
+
+        def judged() -> list[Line]:
+            return [Line(text, e.in_article, e.dropped or not self._kept.issuperset(e.named))
+                    for text, e in self._found]
+
+        if not any(a.named for a in self._articles):
+            return judged()
+        sizes = [0] * len(self._articles)
+        for text, around in self._found:
+            if around.article >= 0 and not around.dropped:
+                sizes[around.article] += len(text)
+        stories = [a for a in self._articles if not any(COMMENTS.search(self._names[i]) for i in a.named)]
+        if not stories and not any(x.in_article and not x.dropped for x in judged()):
+            stories = self._articles
+        if stories:
+            self._kept.update(max(stories, key=lambda a: sizes[a.article]).named)
+        return judged()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
             if tag in ("br", "wbr"):
@@ -78,21 +119,29 @@ class LineParser(HTMLParser):
             self._end_line()
             if tag in CLOSES_ITSELF:
                 self._close(tag, within=ARTICLE | {"ul", "ol", "dl", "table", "div", "section"})
-        _, in_article, dropped = self._open[-1]
+        _, in_article, dropped, named, article = self._open[-1]
         marks = {k: v or "" for k, v in attrs}
-        named = " ".join(marks.get(k, "") for k in ("class", "id", "role"))
-        in_article = in_article or tag in ARTICLE or marks.get("itemprop") == "articleBody" \
-            or marks.get("role") == "main"
-        dropped = dropped or tag in NEVER_TEXT or (tag == "header" and not in_article) \
-            or "hidden" in marks or (tag not in ("html", "body") and bool(NOT_ARTICLE.search(named)))
-        self._open.append((tag, in_article, dropped))
+        names = " ".join(marks.get(k, "") for k in ("class", "id", "role"))
+        main = tag == "main" or marks.get("itemprop") == "articleBody" or marks.get("role") == "main"
+        in_article = in_article or main or tag in ARTICLE
+        dropped = dropped or tag in NEVER_TEXT or (tag == "header" and not in_article) or "hidden" in marks
+        if tag not in ("html", "body") and NOT_ARTICLE.search(names):
+            named = (*named, len(self._names))
+            self._names.append(names)
+        if main:
+            self._kept.update(named)
+        if tag == "article":
+            article = len(self._articles)
+        self._open.append(Element(tag, in_article, dropped, named, article))
+        if tag == "article":
+            self._articles.append(self._open[-1])
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def _close(self, tag: str, within: frozenset[str] = frozenset()) -> None:
         for depth in range(len(self._open) - 1, 0, -1):
-            name = self._open[depth][0]
+            name = self._open[depth].tag
             if name == tag:
                 del self._open[depth:]
                 return
@@ -112,8 +161,7 @@ def page_lines(html: str) -> list[Line]:
     parser = LineParser()
     parser.feed(html)
     parser.close()
-    parser._end_line()
-    return parser.lines
+    return parser.lines()
 
 
 def shared_lines(page: list[str], other: list[str]) -> set[int]:

@@ -27,6 +27,19 @@ def test_markup_decides_inside_articles(spark):
     assert got == dict.fromkeys((1, 2), "A & B\nOne bold line goes on\na < b é")
 
 
+def test_names_never_drop_the_article():
+    def kept(html):
+        return [x.text for x in html_text.page_lines(html) if not x.dropped]
+
+    comments = '<div class="comments"><article>A comment that is longer than the story</article></div>'
+    for wrapper in ("site-content has-sidebar", "sidebar", "widget share"):
+        assert kept(f'<div class="{wrapper}"><article class="post no-comments">Story</article></div>') == ["Story"]
+        assert kept(f'<div class="{wrapper}"><main>Story{comments}</main></div>') == ["Story"]
+    assert kept(f'<main><article class="related">Story{comments}</article></main>') == ["Story"]
+    assert kept('<main><article class="comments">Story</article></main>') == ["Story"]
+    assert kept('<div class="page has-sidebar">Story<div class="sidebar">Aside</div></div>') == ["Story"]
+
+
 def test_lines_shared_with_the_nearest_page_are_template(spark):
     got = texts(spark, [(i, f"https://b.example/news/{i}", PLAIN.format(f"Story {i}")) for i in range(5)]
                 + [(9, "https://c.example/", PLAIN.format("Alone"))])
