@@ -5,7 +5,9 @@ All pages are range-partitioned and sorted by host and path, so a page's
 nearest one stands beside it, and a host with a third of all pages is spread
 over many tasks. A page is cut into text lines, one for each block. The lines
 of the two pages are aligned by their longest common subsequence, and shared
-lines are deleted as template.
+lines are deleted as template. Fetches of one URL and pages with the same lines
+tell nothing about each other's template. They are compared with the nearest
+page beyond them.
 
 Two things that only the markup can tell are settled with it. A line inside an
 article element is kept even if the other page has it too, because articles
@@ -125,7 +127,7 @@ class LineParser(HTMLParser):
         main = tag == "main" or marks.get("itemprop") == "articleBody" or marks.get("role") == "main"
         in_article = in_article or main or tag in ARTICLE
         dropped = dropped or tag in NEVER_TEXT or (tag == "header" and not in_article) or "hidden" in marks
-        if tag not in ("html", "body") and NOT_ARTICLE.search(names):
+        if attrs and tag not in ("html", "body") and NOT_ARTICLE.search(names):
             named = (*named, len(self._names))
             self._names.append(names)
         if main:
@@ -222,13 +224,40 @@ def parsed(page_id: object, url: str | None, html: str) -> Page:
         return Page(page_id, url, "", "", page_lines(html))
 
 
+class Story:
+    """Neighbouring pages of one host that share their URL or all their lines with another one."""
+
+    def __init__(self, page: Page):
+        self.host = page.host
+        self.urls: set[str | None] = set()
+        self.pages: list[tuple[object, str | None, Page]] = []
+        self.versions: dict[tuple[Line, ...], Page] = {}  # a page for all with the same lines
+        self.add(page)
+
+    def includes(self, page: Page) -> bool:
+        return bool(page.host) and page.host == self.host and (
+            page.url in self.urls or tuple(page.lines) in self.versions)
+
+    def add(self, page: Page) -> None:
+        lines = tuple(page.lines)
+        version = self.versions.setdefault(lines, page)
+        self.urls.add(page.url)
+        self.last = version
+        self.pages.append((page.page_id, page.url, version))
+
+    def texts(self, beside: list[Page]) -> list[tuple[object, str | None, str]]:
+        """``page_id, url, text`` of every page."""
+        found = {id(page): main_text(page, beside) for page in self.versions.values()}
+        return [(page_id, url, found[id(version)]) for page_id, url, version in self.pages]
+
+
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
             html_col: str = "html") -> DataFrame:
     """``page_id, url, text`` of every page; null, empty and textless pages give the empty text.
 
     Pages without a host, and the only page of a host, have nothing to be
     compared with and are judged by their markup alone. Repeated rows are
-    pages of their own.
+    pages of their own, with the same text.
     """
     rows = pages.select(pages[id_col].alias("page_id"), pages[url_col].alias("url"),
                         text_of(pages, html_col).alias("html"))
@@ -238,26 +267,29 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     id_type = rows.schema["page_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def answers(done: list[tuple[Page, list[Page]]]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_pydict({
-                "page_id": pa.array([p.page_id for p, _ in done], id_arrow),
-                "url": pa.array([p.url for p, _ in done], pa.string()),
-                "text": pa.array([main_text(p, beside) for p, beside in done], pa.string())})
-
-        before: Page | None = None
-        page: Page | None = None
+        def answers(done: list[tuple[object, str | None, str]]) -> pa.RecordBatch:
+            ids, urls, texts = zip(*done, strict=True) if done else ((), (), ())
+            return pa.RecordBatch.from_pydict({"page_id": pa.array(ids, id_arrow), "url": pa.array(urls, pa.string()),
+                                               "text": pa.array(texts, pa.string())})
+
+        before: list[Page] = []
+        story: Story | None = None
         id_arrow = None
         for batch in slices(batches, "html"):
             id_arrow = batch.schema.field("page_id").type
             done = []
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                after = parsed(*row)
-                if page is not None:
-                    done.append((page, [p for p in (before, after) if p is not None]))
-                before, page = page, after
+                page = parsed(*row)
+                if story is not None and story.includes(page):
+                    story.add(page)
+                    continue
+                if story is not None:
+                    done += story.texts([*before, page])
+                    before = [story.last]
+                story = Story(page)
             yield answers(done)
-        if page is not None:
-            yield answers([(page, [before] if before is not None else [])])
+        if story is not None:
+            yield answers(story.texts(before))
 
     return ordered.mapInArrow(run, f"page_id {id_type}, url string, text string")
 

@@ -46,6 +46,13 @@ def test_lines_shared_with_the_nearest_page_are_template(spark):
     assert got == {i: f"Story {i}" for i in range(5)} | {9: "Top line\nAlone\nBottom line"}
 
 
+def test_copies_keep_their_text(spark):
+    stories = {1: ("a", "One"), 2: ("a", "One"), 3: ("a", "One, corrected"), 4: ("a-copy", "One"), 5: ("b", "Two"),
+               6: ("c", "Three"), 7: ("c-copy", "Three")}
+    got = texts(spark, [(i, f"https://e.example/{path}", PLAIN.format(story)) for i, (path, story) in stories.items()])
+    assert got == {i: story for i, (_, story) in stories.items()}
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "http://[bad", "<p>x"), (3, "", ""), (None, "u", "<<<a b>&#x0;</"),
             (4, "http://d.example", "<!-- open"), (4, "http://d.example", "<p>" + "w " * 50_000)]
