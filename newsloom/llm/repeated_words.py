@@ -8,13 +8,16 @@ that a thousand documents share costs a thousand windows, not a million pairs.
 
 A task first settles the repeats inside its own batch and passes on one
 occurrence of each window, so a passage that fills a third of the corpus
-reaches its bucket once per batch. Windows travel packed, about eight bytes
+reaches its bucket once per batch. Windows travel packed, about thirteen bytes
 each, in as many buckets as the session has shuffle partitions.
+
+Words are not compared, only hashes of 96 bits. Even among 10**12 windows a
+match of different words is expected once in some 10**5 runs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +29,7 @@ from newsloom.llm.tables import documents, slices, text_of
 
 WINDOW_WORDS = 20
 FACTOR = 0x9E3779B97F4A7C15
-HASH_BYTES = 7
+CHECK_BYTES = 4  # of a second hash, beside the eight of the first
 BATCH_BYTES = 12_000_000
 NO_ID = -(1 << 63)
 
@@ -63,11 +66,15 @@ def unpack(packed: bytes, width: int) -> np.ndarray:
     return out.view("<i8").ravel()
 
 
-def repeats_in_order(hashes: np.ndarray) -> np.ndarray:
-    """For windows in corpus order, whether the same hash came before."""
+def repeats_in_order(hashes: np.ndarray, checks: np.ndarray) -> np.ndarray:
+    """For windows in corpus order, whether the same pair of hashes came before."""
     order = np.argsort(hashes, kind="stable")
+    same = hashes[order[1:]] == hashes[order[:-1]]
+    if (same & (checks[order[1:]] != checks[order[:-1]])).any():
+        order = np.lexsort((checks, hashes))
+        same = (hashes[order[1:]] == hashes[order[:-1]]) & (checks[order[1:]] == checks[order[:-1]])
     again = np.zeros(len(hashes), bool)
-    again[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
+    again[order[1:]] = same
     return again
 
 
@@ -82,52 +89,61 @@ def numbered(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                        F.xxhash64(text).alias("version"), text.alias("text"))
 
 
-def window_rows(texts: DataFrame, n: int, buckets: int) -> DataFrame:
+def packed_windows(batches: Iterable[pa.RecordBatch], n: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """One packed row for each batch of documents and bucket of windows."""
+    for batch in slices(batches, at_most=BATCH_BYTES):
+        keys = np.array([batch.column(c).to_numpy() for c in ("place", "version")])
+        order = np.lexsort(keys[::-1])
+        same = (np.diff(keys[:, order], axis=1) == 0).all(axis=0)
+        order = order[np.append(True, ~same)]  # a repeated row shares its twin's answer
+        split = [batch.column("text")[i].as_py().encode().split() for i in order.tolist()]
+        lengths = np.array([len(w) for w in split])
+        words = np.frombuffer(b"".join([xxhash.xxh3_128_digest(w) for ws in split for w in ws]),
+                              np.uint64).reshape(-1, 2)
+        del split
+        if len(words) < n:
+            continue
+        hashes = rolling_hashes(words[:, 0], n)
+        # The upper bits of a rolling hash depend on all bits of the words.
+        checks = rolling_hashes(words[:, 1], n) >> np.uint64(64 - 8 * CHECK_BYTES)
+        begins = np.cumsum(lengths) - lengths
+        doc = np.repeat(np.arange(len(lengths)), lengths)[:len(hashes)]
+        start = np.arange(len(hashes)) - begins[doc]
+        inside = start + n <= lengths[doc]
+        hashes, checks, doc, start = hashes[inside], checks[inside], doc[inside], start[inside]
+        again = repeats_in_order(hashes, checks)
+        bucket = (hashes >> np.uint64(32)) % np.uint64(buckets)
+        for b in range(buckets):
+            mine = np.flatnonzero(bucket == b)
+            if len(mine):
+                owners, first = np.unique(doc[mine], return_index=True)
+                steps = np.diff(start[mine], prepend=0)
+                steps[first] = start[mine][first]
+                yield pa.RecordBatch.from_pydict({
+                    "bucket": pa.array([b], pa.int32()),
+                    "places": pa.array([keys[0, order[owners]]], pa.list_(pa.int64())),
+                    "versions": pa.array([keys[1, order[owners]]], pa.list_(pa.int64())),
+                    "firsts": pa.array([first.astype(np.int32)], pa.list_(pa.int32())),
+                    "steps": pa.array([pack(steps, 4)], pa.binary()),
+                    "again": pa.array([np.packbits(again[mine]).tobytes()], pa.binary()),
+                    "hashes": pa.array([pack(hashes[mine][~again[mine]], 8)], pa.binary()),
+                    "checks": pa.array([pack(checks[mine][~again[mine]], CHECK_BYTES)], pa.binary())})
+
+
+def window_rows(texts: DataFrame, n: int, buckets: int) -> DataFrame:
+    """``packed_windows`` of all texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, at_most=BATCH_BYTES):
-            keys = np.array([batch.column(c).to_numpy() for c in ("place", "version")])
-            order = np.lexsort(keys[::-1])
-            same = (np.diff(keys[:, order], axis=1) == 0).all(axis=0)
-            order = order[np.append(True, ~same)]  # a repeated row shares its twin's answer
-            split = [batch.column("text")[i].as_py().encode().split() for i in order.tolist()]
-            lengths = np.array([len(w) for w in split])
-            words = np.fromiter((xxhash.xxh64_intdigest(w) for ws in split for w in ws),
-                                np.uint64, lengths.sum())
-            del split
-            if len(words) < n:
-                continue
-            hashes = rolling_hashes(words, n)
-            begins = np.cumsum(lengths) - lengths
-            doc = np.repeat(np.arange(len(lengths)), lengths)[:len(hashes)]
-            start = np.arange(len(hashes)) - begins[doc]
-            inside = start + n <= lengths[doc]
-            hashes, doc, start = hashes[inside], doc[inside], start[inside]
-            again = repeats_in_order(hashes)
-            bucket = (hashes >> np.uint64(32)) % np.uint64(buckets)
-            for b in range(buckets):
-                mine = np.flatnonzero(bucket == b)
-                if len(mine):
-                    owners, first = np.unique(doc[mine], return_index=True)
-                    steps = np.diff(start[mine], prepend=0)
-                    steps[first] = start[mine][first]
-                    yield pa.RecordBatch.from_pydict({
-                        "bucket": pa.array([b], pa.int32()),
-                        "places": pa.array([keys[0, order[owners]]], pa.list_(pa.int64())),
-                        "versions": pa.array([keys[1, order[owners]]], pa.list_(pa.int64())),
-                        "firsts": pa.array([first.astype(np.int32)], pa.list_(pa.int32())),
-                        "steps": pa.array([pack(steps, 4)], pa.binary()),
-                        "again": pa.array([np.packbits(again[mine]).tobytes()], pa.binary()),
-                        "hashes": pa.array([pack(hashes[mine][~again[mine]], HASH_BYTES)], pa.binary())})
+        return packed_windows(batches, n, buckets)
 
     return texts.mapInArrow(run, "bucket int, places array<long>, versions array<long>, "
-                                 "firsts array<int>, steps binary, again binary, hashes binary")
+                                 "firsts array<int>, steps binary, again binary, hashes binary, "
+                                 "checks binary")
 
 
 def settle_bucket(rows: pa.Table, groups: int) -> pa.Table:
     """The repeated windows of one bucket, one packed row for each group of documents."""
-    places, versions, starts, again, hashes = [], [], [], [], []
+    places, versions, starts, again, hashes, checks = [], [], [], [], [], []
     for row in rows.to_pylist():
         steps = unpack(row["steps"], 4)
         first = np.array(row["firsts"])
@@ -138,14 +154,14 @@ def settle_bucket(rows: pa.Table, groups: int) -> pa.Table:
         versions.append(np.repeat(np.array(row["versions"]), counts))
         repeated = np.unpackbits(np.frombuffer(row["again"], np.uint8), count=len(steps)).astype(bool)
         again.append(repeated)
-        each = np.zeros(len(steps), np.int64)
-        each[~repeated] = unpack(row["hashes"], HASH_BYTES)
-        hashes.append(each)
-    place, version, start, repeated, hashed = map(
-        np.concatenate, (places, versions, starts, again, hashes))
+        hashes.append(unpack(row["hashes"], 8))
+        checks.append(unpack(row["checks"], CHECK_BYTES).astype(np.uint32))
+    place, version, start, repeated, hashed, check = map(
+        np.concatenate, (places, versions, starts, again, hashes, checks))
     asked = np.flatnonzero(~repeated)
-    order = asked[np.lexsort((start[asked], version[asked], place[asked], hashed[asked]))]
-    new = np.append(True, np.diff(hashed[order]) != 0)
+    order = np.lexsort((start[asked], version[asked], place[asked], check, hashed))
+    new = np.append(True, (np.diff(hashed[order]) != 0) | (np.diff(check[order]) != 0))
+    order = asked[order]
     origin = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
     twin = (place[order] == place[origin]) & (version[order] == version[origin]) & \
         (start[order] == start[origin])

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from newsloom.llm import repeated_bytes, repeated_words
@@ -45,6 +46,28 @@ def test_repeated_words(rows_of, n):
     assert [tuple(r)[1:] for r in got] == plain_removal(texts, n)
 
 
+def test_windows_that_share_most_of_a_hash_are_different(monkeypatch):
+    """The first hash of every window agrees in its lower seven bytes, or in all eight."""
+    rolling, calls = repeated_words.rolling_hashes, []
+
+    def alike(words, n):
+        calls.append(n)
+        whole = rolling(words, n)
+        return whole if len(calls) % 2 == 0 else whole & np.uint64(mask)
+
+    texts = [" ".join(f"{i}x{j}" for j in range(30)) for i in range(5)]
+    texts.append(texts[2])
+    for mask in (0xFF << 56, 0):
+        batch = pa.RecordBatch.from_pydict({"place": list(range(6)), "version": [0] * 6, "text": texts})
+        monkeypatch.setattr(repeated_words, "rolling_hashes", alike)
+        rows = pa.Table.from_batches([b for i in range(6) for b in repeated_words.packed_windows(
+            [batch.slice(i, 1)], 20, 1)])
+        monkeypatch.undo()
+        found = repeated_words.gather_documents(repeated_words.settle_bucket(rows, 1))
+        assert found.column("place").to_pylist() == [5]
+        assert repeated_words.unpack(found.column("starts")[0].as_py(), 4).tolist() == list(range(11))
+
+
 def test_repeated_rows_are_one_document(spark):
     text = " ".join(map(str, range(30)))
     rows = [(1, text), (1, text), (1, "a " + text), (None, "b " + text), (None, None)]
