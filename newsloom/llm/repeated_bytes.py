@@ -11,6 +11,10 @@ A shard sorts the suffixes of its segments by Larsson-Sadakane refinement, as
 far as ``length`` bytes. Suffixes that are still tied then are copies. Since
 the anchor decides the shard, copies never lie in two shards, and no shard has
 to be merged with another.
+
+An anchor amid very many different texts would overfill its shard. Its segments
+are taken apart into strings, and each string goes to the shard that its own
+digest names, once for each batch of texts.
 """
 
 from __future__ import annotations
@@ -31,6 +35,8 @@ LENGTH = 400
 GRAM = 32
 INDEX_BITS = 24
 SEGMENT_BYTES = 250_000  # texts cut at a time; the arrays over them stay in the processor's cache
+CROWD = 5_000  # different segments around one anchor that a shard takes, at most 4 MB
+SEGMENT, KNOWN = -1, -2  # rows of a shard that are not single strings
 KEY = ("place", "version")
 BYTE_HASHES = np.array([xxhash.xxh64_intdigest(bytes([b])) for b in range(256)], np.uint64)
 
@@ -165,33 +171,112 @@ def copies(texts: list[bytes], length: int) -> list[np.ndarray]:
     return [found[e - len(t):e - length + 1] for t, e in zip(texts, ends.tolist(), strict=True)]
 
 
+def alike(digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For rows of two numbers, whether another row is equal, and whether an equal one came before."""
+    order = np.lexsort(digests.T)
+    same = (digests[order[1:]] == digests[order[:-1]]).all(axis=1)
+    several, again = np.zeros((2, len(digests)), bool)
+    again[order[1:]] = same
+    several[order[1:]] |= same
+    several[order[:-1]] |= same
+    return several, again
+
+
+def flag_rows(owner: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """Each owner, in rising order, with the bits of its places set."""
+    cuts = np.flatnonzero(np.diff(owner, prepend=-1))
+    for o, places in zip(owner[cuts].tolist(), np.split(at, cuts[1:]), strict=False):
+        bits = np.zeros(int(places.max()) + 1, bool)
+        bits[places] = True
+        yield o, np.packbits(bits).tobytes()
+
+
+def scattered(crowd: list[tuple[int, int, bytes]], length: int, shards: int) -> Iterator[pa.RecordBatch]:
+    """The strings of segments ``anchor, content, bytes``, each for the shard of its digest.
+
+    Strings that occur several times here are known to be copies. One of each
+    goes on, to meet those of other batches.
+    """
+    counts = np.array([len(data) - length + 1 for *_, data in crowd])
+    owner = np.repeat(np.arange(len(crowd)), counts)
+    at = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    joined = b"".join([xxhash.xxh3_128_digest(data[i:i + length])
+                       for (*_, data), n in zip(crowd, counts.tolist(), strict=True) for i in range(n)])
+    digests = np.frombuffer(joined, np.uint64).reshape(-1, 2)
+    anchors, contents = (np.array([c[i] for c in crowd], np.int64) for i in range(2))
+    several, again = alike(digests)
+    known = list(flag_rows(owner[several], at[several]))
+    mine = np.array([o for o, _ in known], np.int64)
+    yield shard_rows(contents[mine] % shards, anchors[mine], contents[mine],
+                     np.full(len(mine), KNOWN), [flags for _, flags in known])
+    sent = np.flatnonzero(~again)
+    yield shard_rows((digests[sent, 0] % np.uint64(shards)).astype(np.int64), anchors[owner[sent]],
+                     contents[owner[sent]], at[sent], [joined[i:i + 16] for i in (sent * 16).tolist()])
+
+
+def shard_rows(shard: np.ndarray, anchor: np.ndarray, content: np.ndarray, at: np.ndarray,
+               data: list[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({
+        "shard": pa.array(shard, pa.int64()), "anchor": pa.array(anchor, pa.int64()),
+        "content": pa.array(content, pa.int64()), "at": pa.array(at, pa.int64()),
+        "bytes": pa.array(data, pa.binary())})
+
+
+def settle_shard(shard: pa.Table, length: int) -> pa.Table:
+    """``anchor, content, flags`` of a shard's segments and strings; flags of one segment add up."""
+    at = shard.column("at").to_numpy()
+    whole, known, single = (np.flatnonzero(x) for x in (at == SEGMENT, at == KNOWN, at >= 0))
+    flags = [np.packbits(f).tobytes() for f in copies(shard.column("bytes").take(whole).to_pylist(), length)]
+    flags += shard.column("bytes").take(known).to_pylist()
+    rows = [whole, known]
+    if len(single):
+        digests = np.frombuffer(b"".join(shard.column("bytes").take(single).to_pylist()), np.uint64).reshape(-1, 2)
+        found = single[alike(digests)[0]]
+        names = np.column_stack([shard.column(c).to_numpy()[found] for c in ("content", "anchor")])
+        order = np.lexsort(names.T)
+        found, names = found[order], names[order]
+        new = (np.diff(names, axis=0, prepend=names[:1]) != 0).any(axis=1)
+        owned = list(flag_rows(np.cumsum(new), at[found]))
+        flags += [f for _, f in owned]
+        rows.append(found[np.flatnonzero(new | (np.arange(len(found)) == 0))])
+    rows = np.concatenate(rows)
+    return pa.table({"anchor": shard.column("anchor").take(rows), "content": shard.column("content").take(rows),
+                     "flags": pa.array(flags, pa.binary())})
+
+
 def partial_copies(segments_: DataFrame, texts: DataFrame, length: int) -> DataFrame:
-    """``anchor, content, flags`` for segments whose anchor also occurs in other text."""
+    """``anchor, content, flags`` for segments whose anchor also occurs in other text.
+
+    Segments of a crowded anchor may have several rows, whose flags add up.
+    """
     each = segments_.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct(*KEY, "first", "strings")).alias("one"))
     several = each.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1")
-    asked = (each.join(several, "anchor").select("one.*", "anchor", "content")
-             .groupBy(*KEY).agg(F.collect_list(F.struct("anchor", "content", "first", "strings")).alias("asked")))
+    asked = (each.join(several, "anchor")
+             .select("one.*", "anchor", "content", (F.col("kinds") > CROWD).alias("crowded"))
+             .groupBy(*KEY).agg(F.collect_list(F.struct("anchor", "content", "first", "strings", "crowded"))
+                                .alias("asked")))
+    shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
+            crowd = []
             for text, asked in zip(batch.column("text"), batch.column("asked"), strict=True):
-                data, rows = text.as_py().encode(), asked.as_py()
-                yield pa.RecordBatch.from_pydict({
-                    "anchor": pa.array([r["anchor"] for r in rows], pa.int64()),
-                    "content": pa.array([r["content"] for r in rows], pa.int64()),
-                    "bytes": pa.array([data[r["first"]:r["first"] + r["strings"] + length - 1]
-                                       for r in rows], pa.binary())})
+                data = text.as_py().encode()
+                rows = [(r["anchor"], r["content"], data[r["first"]:r["first"] + r["strings"] + length - 1],
+                         r["crowded"]) for r in asked.as_py()]
+                crowd += [r[:3] for r in rows if r[3]]
+                rows = [r for r in rows if not r[3]]
+                anchor, content = (np.array([r[i] for r in rows], np.int64) for i in range(2))
+                yield shard_rows(anchor % shards, anchor, content, np.full(len(rows), SEGMENT), [r[2] for r in rows])
+            if crowd:
+                yield from scattered(crowd, length, shards)
 
     def settle(shard: pa.Table) -> pa.Table:
-        flags = copies(shard.column("bytes").to_pylist(), length)
-        return pa.table({"anchor": shard.column("anchor"), "content": shard.column("content"),
-                         "flags": pa.array([np.packbits(f).tobytes() for f in flags], pa.binary())})
+        return settle_shard(shard, length)
 
-    shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
     return (texts.join(asked, list(KEY)).select("text", "asked")
-            .mapInArrow(cut, "anchor long, content long, bytes binary")
-            .withColumn("shard", F.pmod("anchor", F.lit(shards)))
+            .mapInArrow(cut, "shard long, anchor long, content long, at long, bytes binary")
             .groupBy("shard").applyInArrow(settle, "anchor long, content long, flags binary"))
 
 
@@ -233,8 +318,8 @@ def without(text: bytes, spans: list[dict], length: int) -> tuple[int, int, int,
     copied = np.zeros(len(text) + 1, bool)
     for span in spans:
         first, strings, flags = span["first"], span["strings"], span["flags"]
-        copied[first:first + strings] = True if flags is None else \
-            np.unpackbits(np.frombuffer(flags, np.uint8), count=strings)
+        copied[first:first + strings] |= True if flags is None else \
+            np.unpackbits(np.frombuffer(flags, np.uint8), count=strings).astype(bool)
     if not copied.any():
         return len(text), 0, 0, text
     # Runs of copied strings; each covers ``length - 1`` bytes beyond its last start.

@@ -103,6 +103,20 @@ def test_repeated_bytes(spark, rows_of, length):
     assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got] == plain_copies(texts, length)
 
 
+def test_crowded_anchors_are_taken_apart(monkeypatch, spark, rows_of):
+    monkeypatch.setattr(repeated_bytes, "CROWD", 1)
+    test_repeated_bytes(spark, rows_of, 40)
+
+
+def test_strings_of_a_crowd_are_spread_over_the_shards():
+    rng = random.Random(7)
+    line = "A line that stands in very many different texts. "
+    crowd = [(1, i, (passage + line + passage[::-1]).encode()) for i in range(300)
+             for passage in ["".join(rng.choice("abcdef ") for _ in range(50))]]
+    shards = np.concatenate([b.column("shard").to_numpy() for b in repeated_bytes.scattered(crowd, 100, 8)])
+    assert np.bincount(shards, minlength=8).max() < len(shards) / 4
+
+
 def test_string_ranks():
     rng = random.Random(6)
     for _ in range(60):
