@@ -87,7 +87,7 @@ def segment_rows(texts: DataFrame, length: int) -> DataFrame:
             whole = batch.column("text").cast(pa.binary()).to_pylist()
             ends = np.cumsum([len(t) for t in whole])
             joined = b"".join(whole)
-            for part, offset, data, stops in pieces(joined, ends):
+            for part, offset, data, stops in pieces(joined, ends, length):
                 anchor, first, strings = segments(data, stops, length)
                 doc = np.searchsorted(stops, first, side="right") + part
                 content = np.array([xxhash.xxh64_intdigest(joined[i:j]) for i, j in zip(
@@ -103,7 +103,7 @@ def segment_rows(texts: DataFrame, length: int) -> DataFrame:
                                  "first long, strings long")
 
 
-def pieces(joined: bytes, ends: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def pieces(joined: bytes, ends: np.ndarray, length: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """The joined texts, as first document, offset, bytes and ends; a huge text comes alone.
 
     A piece is indexed with ``INDEX_BITS`` bits. A text beyond that is taken
@@ -117,7 +117,7 @@ def pieces(joined: bytes, ends: np.ndarray) -> Iterator[tuple[int, int, np.ndarr
     for doc, end in enumerate(ends.tolist()):
         begin = int(ends[doc - 1]) if doc else 0
         for at in range(begin, max(end, begin + 1), most // 2):
-            stop = min(at + most // 2 + LENGTH - 1, end)
+            stop = min(at + most // 2 + length - 1, end)
             yield doc, at, data[at:stop], np.array([stop - at])
 
 

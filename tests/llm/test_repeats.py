@@ -117,6 +117,15 @@ def test_strings_of_a_crowd_are_spread_over_the_shards():
     assert np.bincount(shards, minlength=8).max() < len(shards) / 4
 
 
+@pytest.mark.parametrize("length", [40, 400, 900])
+def test_pieces_of_a_huge_text_hold_each_string_once(length):
+    size = (1 << repeated_bytes.INDEX_BITS) + 5_000
+    starts = [(at, at + len(data) - length + 1) for _, at, data, _ in
+              repeated_bytes.pieces(bytes(size), np.array([size]), length) if len(data) >= length]
+    assert [a for a, _ in starts] == [0] + [b for _, b in starts[:-1]]
+    assert starts[-1][1] == size - length + 1
+
+
 def test_string_ranks():
     rng = random.Random(6)
     for _ in range(60):
