@@ -40,9 +40,9 @@ def plain_removal(texts, n):
 
 
 @pytest.mark.parametrize("n", [5, 20])
-def test_repeated_words(rows_of, n):
+def test_repeated_words(spark, rows_of, n):
     texts = made_up_texts(n)
-    got = sorted(repeated_words.remove_repeats(rows_of(texts), n).collect())
+    got = sorted(repeated_words.remove_repeats(spark, rows_of(texts), n).collect())
     assert [tuple(r)[1:] for r in got] == plain_removal(texts, n)
 
 
@@ -57,28 +57,39 @@ def test_windows_that_share_most_of_a_hash_are_different(monkeypatch):
 
     texts = [" ".join(f"{i}x{j}" for j in range(30)) for i in range(5)]
     texts.append(texts[2])
+    every_word = [repeated_words.pack(np.diff(np.arange(30), prepend=0), 8)]
     for mask in (0xFF << 56, 0):
-        batch = pa.RecordBatch.from_pydict({"place": list(range(6)), "version": [0] * 6, "text": texts})
+        batch = pa.RecordBatch.from_pydict({"base": [i * 1000 for i in range(6)], "text": texts,
+                                            "found": [every_word] * 6})
         monkeypatch.setattr(repeated_words, "rolling_hashes", alike)
-        rows = pa.Table.from_batches([b for i in range(6) for b in repeated_words.packed_windows(
-            [batch.slice(i, 1)], 20, 1)])
+        rows = pa.Table.from_batches([b for i in range(6) for b in repeated_words.window_rows(
+            [batch.slice(i, 1)], 20, 10, 1)])
         monkeypatch.undo()
-        found = repeated_words.gather_documents(repeated_words.settle_bucket(rows, 1))
-        assert found.column("place").to_pylist() == [5]
-        assert repeated_words.unpack(found.column("starts")[0].as_py(), 4).tolist() == list(range(11))
+        found = repeated_words.repeated_places(rows, 10 ** 6).column("found").to_pylist()
+        assert np.cumsum(repeated_words.unpack(found[0], 8)).tolist() == list(range(5000, 5011))
+
+
+@pytest.mark.parametrize("size", [64, 1000])
+def test_any_division_into_buckets_and_pages_gives_the_same(spark, rows_of, size):
+    texts = made_up_texts(1)  # with texts that lie in several pages
+    got = sorted(repeated_words.remove_repeats(spark, rows_of(texts), 5, bucket_bytes=size,
+                                               page_bytes=size).collect())
+    assert [tuple(r)[1:] for r in got] == plain_removal(texts, 5)
 
 
 def test_repeated_rows_are_one_document(spark):
     text = " ".join(map(str, range(30)))
     rows = [(1, text), (1, text), (1, "a " + text), (None, "b " + text), (None, None)]
-    got = repeated_words.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = repeated_words.remove_repeats(
+        spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
     removed = sorted((str(r.doc_id), r.n_words, r.n_removed) for r in got)
     assert removed[-2:] == [("None", 0, 0), ("None", 31, 0)]
     assert removed[:3] == [("1", 30, 30), ("1", 30, 30), ("1", 31, 30)]
 
 
 def test_no_documents(spark):
-    assert repeated_words.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+    assert repeated_words.remove_repeats(
+        spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
     assert repeated_bytes.remove_copies(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
