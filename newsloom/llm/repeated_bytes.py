@@ -27,6 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.llm.hot_keys import HOT_SHARE
 from newsloom.llm.repeated_words import numbered, rolling_hashes
 from newsloom.llm.tables import documents, slices
 from newsloom.sources.store import snapshot
@@ -275,7 +276,8 @@ def partial_copies(segments_: DataFrame, texts: DataFrame, length: int) -> DataF
     def settle(shard: pa.Table) -> pa.Table:
         return settle_shard(shard, length)
 
-    return (texts.join(asked, list(KEY)).select("text", "asked")
+    # The same columns as in the last join of remove_copies, so that texts are shuffled once.
+    return (texts.join(asked, list(KEY)).select("doc_id", "text", "asked")
             .mapInArrow(cut, "shard long, anchor long, content long, at long, bytes binary")
             .groupBy("shard").applyInArrow(settle, "anchor long, content long, flags binary"))
 
@@ -290,11 +292,17 @@ def remove_copies(spark: SparkSession, docs: DataFrame, length: int = LENGTH, id
     """
     texts = numbered(docs, id_col, text_col)
     found = snapshot(spark, segment_rows(texts, length), "segments")
-    whole = found.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    whole = snapshot(spark, found.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"))
+                     .filter("n > 1"), "repeated-segments")
     partial = partial_copies(found, texts, length)
     marked = (whole.select("anchor", "content", F.lit(None).cast("binary").alias("flags"))
               .unionByName(partial.join(whole, ["anchor", "content"], "left_anti")))
-    spans = (found.join(marked, ["anchor", "content"]).groupBy(*KEY)
+    # A segment in a large share of all places would fill one task. There are few such segments.
+    frequent = F.broadcast(whole.filter(F.col("n") > found.count() * HOT_SHARE)
+                           .select("anchor", "content"))
+    spans = (found.join(frequent, ["anchor", "content"]).withColumn("flags", F.lit(None).cast("binary"))
+             .unionByName(found.join(frequent, ["anchor", "content"], "left_anti")
+                          .join(marked, ["anchor", "content"])).groupBy(*KEY)
              .agg(F.collect_list(F.struct("first", "strings", "flags")).alias("spans")))
     joined = texts.join(spans, list(KEY), "left").select("doc_id", "text", "spans")
     id_type = joined.schema["doc_id"].dataType.simpleString()
