@@ -25,25 +25,50 @@ from newsloom.session import scratch_path
 
 END_ID = 1
 BLOCK_IDS = 1 << 18
+WORDS_AT_ONCE = 1000
+# Always a word apart from the letters before it, and in no special string.
+PUNCTUATION = b".,;:!?&%*()[]{}\"#$+-=/_~@"
 
 
-def library_ids(bpe: WordBpe, chunks: list[bytes]) -> list[bytes]:
+def library_ids(bpe: WordBpe, chunks: set[bytes]) -> dict[bytes, bytes]:
     """What the tokenizers library makes of each chunk, as packed unsigned 32-bit integers.
 
-    The library encodes the chunks in one call, with a special string between
-    them; chunks that hold a special string themselves go one by one.
+    Most chunks are one word of letters, perhaps with punctuation behind it.
+    Such words are encoded many at a time and told apart by the ids that end a
+    word. All other chunks go one by one.
     """
-    between, between_id = next(iter(bpe.special.items()))
-    plain = [c for c in chunks if not any(s in c for s in bpe.special)]
-    ids = np.array(bpe.library.encode(between.join(plain).decode(), add_special_tokens=False).ids,
-                   dtype="<u4")
-    cuts = np.flatnonzero(ids == between_id)
-    packed = ids.tobytes()
-    starts, stops = [0, *((cuts + 1) * 4).tolist()], [*(cuts * 4).tolist(), len(packed)]
-    found = {c: packed[i:j] for c, i, j in zip(plain, starts, stops, strict=False)}
-    return [found[c] if c in found else np.array(
-        bpe.library.encode(c.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-        for c in chunks]
+    words, ended, stems, others = set(), [], [], []
+    for chunk in chunks:
+        word = chunk.rstrip(PUNCTUATION)
+        if not (word.isalpha() or word.decode().isalpha()):
+            others.append(chunk)
+            continue
+        words.add(word)
+        if len(word) < len(chunk):
+            ended.append(chunk)
+            stems.append(word)
+    ends = [c[len(w):] for c, w in zip(ended, stems, strict=True)]
+    others += set(ends)
+    found, words = {}, list(words)
+    parts = [words[i:i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
+    for part, ids in zip(parts, _encoded(bpe, [b" ".join(p) for p in parts]), strict=True):
+        packed = ids.tobytes()
+        stops = ((np.flatnonzero(bpe.ends_word[ids]) + 1) * 4).tolist()
+        if len(stops) == len(part):
+            found.update(zip(part, [packed[i:j] for i, j in zip([0, *stops], stops, strict=False)],
+                             strict=True))
+        else:  # lower case splits some letters into a letter and a mark
+            others += part
+    found.update(zip(others, (ids.tobytes() for ids in _encoded(bpe, others)), strict=True))
+    for chunk, word, end in zip(ended, stems, ends, strict=True):
+        found[chunk] = found[word] + found[end]
+    return found
+
+
+def _encoded(bpe: WordBpe, texts: list[bytes]) -> Iterator[np.ndarray]:
+    for encoding in bpe.library.encode_batch_fast([t.decode() for t in texts],
+                                                  add_special_tokens=False):
+        yield np.array(encoding.ids, "<u4")
 
 
 @lru_cache(maxsize=2)
@@ -54,8 +79,8 @@ def _cache(path: str) -> ChunkCache:
 def encode_texts(path: str, texts: list[bytes]) -> list[bytes]:
     bpe, cache = load(path), _cache(path)
     split = [text.split() for text in texts]
-    if new := list(cache.missing(split)):
-        cache.update(zip(new, library_ids(bpe, new), strict=True))
+    if new := cache.missing(split):
+        cache.update(library_ids(bpe, new))
     return [b"".join(map(cache.__getitem__, chunks)) for chunks in split]
 
 

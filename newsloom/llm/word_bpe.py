@@ -11,6 +11,7 @@ own ids, which is the library's default.
 from __future__ import annotations
 
 import json
+import os
 import re
 import unicodedata
 from functools import lru_cache
@@ -37,6 +38,7 @@ class WordBpe:
 
     ``mid[b]`` and ``end[b]`` are the ids of byte ``b`` inside and at the end
     of a word. ``merges[rank]`` is ``(left id, right id, merged id)``.
+    ``ends_word[id]`` tells whether a token closes a word.
     """
 
     def __init__(self, path: str):
@@ -61,6 +63,7 @@ class WordBpe:
             self.tokens[i] = token
         for token, i in self.special.items():
             self.tokens[i] = token.decode()
+        self.ends_word = np.array([t.endswith(suffix) for t in self.tokens])
         self._byte_of = {c: b for b, c in enumerate(alphabet)}
         self._special_at = re.compile(b"(" + b"|".join(map(re.escape, self.special)) + b")") \
             if self.special else None
@@ -94,6 +97,7 @@ class WordBpe:
 @lru_cache(maxsize=2)
 def load(path: str) -> WordBpe:
     """The file's rules, read once per Python worker."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     return WordBpe(path)
 
 
@@ -110,7 +114,7 @@ class ChunkCache(dict):
     def missing(self, split: list[list[bytes]]) -> set[bytes]:
         """Chunks of the split texts that must be encoded now; the others stay readable."""
         chunks = set().union(*split)
-        new = {c for c in chunks if c not in self}
+        new = chunks - self.keys()
         if len(self) + len(new) > self.limit:
             self.clear()
             return chunks
