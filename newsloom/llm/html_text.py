@@ -24,6 +24,7 @@ from html.parser import HTMLParser
 from typing import NamedTuple
 from urllib.parse import urlsplit
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +35,9 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label "
                    "mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 ARTICLE = frozenset(("article", "main"))
-NEVER_TEXT = frozenset("head title script style noscript template nav aside form button select textarea "
-                       "iframe object svg canvas audio video dialog footer".split())
+NEVER_TEXT = frozenset("head title script style noscript template button select textarea "
+                       "iframe object svg canvas audio video".split())
+BESIDE_ARTICLE = frozenset("nav aside form dialog footer header".split())
 # Names of parts that are not the article. They must fill a class name: "has-sidebar" is not a sidebar.
 NAME = (r"(?:ads?|advert\w*|banners?|breadcrumbs?|comments?|consent|cookies?|disqus|footer|login|"
         r"menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|"
@@ -59,16 +61,16 @@ class Element(NamedTuple):
 
     tag: str = ""
     in_article: bool = False
-    dropped: bool = False  # by the kind of an element
-    named: tuple[int, ...] = ()  # elements around it, or itself, that their names would drop
+    dropped: bool = False  # in an element that never holds text
+    named: tuple[int, ...] = ()  # elements around it, or itself, that their kind or names would drop
     article: int = -1  # the innermost article element
 
 
 class LineParser(HTMLParser):
     """Cuts a page into lines of text, however broken its markup is.
 
-    Names are only hints, so they never drop the article or what holds it.
-    Which article element that is, teasers and comments being others, is known
+    Kinds and names of elements are only hints, so they never drop the article or
+    what holds it: whole pages stand in one form, or behind a menu never closed. Which article element that is, teasers and comments being others, is known
     at the end of the page: the one with most text.
     """
 
@@ -79,7 +81,8 @@ class LineParser(HTMLParser):
         self._open = [Element()]
         self._names: list[str] = []
         self._articles: list[Element] = []
-        self._kept: set[int] = set()  # elements that stay in spite of their names
+        self._kept: set[int] = set()  # elements that stay in spite of their kind and names
+        self._by_kind: set[int] = set()
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         return self.parse_bogus_comment(i)
@@ -97,6 +100,8 @@ class LineParser(HTMLParser):
             return [Line(text, e.in_article, e.dropped or not self._kept.issuperset(e.named))
                     for text, e in self._found]
 
+        if all(line.dropped for line in judged()) and not self._articles:
+            self._kept |= self._by_kind
         if not any(a.named for a in self._articles):
             return judged()
         sizes = [0] * len(self._articles)
@@ -126,8 +131,11 @@ class LineParser(HTMLParser):
         names = " ".join(marks.get(k, "") for k in ("class", "id", "role"))
         main = tag == "main" or marks.get("itemprop") == "articleBody" or marks.get("role") == "main"
         in_article = in_article or main or tag in ARTICLE
-        dropped = dropped or tag in NEVER_TEXT or (tag == "header" and not in_article) or "hidden" in marks
-        if attrs and tag not in ("html", "body") and NOT_ARTICLE.search(names):
+        dropped = dropped or tag in NEVER_TEXT or "hidden" in marks
+        by_kind = tag in BESIDE_ARTICLE and not (tag == "header" and in_article)
+        if by_kind or (attrs and tag not in ("html", "body") and NOT_ARTICLE.search(names)):
+            if by_kind:
+                self._by_kind.add(len(self._names))
             named = (*named, len(self._names))
             self._names.append(names)
         if main:
@@ -166,29 +174,42 @@ def page_lines(html: str) -> list[Line]:
     return parser.lines()
 
 
-def shared_lines(page: list[str], other: list[str]) -> set[int]:
-    """Indexes in ``page`` of a longest common subsequence of the two pages' lines.
+def common_lengths(page: list[str], other: list[str]) -> np.ndarray:
+    """Lengths of the longest common subsequences of ``other`` with each beginning of ``page``.
 
-    Each row of the dynamic programme is one integer with a bit for each line.
+    A row of the dynamic programme is one integer with a bit for each line.
     """
     places: dict[str, int] = {}
     for i, line in enumerate(page):
         places[line] = places.get(line, 0) | 1 << i
     full = (1 << len(page)) - 1
-    row, rows = full, []
+    row = full
     for line in other:
         hits = row & places.get(line, 0)
         row = ((row + hits) | (row - hits)) & full
-        rows.append(row)
-    found, i, j = set(), len(page), len(other)
-    while i and j:
-        if rows[j - 1] >> (i - 1) & 1:
-            i -= 1
-        else:
-            j -= 1
-            if not j or rows[j - 1] >> (i - 1) & 1:
-                i -= 1
-                found.add(i)
+    bits = np.frombuffer(row.to_bytes(len(page) // 8 + 1, "little"), np.uint8)
+    return np.append(0, np.cumsum(1 - np.unpackbits(bits, count=len(page), bitorder="little").astype(int)))
+
+
+def shared_lines(page: list[str], other: list[str]) -> set[int]:
+    """Indexes in ``page`` of a longest common subsequence of the two pages' lines.
+
+    The other page is halved, and the page where both halves match best, so
+    memory grows with the pages and not with their product.
+    """
+    both = set(page) & set(other)
+    found = set()
+    parts = [([i for i, line in enumerate(page) if line in both], [line for line in other if line in both])]
+    while parts:
+        mine, theirs = parts.pop()
+        if len(theirs) == 1:
+            found.update([i for i in mine if page[i] == theirs[0]][:1])
+        elif mine and theirs:
+            lines, half = [page[i] for i in mine], len(theirs) // 2
+            together = common_lengths(lines, theirs[:half]) + \
+                common_lengths(lines[::-1], theirs[half:][::-1])[::-1]
+            cut = int(together.argmax())
+            parts += [(mine[:cut], theirs[:half]), (mine[cut:], theirs[half:])]
     return found
 
 
@@ -206,14 +227,14 @@ class Page(NamedTuple):
 
 def main_text(page: Page, beside: list[Page]) -> str:
     """The lines of ``page`` that are its own, joined by line breaks."""
+    if any(x.in_article and not x.dropped for x in page.lines):
+        return "\n".join(x.text for x in page.lines if x.in_article and not x.dropped)
     near = [p for p in beside if p.host == page.host and page.host]
     template: set[int] = set()
     if near:
         nearest = max(near, key=lambda p: common_start(p.path, page.path))
         template = shared_lines([x.text for x in page.lines], [x.text for x in nearest.lines])
-    has_article = any(x.in_article and not x.dropped for x in page.lines)
-    return "\n".join(x.text for i, x in enumerate(page.lines)
-                     if not x.dropped and (x.in_article if has_article else i not in template))
+    return "\n".join(x.text for i, x in enumerate(page.lines) if not x.dropped and i not in template)
 
 
 def parsed(page_id: object, url: str | None, html: str) -> Page:

@@ -40,6 +40,24 @@ def test_names_never_drop_the_article():
     assert kept('<div class="page has-sidebar">Story<div class="sidebar">Aside</div></div>') == ["Story"]
 
 
+def test_forms_and_open_menus_never_drop_the_article():
+    def kept(html):
+        return [x.text for x in html_text.page_lines(html) if not x.dropped]
+
+    story = "<article><p>Story</p><form>Search</form></article>"
+    assert kept(f"<form>{story}</form>") == ["Story"]
+    assert kept(f"<nav><a>Home</a>{story}<footer>End</footer>") == ["Home", "Story"]
+    assert kept("<form><main>Story</main><aside>More</aside></form>") == ["Story"]
+    assert kept("<form><div>Story</div><button>Go</button></form>") == ["Story"]
+    assert kept("<div>Story</div><form>Search</form><header>Site</header>") == ["Story"]
+
+
+def test_pages_of_very_many_lines():
+    page = [f"own {i}" if i % 2 else f"menu {i}" for i in range(200_000)]
+    other = [f"menu {i}" for i in range(200_000) if i % 500 == 0]
+    assert html_text.shared_lines(page, other) == set(range(0, 200_000, 500))
+
+
 def test_lines_shared_with_the_nearest_page_are_template(spark):
     got = texts(spark, [(i, f"https://b.example/news/{i}", PLAIN.format(f"Story {i}")) for i in range(5)]
                 + [(9, "https://c.example/", PLAIN.format("Alone"))])
