@@ -10,8 +10,9 @@ given new parameters, but not in texts that only share a phrase. A document may
 hold several copies of an item, each with its own values.
 
 An item shorter than a window is found by its exact words anywhere in a
-document, since so few words of a template would fit many texts. With new
-parameters it is found where it is the whole document.
+document, since so few words of a template would fit many texts. If it stands in
+many different texts it is a common word or phrase, and marks none of them. With
+new parameters it is found where it is the whole document.
 
 Everything is built-in SQL expressions. The documents are scanned and probed in
 place; only matches are shuffled.
@@ -27,7 +28,10 @@ from newsloom.sources.store import snapshot
 
 WINDOW_WORDS = 8
 MIN_SHARE = 0.5
-BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 32 << 20  # as stored; about ten times that in memory
+# A short item in more texts than this is a common phrase, not a leaked question.
+COMMON_SHARE = 0.001
+COMMON_TEXTS = 20
 
 # Measures, currencies and periods that a changed question may swap.
 UNITS = ("mm cm m km in ft yd mi mg g kg lb oz t ml cl l gal s sec min h hr "
@@ -128,8 +132,26 @@ def consistent_shares(hits: DataFrame, pair: list[str]) -> DataFrame:
 
 
 def small(rows: DataFrame) -> DataFrame:
-    """``rows``, read from files, marked for broadcasting if they are few enough."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+    """``rows``, read from files, marked for broadcasting if they take few bytes.
+
+    Larger ones are left to Spark, which joins them by a shuffle.
+    """
+    stored = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return F.broadcast(rows) if stored <= BROADCAST_BYTES else rows
+
+
+def brief_leaks(spark: SparkSession, texts: DataFrame, brief: DataFrame, lengths: list[int]) -> DataFrame:
+    """``doc_id, item_id`` for items of fewer words than a window, unless many texts have them."""
+    plain = texts.select("doc_id", F.xxhash64("text").alias("version"),
+                         plain_words(F.lower("text")).alias("plain"))
+    exact = plain.select("doc_id", "version", F.inline(F.concat(
+        *(exact_hashes(F.col("plain"), n) for n in lengths))))
+    found = snapshot(spark, exact.join(small(brief), ["n", "hash"]).select("doc_id", "version", "item_id"),
+                     "brief-leaks")
+    most = max(COMMON_TEXTS, int(COMMON_SHARE * texts.count()))
+    rare = (found.groupBy("item_id", "version").agg(F.lit(1)).groupBy("item_id")
+            .agg(F.count(F.lit(1)).alias("texts")).filter(F.col("texts") <= most))
+    return found.join(rare, "item_id", "left_semi").select("doc_id", "item_id")
 
 
 def leaked_items(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
@@ -180,9 +202,7 @@ def leaked_items(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
              .filter(F.col("share") >= min_share))
     lengths = sorted(r.n for r in brief.select("n").distinct().collect())
     if lengths:
-        plain = texts.select("doc_id", plain_words(F.lower("text")).alias("plain"))
-        exact = plain.select("doc_id", F.inline(F.concat(*(exact_hashes(F.col("plain"), n) for n in lengths))))
-        found = found.unionByName(exact.join(small(brief), ["n", "hash"])
+        found = found.unionByName(brief_leaks(spark, texts, brief, lengths)
                                   .select("doc_id", "item_id", F.lit(1.0).alias("share")))
     return found.groupBy("doc_id", "item_id").agg(F.max("share").alias("share"))
 

@@ -148,6 +148,14 @@ def test_short_questions_are_found_inside_documents(spark, rows_of):
     assert leaks(spark, rows_of, texts, items) == [(0, 0), (1, 1), (3, 0)]
 
 
+def test_common_words_are_no_leaks(spark, rows_of):
+    """Copies of one text count as one text that has the question."""
+    rng = random.Random(8)
+    texts = [f"{passage(rng, 12)} the {passage(rng, 5)}" for _ in range(40)]
+    texts += ["Is 7 prime? " + texts[0]] * 40
+    assert leaks(spark, rows_of, texts, ("The", "Is 7 prime?")) == [(i, 1) for i in range(40, 80)]
+
+
 def test_each_copy_of_a_question_has_its_own_values(spark, rows_of):
     rng = random.Random(5)
     changed = QUESTION.replace("12", "77").replace("Anna", "Maria")
