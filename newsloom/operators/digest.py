@@ -64,12 +64,17 @@ def _render(template: str, values: dict[str, Column]) -> Column:
     return F.concat(*parts) if parts else F.lit("")
 
 
-def drop_blocked_urls(picks: DataFrame, terms: tuple[str, ...] = BLOCKED_URL_TERMS) -> DataFrame:
-    """Remove picks whose URL holds a blocked term; slots keep their numbers."""
+def blocked_url(terms: tuple[str, ...] = BLOCKED_URL_TERMS) -> Column:
+    """Whether ``url`` holds a blocked term; a null one never does."""
     blocked = F.lit(False)
     for t in terms:
         blocked = blocked | F.coalesce(F.col("url").contains(t), F.lit(False))
-    return picks.filter(~blocked)
+    return blocked
+
+
+def drop_blocked_urls(picks: DataFrame, terms: tuple[str, ...] = BLOCKED_URL_TERMS) -> DataFrame:
+    """Remove picks whose URL holds a blocked term; slots keep their numbers."""
+    return picks.filter(~blocked_url(terms))
 
 
 def drop_blocked_urls_job(spark: SparkSession, root: str) -> DataFrame:
@@ -283,15 +288,19 @@ def digest_category(digest_id: Column) -> Column:
     return F.concat(F.upper(F.substring(field, 1, 1)), F.substr(field, F.lit(2)))
 
 
+def digest_title(category: Column, made_at: Column) -> Column:
+    when_ = dutch_datetime(made_at)
+    return (F.when(category.contains(EMPTY_CATEGORY_MARK), F.concat(F.lit("Nieuws "), when_))
+            .otherwise(F.concat(category, F.lit(" Nieuws "), when_)))
+
+
 def title_digests(digest_ids: DataFrame, replies: DataFrame) -> DataFrame:
     """``<category> Nieuws <Dutch date and time of the first reply>``."""
     first = replies.groupBy("digest_id").agg(F.min("replied_at").alias("t"))
     j = digest_ids.select("digest_id").distinct().join(first, "digest_id")
     cat = digest_category(F.col("digest_id"))
-    when_ = dutch_datetime(F.col("t"))
-    title = (F.when(cat.contains(EMPTY_CATEGORY_MARK), F.concat(F.lit("Nieuws "), when_))
-             .otherwise(F.concat(cat, F.lit(" Nieuws "), when_)))
-    return j.select("digest_id", cat.alias("category"), title.alias("title"))
+    return j.select("digest_id", cat.alias("category"),
+                    digest_title(cat, F.col("t")).alias("title"))
 
 
 def title_digests_job(spark: SparkSession, root: str) -> DataFrame:

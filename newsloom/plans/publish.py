@@ -2,9 +2,9 @@
 
 The digests to make are those the text-generation service answered: every
 distinct ``digest_id`` (``<yyyymmdd>-<category>-<...>``) of the reply log.
-Digests of one day and category are made in rounds, in id order, and each
-round's selection comes from the pool left by the rounds before it
-(consumed articles leave the pools that only take unused ones).
+Digests of one day and category are made in id order, and each selection comes
+from the pool left by the ones before it (consumed articles leave the pools that
+only take unused ones).
 
 Steps, each a DataFrame plan over all days and categories at once:
 
@@ -17,12 +17,9 @@ Steps, each a DataFrame plan over all days and categories at once:
 5. log the picks of posted digests as consumed. A digest that failed
    consumes nothing, so its articles stay available.
 
-Only step 1 has to run in rounds, and only for categories whose pool leaves
-out consumed articles: round ``r`` selects from the pool minus what rounds
-before it consumed, and whether a round's digest consumes its picks is
-decided right away (some provider completes it). Steps 2-5 then run once
-over every round's selection. The number of rounds is the largest number of
-digests of one day and category.
+Step 1 settles the digests of a day in their order, since categories that take
+only unused articles depend on what was posted before (``plans.draws``). Every
+step runs once for all digests, however many a day has.
 
 Publishing again into the same folder goes on from what is there: each
 schedule has folders of its own, digests that were posted before are left out,
@@ -41,6 +38,7 @@ from pyspark.sql import types as T
 from newsloom.functions.text import ustrip
 from newsloom.operators import digest, pools, sampling
 from newsloom.operators.changes import consumed_ids
+from newsloom.plans.draws import draw_in_turn
 from newsloom.session import scratch_path
 from newsloom.sources import tables
 from newsloom.sources.store import child_names, committed, snapshot, write_once
@@ -149,37 +147,6 @@ def reply_coverage(replies: DataFrame, providers: DataFrame) -> DataFrame:
                       F.array_contains("_s", 0).alias("has_image"))
 
 
-def sequential_categories() -> tuple[tuple[str, ...], tuple[str, ...]]:
-    """Categories whose rounds depend on consumption, and those that can go in one pass.
-
-    A category that takes consumed articles too is independent of the rounds
-    before it, provided no consuming category's pool shares a channel with it.
-    """
-    consuming = {c for c, r in sampling.DIGEST_RULES.items() if r.pool.unused_only}
-    taken = {ch for c in consuming for ch in sampling.DIGEST_RULES[c].pool.channels}
-    free = tuple(c for c, r in sampling.DIGEST_RULES.items()
-                 if c not in consuming and not taken & set(r.pool.channels))
-    return tuple(c for c in sampling.DIGEST_RULES if c not in free), free
-
-
-def successful_digests(slots: DataFrame, coverage: DataFrame) -> DataFrame:
-    """``digest_id`` of every digest some known provider completes (text and image prompt).
-
-    Failover only orders the providers; whether a digest is posted depends on
-    whether any provider has good replies for all its sections and the image
-    prompt, which ``coverage`` (``reply_coverage``) answers with one join. The
-    section count is the number of distinct stripped labels among picks that
-    survive the blocked-URL rule and have a label, a URL and text.
-    """
-    label = ustrip(F.col("label"))
-    kept = (digest.drop_blocked_urls(slots)
-            .filter((label != "") & (ustrip(F.coalesce("url", F.lit(""))) != "")
-                    & F.col("has_text")))
-    counts = kept.groupBy("digest_id").agg(F.countDistinct(label).alias("n"))
-    return (counts.join(coverage.filter("has_image"), "digest_id")
-            .filter(F.col("n_ok") >= F.col("n")).select("digest_id").distinct())
-
-
 def committed_parts(spark: SparkSession, path: str, exclude: str | None = None) -> list[str]:
     """The folders of every committed write under ``path`` but ``exclude``."""
     return [f"{path}/{d}" for d in child_names(spark, path)
@@ -242,42 +209,29 @@ def publish_digests(spark: SparkSession, articles: DataFrame, runs: DataFrame,
                     uploads: DataFrame | None, out_dir: str,
                     seed: int = sampling.DEFAULT_SEED,
                     schedule: DataFrame | None = None) -> Published:
-    """Make every scheduled digest; see the module docstring.
-
-    Only the selections of consuming categories run in rounds, each round
-    followed by the success test and its consumption entry. Generation,
-    titles, media and posts then run once over every selection.
-    """
+    """Make every scheduled digest; see the module docstring."""
     sched = snapshot(spark, schedule if schedule is not None else digest_schedule(replies),
                      "digest-schedule")
     run = schedule_key(sched)
     sched = not_posted(spark, sched, out_dir, run)
-    ordered, free = sequential_categories()
-    pool_rows = snapshot(spark, scheduled_pools(articles, runs, sched, ordered + free),
-                         "digest-pools")
-    slot_paths = []
-    if free:
-        path = f"{out_dir}/slots/{run}-one-pass"
-        write_once(round_slots(pool_rows, consumption_log(spark, f"{out_dir}/consumed"),
-                               sched.filter(F.col("category").isin(*free)), seed, free), path)
-        slot_paths.append(path)
-    seq = sched.filter(F.col("category").isin(*ordered))
-    n_rounds = seq.agg(F.max("round")).first()[0] or 0
-    coverage = snapshot(spark, reply_coverage(replies, providers), "reply-coverage") \
-        if n_rounds else None
-    for r in range(1, n_rounds + 1):
-        key = f"{run}-round-{r}"
-        path = f"{out_dir}/slots/{key}"
-        consumed = consumption_log(spark, f"{out_dir}/consumed", exclude=key)
-        write_once(round_slots(pool_rows, consumed, seq.filter(F.col("round") == r), seed,
-                               ordered), path)
-        slot_paths.append(path)
-        slots = spark.read.schema(SLOT_SCHEMA).parquet(path)
-        used = consumed_ids(slots.join(successful_digests(slots, coverage),
-                                       "digest_id", "left_semi"))
-        write_once(used, f"{out_dir}/consumed/{key}")
-    all_slots = spark.read.schema(SLOT_SCHEMA).parquet(*slot_paths) if slot_paths \
-        else spark.createDataFrame([], SLOT_SCHEMA)
+    most_rounds = sched.agg(F.max("round")).first()[0] or 0
+    complete = reply_coverage(replies, providers).filter("has_image").groupBy("digest_id").agg(
+        F.max("n_ok").alias("n_complete"))
+    due = snapshot(spark, sched.join(complete, "digest_id", "left").na.fill(0, ["n_complete"]),
+                   "digests-due")
+    slots = spark.createDataFrame([], SLOT_SCHEMA)
+    consumed = consumption_log(spark, f"{out_dir}/consumed", exclude=run)
+    for category, rule in sampling.DIGEST_RULES.items() if most_rounds else ():
+        pool = scheduled_pools(articles, runs, due, (category,)).drop("category")
+        if rule.pool.unused_only:
+            pool = pool.join(consumed, "id", "left_anti")
+        keyed = pool.join(due.filter(F.col("category") == category), "day") \
+            .withColumn("providers", F.lit(None).cast("array<string>"))
+        slots = slots.unionByName(
+            draw_in_turn(keyed, rule, seed, most_rounds)
+            .join(pool.select("id", F.col("title").alias("label"), "url", "has_text"), "id"))
+    write_once(slots, f"{out_dir}/slots/{run}")
+    all_slots = spark.read.schema(SLOT_SCHEMA).parquet(f"{out_dir}/slots/{run}")
     write_once(with_texts(all_slots, articles), f"{out_dir}/selection/{run}")
     selections = spark.read.schema(SELECTION_SCHEMA).parquet(f"{out_dir}/selection/{run}")
     return publish_round(spark, selections, replies, providers, images, uploads, out_dir,

@@ -38,6 +38,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "ai_providers": _schema(("provider", _S), ("tier", _I), ("model", _S), ("author", _S)),
     "model_replies": _schema(("digest_id", _S), ("provider", _S), ("section", _I),
                              ("http_status", _I), ("content", _S), ("replied_at", _TS)),
+    "section_replies": _schema(("id", _L), ("provider", _S), ("http_status", _I), ("content", _S)),
+    "link_queue": _schema(("link_id", _L), ("run_id", _L), ("source", _S), ("listing_url", _S),
+                          ("category", _S), ("url", _S), ("time_text", _S), ("queued_at", _TS),
+                          ("page_id", _L)),
     "image_replies": _schema(("digest_id", _S), ("http_status", _I), ("body", _S)),
     "media_uploads": _schema(("digest_id", _S), ("http_status", _I), ("body", _S)),
 }

@@ -48,15 +48,17 @@ def test_selection_sizes_follow_quota_and_backfill(published):
         assert sorted(slots) == list(range(1, len(slots) + 1)) and len(slots) <= 6
 
 
-def test_later_rounds_skip_consumed_unused_only_articles(spark, sf001, published):
-    out, res = published
-    sched = {r.digest_id: (r.round, r.category) for r in publish.digest_schedule(
+def test_later_digests_skip_what_earlier_ones_posted(spark, sf001, published):
+    _, res = published
+    sched = {r.digest_id: r for r in publish.digest_schedule(
         tables.read_table(spark, sf001, "model_replies")).collect()}
-    round1 = set(r.id for r in spark.read.parquet(f"{out}/consumed/*-round-1").collect())
-    later = [r for r in res.selections.collect()
-             if sched.get(r.digest_id, (1, ""))[0] > 1
-             and sched[r.digest_id][1] in ("Nieuws", "Entertainment")]
-    assert not {r.id for r in later} & round1
+    posted = {p.digest_id for p in res.posts.collect()}
+    used = {}
+    for r in digest.drop_blocked_urls(res.selections).collect():
+        if r.digest_id in posted:
+            used.setdefault(r.id, set()).add(sched[r.digest_id].round)
+    later = [r for r in res.selections.collect() if sched[r.digest_id].category != "Sport"]
+    assert not [r for r in later if min(used.get(r.id, {99})) < sched[r.digest_id].round]
 
 
 def test_consumed_are_unblocked_picks_of_posted_digests(spark, published):
