@@ -26,7 +26,7 @@ JOB_MODULES = (
     "newsloom.operators.digest", "newsloom.operators.extract", "newsloom.operators.pools",
     "newsloom.operators.quality", "newsloom.operators.runs", "newsloom.operators.sampling",
     "newsloom.operators.similarity", "newsloom.operators.trends", "newsloom.plans.ingest",
-    "newsloom.plans.publish", "newsloom.plans.scheduled", "newsloom.streaming.hourly_counts",
+    "newsloom.plans.publish", "newsloom.plans.regional", "newsloom.plans.scheduled", "newsloom.streaming.hourly_counts",
     "newsloom.streaming.ingest", "newsloom.streaming.new_links",
     "newsloom.streaming.publish", "newsloom.streaming.run_ledger",
     "newsloom.streaming.trend_counts")

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import collapse_ws, contains_any, url_path, ustrip
-from newsloom.functions.times import iso_to_local
+from newsloom.functions.times import DUTCH_MONTHS, iso_to_local
 from newsloom.operators.channels import omroep_channel
 from newsloom.operators.elements import page_elements
 from newsloom.sources import tables
@@ -71,6 +71,11 @@ META_MODIFIED = "article:modified_time"
 # Relative publication times in Dutch: "<N> minuten|uur|dagen geleden".
 RELATIVE_TIME = r"(?i)^\s*(\d+)\s+(minuten|uur|dagen)\s+geleden\s*$"
 
+# Times beside links: "<N> uur geleden", "<N> dag geleden", "<day> <month> <year> <hour>:<minute>".
+LISTED_HOURS = r"(?U)(?<![0-9])([0-9]{1,6})\s*uur geleden"
+LISTED_DAYS = r"(?U)(?<![0-9])([0-9]{1,6})\s*dag geleden"
+LISTED_DATE = r"(?U)\A([0-9]{1,2})\s+(\p{L}+)\s+([0-9]{4})\s+([0-9]{1,2}):([0-9]{1,2})\z"
+
 
 # -- page selection ----------------------------------------------------------
 
@@ -382,6 +387,42 @@ def relative_times_job(spark: SparkSession, root: str) -> DataFrame:
     return relative_times(site_elements(pages, "article", ("tvnieuws",)), pages)
 
 
+def listed_times(links: DataFrame) -> DataFrame:
+    """When the articles behind queued links were published, by the text beside the link.
+
+    ``link_id, pub_time, known``. Texts are relative to the time of queueing or
+    Dutch dates. The entertainment listing spells its phrases one way only, and
+    leaves unknown texts undated; the news listing takes them for new.
+    """
+    text, queued = F.col("time_text"), F.col("queued_at")
+    news = F.col("source") == "omroep"
+    # Where case matters, it does so for the relative phrases alone.
+    phrase = F.when(news, F.lower(text)).otherwise(text)
+    yesterday = F.when(news, F.lit("gisteren")).otherwise(F.lit("Gisteren"))
+    hours = F.regexp_extract(phrase, LISTED_HOURS, 1).try_cast("int")
+    days = F.regexp_extract(phrase, LISTED_DAYS, 1).try_cast("int")
+    fraction = F.date_part(F.lit("SECOND"), queued) % 1
+    month = F.array_position(F.array(*map(F.lit, DUTCH_MONTHS)), F.lower(F.regexp_extract(text, LISTED_DATE, 2)))
+    day, year, hour, minute = (F.regexp_extract(text, LISTED_DATE, i) for i in (1, 3, 4, 5))
+    date = F.when(text.rlike(LISTED_DATE) & (month > 0), F.format_string(
+        "%s-%02d-%s %s:%s:00", year, month, F.lpad(day, 2, "0"), F.lpad(hour, 2, "0"),
+        F.lpad(minute, 2, "0")).try_cast("timestamp_ntz"))
+    time = (F.when(F.lower(ustrip(text)) == "zojuist", queued)
+            .when(phrase.contains(yesterday), F.timestamp_add("MICROSECOND", -(fraction * 1_000_000).cast("int"),
+                                                              F.timestamp_add("DAY", F.lit(-1), queued)))
+            .when(hours.isNotNull(), F.timestamp_add("HOUR", -hours, queued))
+            .when(days.isNotNull(), F.timestamp_add("DAY", -days, queued))
+            .otherwise(date))
+    dated = (links.filter(F.col("source").isin("omroep", "omroep_ent") & text.isNotNull())
+             .select("link_id", "source", "queued_at", time.alias("_t")))
+    return dated.select("link_id", F.coalesce("_t", F.when(news, queued)).alias("pub_time"),
+                        F.col("_t").isNotNull().alias("known"))
+
+
+def listed_times_job(spark: SparkSession, root: str) -> DataFrame:
+    return listed_times(tables.read_table(spark, root, "link_queue"))
+
+
 # -- bodies ------------------------------------------------------------------
 
 def is_boilerplate(text: Column, source: Column) -> Column:

@@ -107,41 +107,38 @@ def day_terms(trends: DataFrame, runs: DataFrame) -> DataFrame:
                     F.size("_w").alias("n_words")))
 
 
-def trend_article_matches(terms: DataFrame, articles: DataFrame,
-                          lengths: list[int]) -> DataFrame:
+def trend_article_matches(terms: DataFrame, articles: DataFrame) -> DataFrame:
     """Per day and term: how many articles of that publication day mention the term.
 
     A term is mentioned when its words occur consecutively among the words
     of the article's title and text (lower-cased runs of letters or digits).
-    Each article becomes its distinct word n-grams for the term lengths in
-    ``lengths``; they meet the day's terms in an equi-join on (day, phrase).
-    Work is linear in the text; no article is compared with every term.
+    Every article meets one row, with all terms of its day. Only terms whose
+    first word is among the article's words are looked for in its text, and only
+    mentions are shuffled.
     """
+    by_day = terms.groupBy("day").agg(
+        F.collect_list(F.struct("term", "phrase", F.split_part("phrase", F.lit(" "), F.lit(1)).alias("first")))
+        .alias("_terms"))
     words = F.regexp_extract_all(
         F.lower(F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("text", F.lit("")))),
         F.lit(WORD), F.lit(0))
     docs = (articles.filter(F.col("pub_date").isNotNull())
-            .select("id", F.to_date("pub_date").alias("day"), words.alias("_w")))
-    def ngrams(n: int) -> Column:
-        # Texts shorter than n words have none (sequence would count down).
-        grams = F.transform(F.sequence(F.lit(1), F.size("_w") - (n - 1)),
-                            lambda i: F.array_join(F.slice("_w", i, n), " "))
-        return F.when(F.size("_w") >= n, grams).otherwise(F.array().cast("array<string>"))
-
-    grams = [ngrams(n) for n in lengths]
-    phrases = docs.select("id", "day", F.explode(F.array_distinct(
-        F.filter(F.flatten(F.array(*grams)), lambda x: x != ""))).alias("phrase")) \
-        if grams else docs.select("id", "day", F.lit(None).cast("string").alias("phrase"))
-    hits = phrases.join(terms.select("day", "phrase", "term"), ["day", "phrase"])
-    return (hits.groupBy("day", "term")
+            .select("id", F.to_date("pub_date").alias("day"), words.alias("_w"))
+            .join(by_day, "day")
+            .select("id", "day", "_terms",
+                    F.array_intersect("_w", F.transform("_terms", lambda t: t["first"])).alias("_first"),
+                    F.concat(F.lit(" "), F.array_join("_w", " "), F.lit(" ")).alias("_text")))
+    mentioned = F.filter("_terms", lambda t: F.array_contains("_first", t["first"]) & F.contains(
+        F.col("_text"), F.concat(F.lit(" "), t["phrase"], F.lit(" "))))
+    return (docs.select("id", "day", F.explode(mentioned).alias("_t"))
+            .groupBy("day", F.col("_t.term").alias("term"))
             .agg(F.countDistinct("id").alias("n_articles")))
 
 
 def trend_article_matches_job(spark: SparkSession, root: str) -> DataFrame:
     """How many articles of each day mention each of that day's trend terms."""
-    terms = day_terms(tables.trends(spark, root), tables.runs(spark, root)).persist()
-    lengths = sorted(r.n_words for r in terms.select("n_words").distinct().collect())
-    return trend_article_matches(terms, tables.articles(spark, root), lengths)
+    return trend_article_matches(day_terms(tables.trends(spark, root), tables.runs(spark, root)),
+                                 tables.articles(spark, root))
 
 
 def apply_trend_changes(trends: DataFrame, inserts: DataFrame, updates: DataFrame) -> DataFrame:

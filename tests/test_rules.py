@@ -90,7 +90,7 @@ def test_trend_terms_of_any_length(spark):
     found = spark.createDataFrame([(1, 1, term)], "id long, run_id long, trend_text string")
     articles = spark.sql(f"SELECT 1L id, TIMESTAMP_NTZ'2024-03-05 09:00:00' pub_date, 'x' title, 'Over {term}.' text")
     terms = trends.day_terms(found, log)
-    assert trends.trend_article_matches(terms, articles, [14]).first().n_articles == 1
+    assert trends.trend_article_matches(terms, articles).first().n_articles == 1
 
 
 def test_any_number_of_providers(spark):
