@@ -1,21 +1,24 @@
 """Changes to the stored tables, written as new snapshots.
 
-Parquet files are immutable, so an update, a deletion or a status change is
-a join that produces the next version of a table, written to a new folder.
+Parquet files are immutable, so an update, a deletion or a status change makes
+the next version of a table. Only files that hold changed rows are written anew
+(``sources.versions``); all others belong to both versions.
 Consumption of articles is also kept as an append-only log of ids, which is
 the state the publishing job resumes from.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsloom.operators.digest import drop_blocked_urls
 from newsloom.plans.ranking import dense_row_ids
 from newsloom.session import scratch_path
-from newsloom.sources import tables
+from newsloom.sources import tables, versions
 from newsloom.sources.store import child_names, committed, snapshot
 
 CONSUMED = "V"
@@ -43,11 +46,20 @@ def mark_consumed(spark: SparkSession, articles: DataFrame, picks: DataFrame,
     ).drop("_hit")
 
 
+def next_version(spark: SparkSession, table: DataFrame, name: str, key: str, affected: DataFrame,
+                 rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A stored ``table`` with ``rewrite`` applied to the files that hold ``affected`` keys."""
+    path = scratch_path(spark, name)
+    versions.adopt(spark, table, path)
+    versions.change(spark, path, table.schema, key, affected, rewrite)
+    return versions.read(spark, path, table.schema)
+
+
 def mark_consumed_job(spark: SparkSession, root: str) -> DataFrame:
-    """Mark picked articles consumed; write the log and the new article snapshot."""
-    new = mark_consumed(spark, tables.articles(spark, root), tables.picks(spark, root),
-                        scratch_path(spark, "consumed-log"))
-    return snapshot(spark, new, "articles-marked").select("id", "status")
+    """Mark picked articles consumed; write the log and the next version of the article table."""
+    picks, log = tables.picks(spark, root), scratch_path(spark, "consumed-log")
+    return next_version(spark, tables.articles(spark, root), "articles-marked", "id", consumed_ids(picks),
+                        lambda rows: mark_consumed(spark, rows, picks, log)).select("id", "status")
 
 
 def article_texts(articles: DataFrame, ids: DataFrame) -> DataFrame:
@@ -61,14 +73,22 @@ def article_texts_job(spark: SparkSession, root: str) -> DataFrame:
     return article_texts(tables.articles(spark, root), tables.picks(spark, root))
 
 
+def one_change_per_key(changes: DataFrame, key: str) -> DataFrame:
+    """``changes`` marked ``_hit``, copies once; reading a key with several changes fails."""
+    counted = changes.distinct().withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(key)))
+    message = F.concat(F.lit("several changes for one key: "), F.col(key).cast("string"))
+    return counted.withColumn("_hit", F.when(F.col("_n") > 1, F.raise_error(message).cast("boolean"))
+                              .otherwise(F.lit(True))).drop("_n")
+
+
 def apply_updates(table: DataFrame, changes: DataFrame, key: str,
                   columns: list[str]) -> DataFrame:
     """Overwrite ``columns`` of rows whose ``key`` is in ``changes`` (NULLs included).
 
-    Unknown keys add nothing; the row count never changes.
+    Unknown keys add nothing; the row count never changes. Two different changes
+    for one key contradict each other and are an error.
     """
-    renamed = changes.select(key, *[F.col(c).alias(f"_new_{c}") for c in columns],
-                             F.lit(True).alias("_hit"))
+    renamed = one_change_per_key(changes.select(key, *[F.col(c).alias(f"_new_{c}") for c in columns]), key)
     j = table.join(renamed, key, "left")
     for c in columns:
         j = j.withColumn(c, F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)))
@@ -77,8 +97,9 @@ def apply_updates(table: DataFrame, changes: DataFrame, key: str,
 
 def apply_article_updates(spark: SparkSession, articles: DataFrame,
                           changes: DataFrame, columns: list[str]) -> DataFrame:
-    """Apply ``changes`` to the article table and write the new snapshot."""
-    return snapshot(spark, apply_updates(articles, changes, "id", columns), "articles-updated")
+    """Apply ``changes`` to the stored article table and return its next version."""
+    return next_version(spark, articles, "articles-updated", "id", changes,
+                        lambda rows: apply_updates(rows, changes, "id", columns))
 
 
 def delete_runs(runs: DataFrame, articles: DataFrame, trends: DataFrame,
@@ -107,11 +128,14 @@ def delete_runs(runs: DataFrame, articles: DataFrame, trends: DataFrame,
 
 def delete_runs_with_snapshots(spark: SparkSession, runs: DataFrame, articles: DataFrame,
                                trends: DataFrame, requested: DataFrame) -> DataFrame:
-    """Write the new run and article snapshots and a blocked-run report; return the report."""
-    report, kept_runs, kept_articles = delete_runs(runs, articles, trends, requested)
+    """Write the next versions of the stored runs and articles and a blocked-run report; return the report."""
+    report, *_ = delete_runs(runs, articles, trends, requested)
     stored = snapshot(spark, report, "run-deletions")
-    snapshot(spark, kept_runs, "runs-after-delete")
-    snapshot(spark, kept_articles, "articles-after-delete")
+    deleted = stored.filter("deleted").select("run_id")
+    next_version(spark, runs, "runs-after-delete", "id", deleted.withColumnRenamed("run_id", "id"),
+                 lambda rows: rows.join(deleted, rows["id"] == deleted["run_id"], "left_anti"))
+    next_version(spark, articles, "articles-after-delete", "run_id", deleted,
+                 lambda rows: rows.join(deleted, "run_id", "left_anti"))
     snapshot(spark, stored.filter(~F.col("deleted")), "runs-blocked")
     return stored
 

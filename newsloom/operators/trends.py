@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import ustrip
+from newsloom.operators.changes import apply_updates
 from newsloom.sources import tables
 
 
@@ -146,11 +147,7 @@ def apply_trend_changes(trends: DataFrame, inserts: DataFrame, updates: DataFram
 
     Unknown update ids change nothing; no stored row is lost.
     """
-    upd = updates.select("id", F.col("trend_text").alias("_new"), F.lit(True).alias("_hit"))
-    updated = (trends.join(upd, "id", "left")
-               .select("id", "run_id",
-                       F.when(F.col("_hit"), F.col("_new")).otherwise(F.col("trend_text"))
-                       .alias("trend_text")))
+    updated = apply_updates(trends.select("id", "run_id", "trend_text"), updates, "id", ["trend_text"])
     return updated.unionByName(inserts.select("id", "run_id", "trend_text"))
 
 

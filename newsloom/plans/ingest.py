@@ -25,7 +25,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.functions.text import url_path
 from newsloom.functions.times import iso_to_local
 from newsloom.operators import changes, channels, extract, quality
 from newsloom.session import scratch_path
@@ -33,6 +32,7 @@ from newsloom.sources import tables
 from newsloom.sources.store import snapshot
 
 ENT_CHANNEL = "Entertainment"
+REGIO_CHANNEL = "Nieuws"
 COLLECT_TYPE = "C"
 COLLECTED = "V"
 FAILED = "F"
@@ -100,7 +100,8 @@ def page_channels(els: DataFrame, pages: DataFrame) -> DataFrame:
     other = pages.filter(F.col("source") != "omroep").select(
         "page_id",
         F.when(F.col("source") == "omroep_ent", F.lit(ENT_CHANNEL))
-        .when(F.col("source") == "regio", channels.omroep_channel(url_path(url)))
+        # The archive's regional listing is the news one; see plans.regional for others.
+        .when(F.col("source") == "regio", F.lit(REGIO_CHANNEL))
         .otherwise(channels.channel_from_url(url)).alias("supply_channel"))
     return by_meta.select("page_id", F.col("channel").alias("supply_channel")) \
         .unionByName(other)
