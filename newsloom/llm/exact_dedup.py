@@ -59,16 +59,23 @@ def deduplicate(spark: SparkSession, docs: DataFrame, table: str | None = None,
 
     Of equal texts in one batch the row with the largest id stays. ``table``
     names an index that earlier batches filled; without it the batch gets a new
-    one. Rows that repeat both id and text count in ``group_size`` and share
+    one. A text that an earlier batch had keeps the keeper and the ``group_size`` of
+    that batch. Rows that repeat both id and text count in ``group_size`` and share
     their decision. If all ids of a group are null, so is ``keep_id``, and its
     rows are kept. An empty table gives an empty result.
     """
     digests = snapshot(spark, text_digests(docs, id_col, text_col), "text-digests")
-    if table is None:
+    if own := table is None:
         table = f"text_index_{uuid.uuid4().hex}"
         create_index(spark, table, digests.schema["doc_id"].dataType.simpleString())
     append_new(spark, digests, table)
-    return join_groups(digests, spark.table(table), "text_sha256", "group_size").select(
+    groups = spark.table(table)
+    if own:  # the files stay, the name in the catalog does not
+        files = groups.inputFiles()
+        groups = spark.read.schema(groups.schema).parquet(*files) if files else \
+            spark.createDataFrame([], groups.schema)
+        spark.sql(f"DROP TABLE {table}")
+    return join_groups(digests, groups, "text_sha256", "group_size").select(
         "doc_id", "keep_id", "group_size",
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 

@@ -62,7 +62,7 @@ def library_ids(bpe: WordBpe, chunks: set[bytes]) -> dict[bytes, bytes]:
     found.update(zip(others, (ids.tobytes() for ids in _encoded(bpe, others)), strict=True))
     for chunk, word, end in zip(ended, stems, ends, strict=True):
         found[chunk] = found[word] + found[end]
-    return found
+    return {chunk: found[chunk] for chunk in chunks}
 
 
 def _encoded(bpe: WordBpe, texts: list[bytes]) -> Iterator[np.ndarray]:
