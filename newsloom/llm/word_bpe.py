@@ -114,7 +114,8 @@ class ChunkCache(dict):
     def missing(self, split: list[list[bytes]]) -> set[bytes]:
         """Chunks of the split texts that must be encoded now; the others stay readable."""
         chunks = set().union(*split)
-        new = chunks - self.keys()
+        # Not a difference with keys(), which would copy all of them for every text.
+        new = {c for c in chunks if c not in self}
         if len(self) + len(new) > self.limit:
             self.clear()
             return chunks
