@@ -15,6 +15,11 @@ def ustrip(c: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(c, r"(?U)^\s+", ""), r"(?U)\s+$", "")
 
 
+def has_content(c: Column) -> Column:
+    """Whether ``c`` holds anything but Unicode white space; a NULL does not."""
+    return F.coalesce(c.rlike(r"(?U)\S"), F.lit(False))
+
+
 def collapse_ws(c: Column) -> Column:
     """Collapse every run of Unicode white space to one space, then strip."""
     return ustrip(F.regexp_replace(c, r"(?U)\s+", " "))

@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from newsloom.functions.text import ustrip
+from newsloom.functions.text import has_content
 from newsloom.operators import digest, pools, sampling
 from newsloom.operators.changes import consumed_ids
 from newsloom.plans.draws import draw_in_turn
@@ -85,8 +85,7 @@ def scheduled_pools(articles: DataFrame, runs: DataFrame, schedule: DataFrame,
     for category in categories:
         rule = sampling.DIGEST_RULES[category]
         days = schedule.filter(F.col("category") == category).select("day").distinct()
-        with_flag = articles.withColumn(
-            "has_text", ustrip(F.coalesce(F.col("text"), F.lit(""))) != "")
+        with_flag = articles.withColumn("has_text", has_content(F.col("text")))
         parts.append(pools.article_pool(with_flag, runs, rule.pool, keep=("has_text",))
                      .join(days, "day", "left_semi")
                      .select(F.lit(category).alias("category"), *pools.POOL_COLUMNS,
@@ -214,21 +213,22 @@ def publish_digests(spark: SparkSession, articles: DataFrame, runs: DataFrame,
                      "digest-schedule")
     run = schedule_key(sched)
     sched = not_posted(spark, sched, out_dir, run)
-    most_rounds = sched.agg(F.max("round")).first()[0] or 0
     complete = reply_coverage(replies, providers).filter("has_image").groupBy("digest_id").agg(
         F.max("n_ok").alias("n_complete"))
     due = snapshot(spark, sched.join(complete, "digest_id", "left").na.fill(0, ["n_complete"]),
                    "digests-due")
     slots = spark.createDataFrame([], SLOT_SCHEMA)
     consumed = consumption_log(spark, f"{out_dir}/consumed", exclude=run)
-    for category, rule in sampling.DIGEST_RULES.items() if most_rounds else ():
-        pool = scheduled_pools(articles, runs, due, (category,)).drop("category")
+    for category, rule in sampling.DIGEST_RULES.items():
+        pool = snapshot(spark, scheduled_pools(articles, runs, due, (category,)).drop("category"),
+                        f"pool-{category}")
         if rule.pool.unused_only:
             pool = pool.join(consumed, "id", "left_anti")
-        keyed = pool.join(due.filter(F.col("category") == category), "day") \
-            .withColumn("providers", F.lit(None).cast("array<string>"))
+        # All articles of a day are there for each of its digests.
+        cards = pool.withColumns({"since": F.lit(0), "providers": F.lit(None).cast("array<string>")})
+        turns = due.filter(F.col("category") == category).withColumn("started", F.lit(1))
         slots = slots.unionByName(
-            draw_in_turn(keyed, rule, seed, most_rounds)
+            draw_in_turn(cards, turns, rule, seed)
             .join(pool.select("id", F.col("title").alias("label"), "url", "has_text"), "id"))
     write_once(slots, f"{out_dir}/slots/{run}")
     all_slots = spark.read.schema(SLOT_SCHEMA).parquet(f"{out_dir}/slots/{run}")

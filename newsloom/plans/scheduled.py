@@ -57,7 +57,6 @@ def run_slots(articles: DataFrame, runs: DataFrame, due: DataFrame, sections: Da
     """``digest_id, slot, id, label, url`` that each run draws."""
     flagged = articles.withColumn("has_text", ustrip(F.coalesce("text", F.lit(""))) != "")
     answering = sections.groupBy("id").agg(F.collect_set("provider").alias("providers"))
-    most_rounds = due.agg(F.max("round")).first()[0] or 1
     drawn = []
     for category, rule in sampling.DIGEST_RULES.items():
         mine = due.filter(F.col("category") == category).drop("category")
@@ -65,11 +64,9 @@ def run_slots(articles: DataFrame, runs: DataFrame, due: DataFrame, sections: Da
             mine.select("day").distinct(), "day", "left_semi")
         if rule.pool.unused_only:
             pool = pool.join(consumed, "id", "left_anti")
-        keyed = (pool.join(answering, "id", "left").drop("run_id").join(mine, "day")
-                 .filter((F.col("pub_date") < F.col("started"))
-                         & (F.col("start_datetime") < F.col("started")))
-                 .withColumn("n_complete", F.lit(None).cast("int")))
-        drawn.append(draw_in_turn(keyed, rule, seed, most_rounds)
+        cards = pool.dropna(subset="start_datetime").join(answering, "id", "left").withColumn(
+            "since", F.greatest("pub_date", "start_datetime"))
+        drawn.append(draw_in_turn(cards, mine.withColumn("n_complete", F.lit(None).cast("int")), rule, seed)
                      .join(pool.select("id", F.col("title").alias("label"), "url"), "id"))
     return drawn[0].unionByName(drawn[1]).unionByName(drawn[2])
 

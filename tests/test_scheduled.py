@@ -1,8 +1,10 @@
 """Digests of scheduled runs against the rules, checked run by run in plain Python."""
 
 import tempfile
+import time
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,3 +110,29 @@ def test_many_digests_of_one_day(spark):
         assert not seen & set(found[digest_id])
         seen |= set(found[digest_id])
     assert seen == set(ids) and len(found) < 20
+
+
+def test_a_busy_day_costs_its_articles_and_digests_not_their_pairs():
+    """Made up for the test: 3,000 digests share 20,000 articles of one day."""
+    n, due = 20_000, 3_000
+    rule = sampling.DIGEST_RULES["Nieuws"]
+    articles = pa.table({"id": range(n), "since": [i // 10 for i in range(n)],
+                         "source": [(*rule.sources, None)[i % 4] for i in range(n)],
+                         "label": [f"t{i}" for i in range(n)], "blocked": [False] * n,
+                         "providers": [["p"]] * n})
+    digests = pa.table({"digest_id": [f"d{i:04}" for i in range(due)], "round": range(1, due + 1),
+                        "started": [i + 1 for i in range(due)], "n_complete": pa.nulls(due, pa.int32())})
+    began = time.process_time()
+    found = draws.deal_day(articles, digests, rule, 42)
+    assert time.process_time() - began < 20
+    assert found == draws.deal_day(articles, digests, rule, 42)
+    drawn = defaultdict(list)
+    for digest_id, _, article in found:
+        drawn[digest_id].append(int(article))
+    used = set()
+    for k in range(due):
+        picks = drawn[f"d{k:04}"]
+        left = min(n, 10 * (k + 1)) - len(used)
+        assert not used & set(picks) and all(i // 10 <= k for i in picks)
+        assert len(picks) == 6 or left < 6
+        used.update(picks)
