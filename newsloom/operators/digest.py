@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.hashing import order_key
-from newsloom.functions.text import ustrip
+from newsloom.functions.text import has_content, ustrip
 from newsloom.functions.times import dutch_datetime
 from newsloom.session import scratch_path
 from newsloom.sources import tables
@@ -90,17 +90,15 @@ def group_by_label(picks: DataFrame) -> DataFrame:
     """Picks grouped by stripped label: ``grp`` by first slot, ``item`` by slot."""
     label = ustrip(F.col("label"))
     kept = (picks.select("digest_id", "slot", "id", label.alias("label"), "url",
-                         "summary")
-            .filter((F.col("label") != "") & (ustrip(F.coalesce("url", F.lit(""))) != "")
-                    & (ustrip(F.coalesce("summary", F.lit(""))) != "")))
+                         flatten_text(F.col("summary")).alias("text"))
+            .filter((F.col("label") != "") & has_content(F.col("url")) & (F.col("text") != "")))
     by_label = Window.partitionBy("digest_id", "label")
     first = kept.withColumn("_first", F.min("slot").over(by_label))
     return (first
             .withColumn("grp", F.dense_rank().over(
                 Window.partitionBy("digest_id").orderBy("_first")).cast("int"))
             .withColumn("item", F.row_number().over(by_label.orderBy("slot")).cast("int"))
-            .select("digest_id", "grp", "item", "label", "slot", "id", "url",
-                    flatten_text(F.col("summary")).alias("text")))
+            .select("digest_id", "grp", "item", "label", "slot", "id", "url", "text"))
 
 
 def group_by_label_job(spark: SparkSession, root: str) -> DataFrame:
