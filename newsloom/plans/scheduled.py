@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newsloom.functions.text import ustrip
+from newsloom.functions.text import has_content
 from newsloom.operators import digest, pools, sampling
 from newsloom.plans.draws import draw_in_turn
 from newsloom.plans.publish import committed_parts, consumption_log, mark_consumed_articles, schedule_key, with_texts
@@ -55,13 +55,15 @@ def good_sections(replies: DataFrame) -> DataFrame:
 def run_slots(articles: DataFrame, runs: DataFrame, due: DataFrame, sections: DataFrame,
               consumed: DataFrame, seed: int) -> DataFrame:
     """``digest_id, slot, id, label, url`` that each run draws."""
-    flagged = articles.withColumn("has_text", ustrip(F.coalesce("text", F.lit(""))) != "")
-    answering = sections.groupBy("id").agg(F.collect_set("provider").alias("providers"))
+    spark = articles.sparkSession
+    flagged = articles.withColumn("has_text", has_content(F.col("text")))
+    answering = snapshot(spark, sections.groupBy("id").agg(F.collect_set("provider").alias("providers")),
+                         "answering-providers")
     drawn = []
     for category, rule in sampling.DIGEST_RULES.items():
         mine = due.filter(F.col("category") == category).drop("category")
-        pool = pools.article_pool(flagged, runs, rule.pool, keep=("has_text",)).join(
-            mine.select("day").distinct(), "day", "left_semi")
+        pool = snapshot(spark, pools.article_pool(flagged, runs, rule.pool, keep=("has_text",)).join(
+            mine.select("day").distinct(), "day", "left_semi"), f"pool-{category}")
         if rule.pool.unused_only:
             pool = pool.join(consumed, "id", "left_anti")
         cards = pool.dropna(subset="start_datetime").join(answering, "id", "left").withColumn(
