@@ -33,6 +33,7 @@ from newsloom.functions.text import host_of, norm_title
 from newsloom.plans.joins import pairs_across_groups, pairs_within_groups
 from newsloom.session import checkpoint_root
 from newsloom.sources import tables
+from newsloom.sources.store import snapshot
 
 WORD = r"[\p{L}\p{N}]+"
 SHINGLE_WORDS = 5
@@ -91,35 +92,48 @@ def jaccard(a: Column, b: Column) -> Column:
     return inter / (F.size(a) + F.size(b) - inter)
 
 
-def _collapse_identical(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``members(id, rep)`` and ``reps(id, sh)``: one representative per identical shingle set.
+def text_marks(sets: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+    """``id, n, h, buckets``: size and hash of each shingle set and its LSH bucket of each band.
 
-    The representative is the smallest id of the set; a set copied many times
-    is banded and verified once.
+    These marks are a fraction of a set's size and are written once, so that only the
+    sets of candidates ever need to be moved.
     """
-    keyed = sets.withColumn("_key", F.struct(F.size("sh").alias("n"),
-                                             F.xxhash64(F.array_sort("sh")).alias("h")))
-    groups = keyed.groupBy("_key").agg(F.min("id").alias("rep"))
-    members = keyed.select("id", "_key").join(groups, "_key").select("id", "rep")
-    reps = keyed.join(groups.select(F.col("rep").alias("id")), "id", "left_semi") \
-        .select("id", "sh")
-    return members, reps
+    sig = sets.select("id", F.size("sh").alias("n"), F.xxhash64(F.array_sort("sh")).alias("h"),
+                      minhash_signature(bands * rows)(F.col("sh")).alias("mh"))
+    buckets = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
+                          lambda b: F.xxhash64(b, F.slice("mh", b * rows + 1, rows)))
+    return snapshot(sets.sparkSession, sig.select("id", "n", "h", buckets.alias("buckets")), "text-marks")
 
 
-def verified_rep_pairs(reps: DataFrame, threshold: float = THRESHOLD, bands: int = BANDS,
-                       rows: int = ROWS) -> DataFrame:
+def identical_copies(marks: DataFrame) -> DataFrame:
+    """``id, rep``: every text whose shingle set a smaller id has too, with the smallest such id.
+
+    A set copied many times is banded and verified once, for its representative.
+    """
+    groups = marks.groupBy("n", "h").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+    copies = marks.select("id", "n", "h").join(groups, ["n", "h"]).filter("id != rep").select("id", "rep")
+    return snapshot(marks.sparkSession, copies, "identical-copies")
+
+
+def verified_rep_pairs(sets: DataFrame, marks: DataFrame, copies: DataFrame,
+                       threshold: float = THRESHOLD) -> DataFrame:
     """``ra < rb, sim``: LSH candidates among representatives, kept when exact Jaccard passes."""
-    sig = reps.select("id", minhash_signature(bands * rows)(F.col("sh")).alias("mh"))
-    band_keys = sig.select("id", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.xxhash64(F.slice("mh", b * rows + 1, rows)))).alias("band", "bkey"))
+    spark = sets.sparkSession
+    buckets = (marks.join(copies, "id", "left_anti")
+               .select("id", F.explode(F.array_distinct("buckets")).alias("_bucket")))
+    # Nearly all buckets hold one text. They are counted where they are gathered, as
+    # counting them beforehand would only fill memory, and go no further.
+    shared = snapshot(spark, buckets.select("_bucket").repartition("_bucket").groupBy("_bucket")
+                      .agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("_bucket"), "shared-buckets")
+    meeting = snapshot(spark, buckets.join(shared, "_bucket", "left_semi"), "texts-that-meet")
     # Texts sharing a band value are candidates; the pairs of a large bucket
     # (a story rewritten many times) are spread over tasks by salting.
-    buckets = band_keys.select(F.xxhash64("band", "bkey").alias("_bucket"), "id")
-    cand = (pairs_within_groups(buckets, "_bucket", "id")
-            .select(F.col("a").alias("ra"), F.col("b").alias("rb")).distinct())
-    sa = reps.select(F.col("id").alias("ra"), F.col("sh").alias("sa"))
-    sb = reps.select(F.col("id").alias("rb"), F.col("sh").alias("sb"))
+    cand = snapshot(spark, pairs_within_groups(meeting, "_bucket", "id")
+                    .select(F.col("a").alias("ra"), F.col("b").alias("rb")).distinct(), "candidates")
+    ids = snapshot(spark, cand.select(F.explode(F.array("ra", "rb")).alias("id")).distinct(), "candidate-ids")
+    known = snapshot(spark, sets.join(ids, "id", "left_semi"), "candidate-sets")
+    sa = known.select(F.col("id").alias("ra"), F.col("sh").alias("sa"))
+    sb = known.select(F.col("id").alias("rb"), F.col("sh").alias("sb"))
     return (cand.join(sa, "ra").join(sb, "rb")
             .select("ra", "rb", jaccard(F.col("sa"), F.col("sb")).alias("sim"))
             .filter(F.col("sim") >= threshold))
@@ -133,16 +147,18 @@ def near_duplicate_pairs(sets: DataFrame, threshold: float = THRESHOLD, bands: i
     with ``sim = 1``; that part of the output is quadratic in the number of
     copies by definition. Clustering does not need it (see ``story_clusters``).
     """
-    members, reps = _collapse_identical(sets)
-    verified = verified_rep_pairs(reps, threshold, bands, rows)
+    marks = text_marks(sets, bands, rows)
+    copies = identical_copies(marks)
+    verified = snapshot(sets.sparkSession, verified_rep_pairs(sets, marks, copies, threshold)
+                        .select(F.col("ra").alias("ga"), F.col("rb").alias("gb"), "sim"), "verified-pairs")
     # Expand representatives back to every member of their identical-set
     # group; both expansions are salted so a much-copied text is spread over
-    # many tasks.
-    across = (pairs_across_groups(verified.select(F.col("ra").alias("ga"),
-                                                  F.col("rb").alias("gb"), "sim"),
-                                  members, "rep", "id")
-              .join(verified.select(F.col("ra").alias("ga"), F.col("rb").alias("gb"), "sim"),
-                    ["ga", "gb"])
+    # many tasks. Texts without a copy or a near one have no pairs.
+    reps = (copies.select("rep").unionByName(verified.select(F.explode(F.array("ga", "gb")).alias("rep")))
+            .distinct())
+    members = copies.unionByName(reps.select(F.col("rep").alias("id"), "rep"))
+    across = (pairs_across_groups(verified, members, "rep", "id")
+              .join(verified, ["ga", "gb"])
               .select(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"),
                       "sim"))
     within = (pairs_within_groups(members, "rep", "id")
@@ -154,8 +170,7 @@ def near_duplicate_pairs(sets: DataFrame, threshold: float = THRESHOLD, bands: i
 def near_duplicate_articles_job(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of stored articles whose texts are nearly the same."""
     checkpoint_root(spark)
-    sets = shingle_sets(tables.articles(spark, root)).checkpoint(eager=True)
-    return near_duplicate_pairs(sets)
+    return near_duplicate_pairs(shingle_sets(tables.articles(spark, root)))
 
 
 def title_edges(articles: DataFrame) -> DataFrame:
@@ -198,11 +213,11 @@ def similarity_edges(sets: DataFrame, threshold: float = THRESHOLD) -> DataFrame
     the number of copies) instead of pairwise; representatives are linked by
     verified LSH pairs.
     """
-    members, reps = _collapse_identical(sets)
-    star = (members.filter(F.col("id") != F.col("rep"))
-            .select(F.col("rep").alias("src"), F.col("id").alias("dst")))
-    rep_pairs = verified_rep_pairs(reps, threshold).select(F.col("ra").alias("src"),
-                                                           F.col("rb").alias("dst"))
+    marks = text_marks(sets)
+    copies = identical_copies(marks)
+    star = copies.select(F.col("rep").alias("src"), F.col("id").alias("dst"))
+    rep_pairs = verified_rep_pairs(sets, marks, copies, threshold).select(
+        F.col("ra").alias("src"), F.col("rb").alias("dst"))
     return star.unionByName(rep_pairs)
 
 

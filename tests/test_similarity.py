@@ -133,3 +133,20 @@ def test_salted_pairs_equal_all_pairs(spark):
     exp = sorted((ga, gb, a, b) for ga, gb in ((1, 2), (2, 3))
                  for a in (i for g, i in rows if g == ga) for b in (i for g, i in rows if g == gb))
     assert got == exp
+
+
+def test_only_sets_of_candidates_are_kept(spark):
+    # Made-up texts for the test: two that differ in one word among 200 that share nothing.
+    texts = [(i, " ".join(f"w{i}x{k}" for k in range(60))) for i in range(200)]
+    texts += [(200, texts[0][1] + " slot"), (201, texts[7][1])]
+    sets = similarity.shingle_sets(spark.createDataFrame(texts, "id long, text string"))
+    marks = similarity.text_marks(sets)
+    copies = similarity.identical_copies(marks)
+    assert [tuple(r) for r in copies.collect()] == [(201, 7)]
+    assert "sh" not in marks.columns
+    root = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(root))
+    pairs = [(r.ra, r.rb) for r in similarity.verified_rep_pairs(sets, marks, copies).collect()]
+    kept = [d for d in set(os.listdir(root)) - before if d.startswith("candidate-sets")]
+    assert pairs == [(0, 200)]
+    assert sorted(r.id for r in spark.read.parquet(f"{root}/{kept[0]}").collect()) == [0, 200]
