@@ -232,8 +232,7 @@ def story_clusters_job(spark: SparkSession, root: str) -> DataFrame:
     """Connected components of near-duplicate texts and same-day equal titles."""
     checkpoint_root(spark)
     arts = tables.articles(spark, root)
-    sets = shingle_sets(arts).checkpoint(eager=True)
-    edges = similarity_edges(sets).checkpoint(eager=True)
+    edges = similarity_edges(shingle_sets(arts)).checkpoint(eager=True)
     return story_clusters(arts, edges)
 
 
