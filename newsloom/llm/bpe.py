@@ -3,7 +3,7 @@
 A batch's new words are laid out as one array of symbols. The index maps each
 mergeable pair to all positions where it occurs in the batch. Merge rules are
 applied in ascending rank: one rule merges all its positions at once, and
-only the lists of the pairs beside them change. Words that a worker has
+only the lists of the pairs beside them change. Words that a task has
 encoded before come from its cache, so the index holds new words only.
 
 Spark hands out the documents; there is no shuffle, and a task needs no more
@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,7 @@ from newsloom.llm.tables import documents, id_and_text, slices, tokenizer_path
 from newsloom.llm.word_bpe import ChunkCache, WordBpe, load
 
 SLICE_BYTES = 8_000_000
+KNOWN_CHUNKS = 300_000
 
 
 class PairIndex:
@@ -124,14 +124,9 @@ def encode_words(bpe: WordBpe, words: Iterable[bytes]) -> dict[bytes, bytes]:
     return out
 
 
-@lru_cache(maxsize=2)
-def _cache(path: str) -> ChunkCache:
-    return ChunkCache()
-
-
-def encode_texts(path: str, texts: list[bytes]) -> list[bytes]:
+def encode_texts(path: str, texts: list[bytes], cache: ChunkCache) -> list[bytes]:
     """Ids of each UTF-8 text, packed as little-endian unsigned 32-bit integers."""
-    bpe, cache = load(path), _cache(path)
+    bpe = load(path)
     split = [text.split() for text in texts]
     new = {c: bpe.words(c) for c in cache.missing(split)}
     ids = encode_words(bpe, (w for ws in new.values() for w in ws if isinstance(w, bytes)))
@@ -158,9 +153,11 @@ def encode(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "
     id_type = narrow.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Kept no longer than the task: the worker goes on to other jobs, which need the memory.
+        cache = ChunkCache(KNOWN_CHUNKS)
         for batch in slices(batches):
             texts = batch.column("text").cast(pa.binary()).to_pylist()
-            ids = encode_texts(path, texts)
+            ids = encode_texts(path, texts, cache)
             columns = {"doc_id": batch.column("doc_id"),
                        "n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64()),
                        "token_ids": pa.array(ids, pa.binary())}

@@ -38,6 +38,7 @@ ORDINARY_WINDOWS = 3_000
 SAVED_BYTES = 4
 LEVEL = 19
 FOLDS = 5
+KNOWN_WORDS = 300_000
 FEATURES = ("largest", "total", "length")
 WHITE = "[ \\t\\n\\x0B\\f\\r]+"
 
@@ -59,7 +60,7 @@ class Savings:
 
     def __init__(self, model: Model):
         self.toxic, self.ordinary = self._compressor(model.toxic), self._compressor(model.ordinary)
-        self.known = ChunkCache()
+        self.known = ChunkCache(KNOWN_WORDS)
 
     @staticmethod
     def _compressor(content: bytes) -> zstandard.ZstdCompressor:

@@ -104,7 +104,7 @@ def load(path: str) -> WordBpe:
 class ChunkCache(dict):
     """Values of chunks already encoded by this worker, at most ``limit`` of them.
 
-    When full it starts afresh; results never depend on what it holds.
+    When full it forgets all but the chunks at hand; results never depend on what it holds.
     """
 
     def __init__(self, limit: int = 600_000):
@@ -117,6 +117,7 @@ class ChunkCache(dict):
         # Not a difference with keys(), which would copy all of them for every text.
         new = {c for c in chunks if c not in self}
         if len(self) + len(new) > self.limit:
+            kept = {c: self[c] for c in chunks - new}
             self.clear()
-            return chunks
+            self.update(kept)
         return new

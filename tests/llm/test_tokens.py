@@ -1,15 +1,18 @@
 """Encoding, decoding, counting and token files against the tokenizers library."""
 
+import gc
 import hashlib
 import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from newsloom.llm import bpe, token_counts, token_files
 from newsloom.llm.simple8b import SEGMENT, pack, unpack
+from newsloom.llm.word_bpe import ChunkCache
 
 ODD = ["", None, " \t\n", "don't STOP", "naïve Éclair Straße İstanbul ΟΔΟΣ", "aaaaaaa aa a",
        "<|endoftext|>x <|startoftext|>", "漢字 カタカナ １２３ 🙂👩‍🚀", "é J̌ \x1c a\x85b",
@@ -91,3 +94,22 @@ def test_digests_follow_from_ids(rows_of, vocabulary):
     row = bpe.encode(rows_of(["some words"]), vocabulary).withColumn(
         "d", F.sha2("token_ids", 256)).first()
     assert row.d == hashlib.sha256(bytes(row.token_ids)).hexdigest()
+
+
+def test_workers_hold_no_words_after_encoding(spark, rows_of, vocabulary):
+    assert len(bpe.encode(rows_of(["forgotten afterwards"] * 12), vocabulary).collect()) == 12
+
+    def held(batches):
+        for _ in batches:
+            gc.collect()
+            known = any(b"forgotten" in o for o in gc.get_objects() if type(o).__name__ == "ChunkCache")
+            yield pa.RecordBatch.from_pydict({"known": pa.array([known])})
+
+    assert {r.known for r in spark.range(8).repartition(8).mapInArrow(held, "known boolean").collect()} == {False}
+
+
+def test_full_cache_keeps_the_chunks_at_hand():
+    cache = ChunkCache(limit=3)
+    cache.update({b"a": 1, b"b": 2, b"c": 3})
+    assert cache.missing([[b"a", b"d"]]) == {b"d"}
+    assert cache == {b"a": 1}
