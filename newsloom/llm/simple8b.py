@@ -21,19 +21,22 @@ LARGEST = np.uint64((1 << 60) - 1)
 def _selectors_at(ids: np.ndarray) -> np.ndarray:
     """For each position, the selector of a word that would begin there."""
     n = len(ids)
-    chosen = np.full(n, len(SELECTORS) - 1, np.int8)
-    # A word never crosses the end of its segment.
-    room = np.minimum(SEGMENT - np.arange(n) % SEGMENT, n - np.arange(n)).astype(np.int32)
-    places = np.arange(n, dtype=np.int32)
+    # One segment a row, as a word never crosses the end of its segment.
+    rows = np.full((-(-n // SEGMENT), SEGMENT), LARGEST)
+    rows.ravel()[:n] = ids
+    chosen = np.full(rows.shape, len(SELECTORS) - 1, np.int8)
     for s in range(len(SELECTORS) - 2, -1, -1):
         count, bits = SELECTORS[s]
-        small = ids < np.uint64(1 << bits)
-        if np.count_nonzero(small) < count:
+        fits = rows < np.uint64(1 << bits)
+        if np.count_nonzero(fits) < count:
             break
-        wide = np.where(small, np.int32(n), places)
-        run = np.minimum.accumulate(wide[::-1])[::-1] - places
-        chosen[(run >= count) & (room >= count)] = s
-    return chosen
+        length = 1
+        while length < count:  # fits[:, i] covers the ids from i to i + length
+            more = min(length, count - length)
+            fits = fits[:, :-more] & fits[:, more:]
+            length += more
+        chosen[:, :fits.shape[1]][fits] = s
+    return chosen.ravel()[:n]
 
 
 def pack(ids: np.ndarray) -> bytes:
@@ -57,13 +60,11 @@ def pack(ids: np.ndarray) -> bytes:
     begins = np.sort(np.concatenate(visited)) if visited else np.zeros(0, np.int64)
     chosen = selector[begins]
     words = chosen.astype(np.uint64) << np.uint64(60)
-    for s, (count, bits) in enumerate(SELECTORS):
-        mine = np.flatnonzero(chosen == s)
-        if len(mine):
-            word, first = words[mine], begins[mine]
-            for k in range(count):
-                word |= ids[first + k] << np.uint64(k * bits)
-            words[mine] = word
+    if n:
+        held = np.diff(begins, append=n)
+        place = np.arange(n) - np.repeat(begins, held)
+        bits = np.repeat(np.array([b for _, b in SELECTORS])[chosen], held)
+        words |= np.bitwise_or.reduceat(ids << (place * bits).astype(np.uint64), begins)
     offsets = np.searchsorted(begins, np.arange(0, n, SEGMENT))
     head = np.array([n, len(offsets), len(words), len(escapes)], "<u8")
     return b"".join(a.astype("<u8").tobytes() for a in (head, offsets, words, escaped, escapes))

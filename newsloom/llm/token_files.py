@@ -15,8 +15,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from newsloom.llm.simple8b import pack, unpack
 from newsloom.llm.tables import documents, id_and_text, slices, tokenizer_path
@@ -35,39 +38,47 @@ def library_ids(bpe: WordBpe, chunks: set[bytes]) -> dict[bytes, bytes]:
 
     Most chunks are one word of letters, perhaps with punctuation behind it.
     Such words are encoded many at a time and told apart by the ids that end a
-    word. All other chunks go one by one.
+    word. ASCII words need only lower case before the merge rules apply, so
+    they skip the rest of the library's preparation. All other chunks go one
+    by one.
     """
-    words, ended, stems, others = set(), [], [], []
+    plain, marked, ended, stems, others = set(), set(), [], [], []
     for chunk in chunks:
         word = chunk.rstrip(PUNCTUATION)
-        if not (word.isalpha() or word.decode().isalpha()):
+        if word.isalpha():
+            plain.add(word)
+        elif word.decode().isalpha():
+            marked.add(word)
+        else:
             others.append(chunk)
             continue
-        words.add(word)
         if len(word) < len(chunk):
             ended.append(chunk)
             stems.append(word)
     ends = [c[len(w):] for c, w in zip(ended, stems, strict=True)]
     others += set(ends)
-    found, words = {}, list(words)
-    parts = [words[i:i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
-    for part, ids in zip(parts, _encoded(bpe, [b" ".join(p) for p in parts]), strict=True):
-        packed = ids.tobytes()
-        stops = ((np.flatnonzero(bpe.ends_word[ids]) + 1) * 4).tolist()
-        if len(stops) == len(part):
-            found.update(zip(part, [packed[i:j] for i, j in zip([0, *stops], stops, strict=False)],
-                             strict=True))
-        else:  # lower case splits some letters into a letter and a mark
-            others += part
-    found.update(zip(others, (ids.tobytes() for ids in _encoded(bpe, others)), strict=True))
+    bare = Tokenizer(bpe.library.model)
+    bare.pre_tokenizer = WhitespaceSplit()
+    found = {}
+    for library, words in ((bare, list(plain)), (bpe.library, list(marked))):
+        parts = [words[i:i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
+        joined = [b" ".join(p).lower() if library is bare else b" ".join(p) for p in parts]
+        for part, ids in zip(parts, _encoded(library, joined), strict=True):
+            packed = ids.tobytes()
+            stops = ((np.flatnonzero(bpe.ends_word[ids]) + 1) * 4).tolist()
+            if len(stops) == len(part):
+                found.update(zip(part, [packed[i:j] for i, j in zip([0, *stops], stops, strict=False)],
+                                 strict=True))
+            else:  # lower case splits some letters into a letter and a mark
+                others += part
+    found.update(zip(others, (ids.tobytes() for ids in _encoded(bpe.library, others)), strict=True))
     for chunk, word, end in zip(ended, stems, ends, strict=True):
         found[chunk] = found[word] + found[end]
     return {chunk: found[chunk] for chunk in chunks}
 
 
-def _encoded(bpe: WordBpe, texts: list[bytes]) -> Iterator[np.ndarray]:
-    for encoding in bpe.library.encode_batch_fast([t.decode() for t in texts],
-                                                  add_special_tokens=False):
+def _encoded(library: Tokenizer, texts: list[bytes]) -> Iterator[np.ndarray]:
+    for encoding in library.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False):
         yield np.array(encoding.ids, "<u4")
 
 
@@ -76,12 +87,22 @@ def _cache(path: str) -> ChunkCache:
     return ChunkCache()
 
 
-def encode_texts(path: str, texts: list[bytes]) -> list[bytes]:
+def encode_texts(path: str, texts: pa.Array) -> list[bytes]:
+    """Each text's ids as packed unsigned 32-bit integers.
+
+    Arrow numbers the different chunks of all texts, so that Python handles
+    each of them once however often it occurs.
+    """
     bpe, cache = load(path), _cache(path)
-    split = [text.split() for text in texts]
-    if new := cache.missing(split):
+    split = pc.ascii_split_whitespace(texts)
+    numbered = split.flatten().dictionary_encode()
+    # Many times faster than to_pylist, which makes a scalar of every value first.
+    chunks = numbered.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+    if new := cache.missing([chunks]):
         cache.update(library_ids(bpe, new))
-    return [b"".join(map(cache.__getitem__, chunks)) for chunks in split]
+    ids = pa.array([cache[c] for c in chunks], pa.large_binary()).take(numbered.indices)
+    nothing = pa.scalar(b"", pa.large_binary())
+    return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), nothing).to_pylist()
 
 
 def write_token_files(docs: DataFrame, path: str, to: str, end_id: int = END_ID,
@@ -110,9 +131,8 @@ def write_token_files(docs: DataFrame, path: str, to: str, end_id: int = END_ID,
         size = 0
         for batch in slices(batches):
             doc_type = batch.schema.field("doc_id").type
-            texts = batch.column("text").cast(pa.binary()).to_pylist()
-            for doc, ids in zip(batch.column("doc_id").to_pylist(), encode_texts(path, texts),
-                                strict=True):
+            for doc, ids in zip(batch.column("doc_id").to_pylist(),
+                                encode_texts(path, batch.column("text")), strict=True):
                 held_docs.append(doc)
                 held_ids.append(ids + end)
                 size += len(ids) // 4 + 1

@@ -70,6 +70,21 @@ def test_token_files_round_trip(spark, rows_of, texts, expected, vocabulary, tmp
         start += len(ids) + 1
 
 
+def test_repeated_words_are_looked_up_once(vocabulary, expected, texts, monkeypatch):
+    looked_up = []
+
+    class Watched(ChunkCache):
+        def __getitem__(self, chunk):
+            looked_up.append(chunk)
+            return super().__getitem__(chunk)
+
+    cache = Watched()
+    monkeypatch.setattr(token_files, "_cache", lambda path: cache)
+    got = token_files.encode_texts(vocabulary, pa.array([t or "" for t in texts]))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == expected[0]
+    assert len(looked_up) == len(set(looked_up))
+
+
 def test_empty_tables(spark, vocabulary, tmp_path):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert bpe.encode(empty, vocabulary).count() == 0
